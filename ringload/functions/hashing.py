@@ -60,7 +60,7 @@ def _fmix(k: np.ndarray) -> np.ndarray:
     k = k ^ (k >> np.uint64(33))
     k = k * np.uint64(0xFF51AFD7ED558CCD)
     k = k ^ (k >> np.uint64(33))
-    k = k * np.uint64(0xC4CEB93FE53A1A85)
+    k = k * np.uint64(0xC4CEB9FE1A85EC53)
     k = k ^ (k >> np.uint64(33))
     return k
 

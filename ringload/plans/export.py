@@ -15,6 +15,7 @@ writers without sorting. Both:
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from ringload.operators.layout import (
 from ringload.operators.normalize import normalize_rows
 from ringload.operators.throttle import throttle
 from ringload.plans.keyed_table import (
+    LOAD_TS,
     KeyedTable,
     LoadResult,
     TableSpec,
@@ -74,10 +76,16 @@ def export_frame(
     mbits_per_sec: float | None = None,
     token_ranges: int | None = None,
 ) -> LoadResult:
-    """Export one input (a DataFrame named by ``input_uri``) into ``target``."""
+    """Export one input (a DataFrame named by ``input_uri``) into ``target``.
+
+    ``mode``: ``bulk`` (one partition per whole ``target_mib`` of ``n_bytes``,
+    each sorted by the first column, or one partition per token range),
+    ``batched`` (``writers`` round-robin writers, no sort) or ``stream`` (a
+    micro-batch written in its own partitioning, sorted by the first column).
+    """
     spark = df.sparkSession
-    if mode not in ("bulk", "batched"):
-        raise ValueError("mode must be 'bulk' or 'batched'")
+    if mode not in ("bulk", "batched", "stream"):
+        raise ValueError("mode must be 'bulk', 'batched' or 'stream'")
     if mbits_per_sec is not None and mbits_per_sec <= 0:
         raise ValueError("mbits_per_sec must be positive")
     kt = KeyedTable(spark, target)
@@ -95,6 +103,10 @@ def export_frame(
     if mode == "batched":
         laid_out = repartition_writers(rows, writers)
         concurrent = writers
+    elif mode == "stream":
+        # A micro-batch arrives already partitioned (by the upsert's shuffle).
+        laid_out = sort_within_partitions_by_first_column(rows)
+        concurrent = max(spark.sparkContext.defaultParallelism, 1)
     else:
         n = partitions_for_bytes(n_bytes, target_mib)
         if token_ranges:
@@ -208,7 +220,7 @@ def export_loads_by(
         spec_kwargs.get("order_by", ()), spec_kwargs.get("write_time"), spec_kwargs.get("properties"),
     )
     spec = kt.check_spec(requested)
-    rows = kt.bind(data, spec).withColumn(load_col, df[load_col].cast("string"))
+    rows = kt.bind(df.withColumn(load_col, F.col(load_col).cast("string")), spec, carry=[load_col])
     require_non_null_keys(rows, spec.keys)
     spec = kt.create_if_absent(spec)
 
@@ -244,11 +256,7 @@ def export_loads_by(
         .sortWithinPartitions(load_col, F.col(first).asc_nulls_first())
         .drop("_offset", "_parts")
     )
-    import time as _time
-
-    load_ts = int(_time.time() * 1_000_000)
-    from ringload.plans.keyed_table import LOAD_TS
-
+    load_ts = int(time.time() * 1_000_000)
     laid_out.withColumn(LOAD_TS, F.lit(load_ts).cast("bigint")).write.partitionBy(load_col).mode(
         "errorifexists"
     ).parquet(path)

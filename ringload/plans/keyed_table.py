@@ -231,8 +231,11 @@ class KeyedTable:
     def is_loaded(self, load_id: str) -> bool:
         return fs.exists(self.spark, self._marker_path(load_id))
 
-    def bind(self, df: DataFrame, spec: TableSpec) -> DataFrame:
-        """Select ``df``'s columns by name into the table's column order and types."""
+    def bind(self, df: DataFrame, spec: TableSpec, carry: Sequence[str] = ()) -> DataFrame:
+        """Select ``df``'s columns by name into the table's column order and types.
+
+        ``carry`` names extra columns passed through after the table's own.
+        """
         by_lower = {c.lower(): c for c in df.columns}
         cols = []
         for f in spec.schema.fields:
@@ -245,7 +248,7 @@ class KeyedTable:
                     f"the table has {f.dataType.simpleString()}"
                 )
             cols.append(F.col(src).alias(f.name))
-        return df.select(*cols)
+        return df.select(*cols, *[F.col(c) for c in carry])
 
     def new_attempt_path(self, load_id: str) -> tuple[str, str]:
         attempt = uuid.uuid4().hex[:16]
