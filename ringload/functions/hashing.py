@@ -23,12 +23,11 @@ def java_string_hash(text: str | Column) -> Column:
     """Signed 32-bit ``String.hashCode``: h = 31*h + unit, over UTF-16 units."""
     col = F.col(text) if isinstance(text, str) else text
     hx = F.hex(F.encode(col, "UTF-16BE"))
-    n_units = (F.length(hx) / 4).cast("int")
+    # One regex pass cuts the hex text into 4-digit UTF-16 code units.
     units = F.transform(
-        F.sequence(F.lit(0), n_units - 1),
-        lambda i: F.conv(F.substr(hx, i * 4 + 1, F.lit(4)), 16, 10).cast("bigint"),
+        F.regexp_extract_all(hx, F.lit("[0-9A-F]{4}"), 0),
+        lambda u: F.conv(u, 16, 10).cast("bigint"),
     )
-    units = F.when(n_units > 0, units).otherwise(F.array().cast("array<bigint>"))
     folded = F.aggregate(
         units,
         F.lit(0).cast("bigint"),

@@ -193,25 +193,26 @@ UTF16LE_BOM = bytes.fromhex("fffe")
 
 
 def _utf16le_units_valid(body: Column) -> Column:
-    """Even length and every surrogate correctly paired, checked on the JVM."""
-    hx = F.hex(body)
-    n_units = F.floor(F.length(body) / 2)
-
-    def high(i: Column) -> Column:
-        # A code unit's high byte is the second byte of each little-endian pair.
-        return F.substr(hx, i * 4 + 3, F.lit(2))
+    """Even length and every surrogate correctly paired, checked on the JVM.
 
+    The hex text is cut into 4-digit code units in one regex pass; each
+    unit's high byte (the second byte of a little-endian pair) classes it as
+    high surrogate (H), low surrogate (L) or other (N), and the class string
+    must not hold an H without a following L or an L without a preceding H.
+    Every step is linear in the payload length.
+    """
+    units = F.regexp_extract_all(F.hex(body), F.lit("[0-9A-F]{4}"), 0)
     classes = F.array_join(
         F.transform(
-            F.sequence(F.lit(0), (n_units - 1).cast("int")),
-            lambda i: F.when(high(i).between("D8", "DB"), F.lit("H"))
-            .when(high(i).between("DC", "DF"), F.lit("L"))
+            units,
+            lambda u: F.when(F.substr(u, F.lit(3), F.lit(2)).between("D8", "DB"), F.lit("H"))
+            .when(F.substr(u, F.lit(3), F.lit(2)).between("DC", "DF"), F.lit("L"))
             .otherwise(F.lit("N")),
         ),
         "",
     )
     paired = ~classes.rlike("H(?!L)|(?<!H)L")
-    return F.when(F.length(body) == 0, F.lit(True)).otherwise((F.length(body) % 2 == 0) & paired)
+    return (F.length(body) % 2 == 0) & paired
 
 
 def decode_bytes(raw: str | Column, charset: str | Column | None = None) -> Column:

@@ -13,7 +13,6 @@ from ringload.functions.json import (
     decode_object_types,
     decode_strict,
     decode_with_status,
-    is_null_text,
 )
 from ringload.session import table_path
 from ringload.sources.parquet import scan_parquet
@@ -32,21 +31,27 @@ def json_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def json_decode_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """payloads.raw decoded in its charset, then into (k, m), with a status per row."""
-    p = payloads(spark, sf_dir)
+    """payloads.raw decoded in its charset, then into (k, m), with a status per row.
+
+    Each step is its own projection over named columns, so the decoded text
+    and the parsed struct are computed once per row, not once per use.
+    """
+    p = payloads(spark, sf_dir).select("payload_id", "raw", "charset")
     b = decode_bytes("raw", "charset")
-    d = decode_with_status(b["text"], KM_SCHEMA)
+    staged = p.select("payload_id", F.col("raw").isNull().alias("_no_raw"), b.alias("_b"))
+    staged = staged.select("payload_id", "_no_raw", F.col("_b.text").alias("_text"),
+                           F.col("_b.valid").alias("_valid"))
+    staged = staged.withColumn("_d", decode_with_status(F.col("_text"), KM_SCHEMA))
     status = (
-        F.when(F.col("raw").isNull(), F.lit(STATUS_NULL))
-        .when(~b["valid"], F.lit(STATUS_ERROR))
-        .when(is_null_text(b["text"]), F.lit(STATUS_NULL))
-        .otherwise(d["status"])
+        F.when(F.col("_no_raw"), F.lit(STATUS_NULL))
+        .when(~F.col("_valid"), F.lit(STATUS_ERROR))
+        .otherwise(F.col("_d.status"))
     )
-    return p.select(
+    return staged.select(
         "payload_id",
         status.alias("status"),
-        F.when(status == "ok", d["value"]["k"]).alias("k"),
-        F.when(status == "ok", d["value"]["m"]).alias("m"),
+        F.when(status == "ok", F.col("_d.value.k")).alias("k"),
+        F.when(status == "ok", F.col("_d.value.m")).alias("m"),
     )
 
 
