@@ -229,9 +229,10 @@ def export_loads_by(
         str(r[0]): int(r[1])
         for r in rows.groupBy(load_col).count().collect()
     }
+    marked = kt.marked_load_ids()
     todo = {
         v: c for v, c in counts.items()
-        if not kt.is_loaded(load_id_for(normalize_input_uri(f"{input_prefix}/{v}")))
+        if load_id_for(normalize_input_uri(f"{input_prefix}/{v}")) not in marked
     }
     if not todo:
         return [LoadResult(load_id_for(f"{input_prefix}/{v}"), True) for v in counts]

@@ -231,6 +231,11 @@ class KeyedTable:
     def is_loaded(self, load_id: str) -> bool:
         return fs.exists(self.spark, self._marker_path(load_id))
 
+    def marked_load_ids(self) -> set[str]:
+        """Ids of completed loads, from one listing of the marker folder."""
+        names = fs.child_names(self.spark, f"{self.path}/{MARKERS_DIR}")
+        return {n[: -len(".json")] for n in names if n.endswith(".json")}
+
     def bind(self, df: DataFrame, spec: TableSpec, carry: Sequence[str] = ()) -> DataFrame:
         """Select ``df``'s columns by name into the table's column order and types.
 

@@ -175,3 +175,22 @@ def test_spec_roundtrip():
     spec = TableSpec("ks", "t", T.StructType([T.StructField("a", T.LongType())]), ("a",), ttl=5, gc_grace=-1)
     again = TableSpec.from_json(spec.to_json())
     assert again == spec and again.gc_grace is None
+
+
+def test_loads_by_day_rerun_and_partial(spark, f3, scratch):
+    from ringload.plans.export import export_loads_by
+
+    target = f"{scratch}/t"
+    days = f3.withColumn("day", F.when(F.col("write_ts") < 150, F.lit("d1")).otherwise(F.lit("d2")))
+    first = export_loads_by(days.where("day = 'd1'"), "day", "mem://f3", target,
+                            keys=("pk", "ck"), order_by=("write_ts", "seq"), n_bytes=0)
+    assert [r.skipped for r in first] == [False]
+    both = export_loads_by(days, "day", "mem://f3", target, keys=("pk", "ck"),
+                           order_by=("write_ts", "seq"), n_bytes=0)
+    assert sorted((r.rows, r.skipped) for r in both) == [(3, False)]
+    again = export_loads_by(days, "day", "mem://f3", target, keys=("pk", "ck"),
+                            order_by=("write_ts", "seq"), n_bytes=0)
+    assert all(r.skipped for r in again)
+    kt = KeyedTable(spark, target)
+    assert kt.stored().count() == 6 and kt.markers().count() == 2
+    assert sorted(r.v for r in kt.read().collect()) == ["new", "only", "stale", "tie2"]
