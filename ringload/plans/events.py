@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringload.functions.json import decode_strict
+from ringload.operators.ttl import expire_by_ttl
+from ringload.operators.upsert import latest_by_key
 from ringload.plans.export import export_frame
 from ringload.plans.keyed_table import KeyedTable
 from ringload.session import fresh_dir, table_path
@@ -38,16 +40,16 @@ EVENTS_LIVE_TTL = 259200
 EVENTS_AS_OF = "2024-01-31T00:00:00"
 
 
-def events_live_keys(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """The events table keyed by (user_id, event_type), ``ts`` as write time, under a TTL."""
-    path = table_path(sf_dir, "events")
-    target = target or fresh_dir(spark, "events_live_keys")
-    export_frame(
-        scan_parquet(spark, path), path, target, keys=EVENT_KEYS, keyspace="events",
-        table="live_keys", ttl=EVENTS_LIVE_TTL, order_by=EVENT_ORDER, write_time="ts",
-        n_bytes=input_bytes(spark, path),
-    )
-    out = KeyedTable(spark, target).read(as_of=EVENTS_AS_OF)
+def events_live_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The events table keyed by (user_id, event_type), ``ts`` as write time, under a TTL.
+
+    This is the keyed table's read view computed straight from the events:
+    the TTL filter goes first (the ordering starts with the write time, so an
+    expired winner means every older write expired too) and reaches the scan.
+    """
+    events = scan_parquet(spark, table_path(sf_dir, "events"))
+    live = expire_by_ttl(events, "ts", EVENTS_LIVE_TTL, EVENTS_AS_OF)
+    out = latest_by_key(live, EVENT_KEYS, EVENT_ORDER)
     return out.select("user_id", "event_type", "event_id", "ts", "value", "props")
 
 

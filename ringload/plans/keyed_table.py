@@ -52,6 +52,7 @@ MARKER_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("load_ts", T.LongType()),
         T.StructField("committed_at", T.StringType()),
+        T.StructField("replaces", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -283,7 +284,7 @@ class KeyedTable:
         self.mark(load_id, attempt_id, path, input_uri, n, load_ts)
         return LoadResult(load_id, False, n, path)
 
-    def mark(self, load_id, attempt_id, path, input_uri, rows, load_ts) -> None:
+    def mark(self, load_id, attempt_id, path, input_uri, rows, load_ts, replaces=()) -> None:
         marker = {
             "load_id": load_id,
             "attempt": attempt_id,
@@ -292,6 +293,7 @@ class KeyedTable:
             "rows": rows,
             "load_ts": load_ts,
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+            "replaces": list(replaces),
         }
         fs.write_text(self.spark, self._marker_path(load_id), json.dumps(marker))
 
@@ -299,8 +301,49 @@ class KeyedTable:
         """One row per completed load (read by Spark; bounded by the load count)."""
         return self.spark.read.schema(MARKER_SCHEMA).json(f"{self.path}/{MARKERS_DIR}")
 
+    def _visible(self) -> list:
+        """Markers of loads readers use: completed and not replaced by a compaction."""
+        rows = self.markers().select("load_id", "path", "replaces").collect()
+        replaced = {r for m in rows for r in (m["replaces"] or [])}
+        return [m for m in rows if m["load_id"] not in replaced]
+
     def completed_paths(self) -> list[str]:
-        return [r["path"] for r in self.markers().select("path").collect()]
+        return [m["path"] for m in self._visible()]
+
+    def compact(self, keep_expired: bool = True, as_of=None) -> LoadResult | None:
+        """Merge the visible loads into one load holding each key's winner.
+
+        Winners keep their own ``_load_ts``, so the live view is unchanged;
+        with ``keep_expired=False`` winners already expired at ``as_of`` are
+        dropped too (they can never be live again for a later ``as_of``).
+        The new marker names the loads it replaces; their files stay in place
+        (nothing is deleted), readers just stop scanning them. A load that
+        commits while compaction runs is not in the list and stays visible.
+        """
+        visible = self._visible()
+        if len(visible) <= 1:
+            return None
+        spec = self.spec()
+        stored = self.spark.read.schema(
+            T.StructType(spec.schema.fields + [T.StructField(LOAD_TS, T.LongType())])
+        ).parquet(*[m["path"] for m in visible])
+        winners = latest_by_key(stored, spec.keys, [*spec.order_by, LOAD_TS])
+        if not keep_expired and spec.ttl and spec.write_time:
+            winners = winners.where(
+                live_condition(winners, spec.write_time, spec.ttl,
+                               int(time.time()) if as_of is None else as_of)
+            )
+        load_id = f"compact-{uuid.uuid4().hex[:12]}"
+        attempt, path = self.new_attempt_path(load_id)
+        obs = Observation(f"compact_{attempt}")
+        first = spec.schema.fieldNames()[0]
+        winners.sortWithinPartitions(F.col(first).asc_nulls_first()).observe(
+            obs, F.count(F.lit(1)).alias("rows")
+        ).write.mode("errorifexists").parquet(path)
+        n = int(obs.get.get("rows", 0))
+        self.mark(load_id, attempt, path, f"compaction:{len(visible)} loads", n, None,
+                  replaces=[m["load_id"] for m in visible])
+        return LoadResult(load_id, False, n, path)
 
     # -- reading ---------------------------------------------------------------
     def stored(self, with_load_ts: bool = False) -> DataFrame:

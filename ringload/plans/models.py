@@ -2,7 +2,9 @@
 
 Training data is the upserted ratings table (latest write per key) with
 explicit ratings in [0.5, 5]; writes before 2026-03-18 train, later writes
-test. ALS needs integer ids, so user and item ids get dense indexes, built
+test. Models fit each rating's deviation from the training mean (ALS has no
+bias terms), and predictions are the mean plus the model's output, clipped to
+the rating scale. ALS needs integer ids, so user and item ids get dense indexes, built
 with ``zipWithIndex`` over the distinct ids (a distributed numbering, no
 single-task sort).
 
@@ -55,13 +57,18 @@ class RatingData:
         path = fresh_dir(spark, "als_training")
         indexed.write.parquet(path)
         data = spark.read.parquet(path)
-        self.users = users
-        self.items = items
+        # The numbering is read back from the written table, never recomputed.
+        self.users = data.where(F.col("u").isNotNull()).select("user_id", "u").distinct()
+        self.items = data.where(F.col("i").isNotNull()).select("item_id", "i").distinct()
         self.train = data.where(F.col("write_ts") < TRAIN_BEFORE).cache()
         # Test pairs whose user and item both occur in training.
         self.test = data.where(
             (F.col("write_ts") >= TRAIN_BEFORE) & F.col("u").isNotNull() & F.col("i").isNotNull()
         ).cache()
+        # Explicit models fit the deviation from the training mean; predictions add it back.
+        self.mean = float(self.train.agg(F.avg("rating")).first()[0] or 0.0)
+        self.test_rows = int(self.test.count())
+        self.centered = self.train.withColumn("rating", F.col("rating") - F.lit(self.mean))
 
 
 def _als_for(row) -> ALS:
@@ -90,9 +97,40 @@ _PARAM_COLS = (
 )
 
 
+RATING_MIN, RATING_MAX = 0.5, 5.0
+
+
+def predicted_rating(data: RatingData, prediction: str = "prediction"):
+    """Model output back on the rating scale: training mean added, clipped to [0.5, 5]."""
+    return F.least(F.greatest(F.col(prediction) + F.lit(data.mean), F.lit(RATING_MIN)), F.lit(RATING_MAX))
+
+
+def fit(data: RatingData, row):
+    """ALS for one configuration.
+
+    Explicit models fit the deviation from the training mean. Implicit
+    models read ratings as confidences, which must stay as given.
+    """
+    if bool(row["implicit_prefs"]):
+        return _als_for(row).fit(data.train)
+    return _als_for(row).fit(data.centered)
+
+
 def _fit_and_score(data: RatingData, row) -> tuple[int, int, float | None]:
-    model = _als_for(row).fit(data.train)
+    """(config_id, test pairs, RMSE); a fit the solver cannot finish scores null."""
+    try:
+        return _score(data, row)
+    except Exception as err:
+        if "SingularMatrixException" not in str(err):
+            raise
+        return int(row["config_id"]), data.test_rows, None
+
+
+def _score(data: RatingData, row) -> tuple[int, int, float | None]:
+    model = fit(data, row)
     scored = model.transform(data.test).where(~F.isnan("prediction"))
+    if not bool(row["implicit_prefs"]):
+        scored = scored.withColumn("prediction", predicted_rating(data))
     agg = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("rmse"),
@@ -101,7 +139,7 @@ def _fit_and_score(data: RatingData, row) -> tuple[int, int, float | None]:
 
 
 def fit_configs(spark: SparkSession, sf_dir: str, only_explicit: bool = False,
-                parallelism: int = 8) -> DataFrame:
+                parallelism: int = 16) -> DataFrame:
     """Fit and score one ALS model per configuration; one row per config_id."""
     cfg = with_signature(configs(spark, sf_dir))
     if only_explicit:
@@ -131,43 +169,49 @@ def als_recommend_top_k(spark: SparkSession, sf_dir: str, k: int = TOP_K,
                         target: str | None = None) -> DataFrame:
     """Fit the smallest explicit configuration; write each user's top-k unrated catalog items.
 
-    ALS's own top-N per user cannot exclude items, so each user asks for
-    ``k`` plus what has to be excluded (items the user rated, model items the
-    catalog lacks). Users are grouped into power-of-two tiers of that size
-    and each tier is one ``recommendForUserSubset`` call, so the candidates
-    stay within twice what is needed rather than every user-item pair.
+    Candidates: for each user, the ``k + rated`` most-rated catalog items in
+    training (enough that ``k`` unrated ones always remain). Users are put in
+    power-of-two tiers of that need and joined to the popular head of their
+    tier, so a user's candidates are at most twice what they need, never every
+    item. Score: the model's predicted rating times the item's share of
+    training ratings (the item's expected rating mass), so a predicted rating
+    counts for as much as the item is actually rated.
     """
     cfg = with_signature(configs(spark, sf_dir)).where(~F.col("implicit_prefs"))
     row = cfg.orderBy("config_id").select(*_PARAM_COLS, "signature").first()
     data = RatingData(spark, sf_dir)
-    model = _als_for(row).fit(data.train)
+    model = fit(data, row)
 
     catalog = scan_parquet(spark, table_path(sf_dir, "catalog")).select("item_id")
-    model_items = data.items
-    unknown = model_items.join(catalog, "item_id", "left_anti").agg(F.count(F.lit(1))).first()[0]
-    n_items = model_items.agg(F.count(F.lit(1))).first()[0]
     rated = data.train.select("u", "i").distinct()
+    item_counts = data.train.groupBy("i", "item_id").agg(F.count(F.lit(1)).alias("n"))
+    popular = item_counts.join(catalog, "item_id", "left_semi")
+    max_n = popular.agg(F.max("n")).scalar()
     need = rated.groupBy("u").agg(F.count(F.lit(1)).alias("rated")).withColumn(
-        "need", F.least(F.col("rated") + F.lit(k + unknown), F.lit(n_items))
-    ).withColumn("tier", F.ceil(F.log2(F.greatest(F.col("need"), F.lit(2)))).cast("int"))
-    tiers = sorted(r[0] for r in need.select("tier").distinct().collect())
-    parts = []
-    for t in tiers:
-        users = need.where(F.col("tier") == t).select("u")
-        parts.append(model.recommendForUserSubset(users, int(min(2 ** t, n_items))))
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
-    cand = recs.select("u", F.explode("recommendations").alias("r")).select(
-        "u", F.col("r.i").alias("i"), F.col("r.rating").alias("score")
+        "tier", F.ceil(F.log2(F.col("rated") + F.lit(k))).cast("int")
     )
+    tiers = [r[0] for r in need.select("tier").distinct().collect()]
+    top_tier = max(tiers) if tiers else 0
+    # The popular head: the 2**top_tier most-rated items (a distributed top-L), ranked.
+    # An item of rank p belongs to every tier t with p <= 2**t.
+    head_items = popular.orderBy(F.col("n").desc(), F.col("item_id")).limit(2 ** top_tier)
+    ranked = head_items.withColumn(
+        "p", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("item_id")))
+    )
+    head = ranked.withColumn(
+        "tier", F.explode(F.sequence(F.greatest(F.ceil(F.log2("p")).cast("int"), F.lit(0)),
+                                     F.lit(top_tier)))
+    )
+    cand = need.select("u", "tier").join(head.select("tier", "i", "item_id", "n"), "tier")
     cand = cand.join(rated, ["u", "i"], "left_anti")
-    cand = cand.join(data.items, "i").join(catalog, "item_id", "left_semi")
+    scored = model.transform(cand.select("u", "i", "item_id", "n")).where(~F.isnan("prediction"))
+    scored = scored.withColumn(
+        "score", (predicted_rating(data) * F.col("n") / F.lit(max_n)).cast("float")
+    )
     w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("item_id"))
-    top = cand.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
+    top = scored.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
     out = top.join(data.users, "u").select(
-        "user_id", F.col("position").cast("int").alias("position"), "item_id",
-        F.col("score").cast("float").alias("score"),
+        "user_id", F.col("position").cast("int").alias("position"), "item_id", "score",
     )
     target = target or fresh_dir(spark, "als_recommend_top_k")
     export_frame(

@@ -337,6 +337,24 @@ def export_ratings_upsert(spark: SparkSession, sf_dir: str, target: str | None =
     return KeyedTable(spark, target).read()
 
 
+def export_ratings_compacted(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Daily loads of ratings merged into one load of winners, then read back.
+
+    After compaction a read scans one load instead of one per day, and the
+    table reads exactly as before: one row per key, its latest write.
+    """
+    path = table_path(sf_dir, "ratings")
+    target = target or fresh_dir(spark, "export_ratings_compacted")
+    r = scan_parquet(spark, path).withColumn("_day", F.date_format(utc_day(F.col("write_ts")), "yyyy-MM-dd"))
+    export_loads_by(
+        r, "_day", f"{path}#day", target, keys=RATING_KEYS, n_bytes=input_bytes(spark, path),
+        keyspace="ratings", table="daily", order_by=RATING_ORDER,
+    )
+    kt = KeyedTable(spark, target)
+    kt.compact()
+    return kt.read()
+
+
 def export_ratings(spark: SparkSession, sf_dir: str, target: str, **kwargs):
     """Bulk-export ratings keyed by (user_id, item_id) (helper for scenarios)."""
     path = table_path(sf_dir, "ratings")

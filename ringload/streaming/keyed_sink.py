@@ -34,11 +34,14 @@ def upsert_stream(
     table: str = "t",
     ttl: int | None = None,
     write_time: str | None = None,
+    compact_every: int | None = None,
 ) -> DataStreamWriter:
     """A stream writer that upserts every micro-batch into a keyed table.
 
     ``name`` identifies the stream; together with the batch id it names each
-    load, which is what makes a replayed batch a no-op.
+    load, which is what makes a replayed batch a no-op. With
+    ``compact_every=n`` the table's loads are merged after every n-th batch,
+    so reads keep scanning a bounded number of loads.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -50,6 +53,8 @@ def upsert_stream(
             reduced, input_uri, target, keys=keys, keyspace=keyspace, table=table, ttl=ttl,
             order_by=order_by, write_time=write_time, mode="stream",
         )
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            KeyedTable(batch.sparkSession, target).compact()
 
     return (
         stream.writeStream.foreachBatch(write_batch)

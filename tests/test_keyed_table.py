@@ -194,3 +194,20 @@ def test_loads_by_day_rerun_and_partial(spark, f3, scratch):
     kt = KeyedTable(spark, target)
     assert kt.stored().count() == 6 and kt.markers().count() == 2
     assert sorted(r.v for r in kt.read().collect()) == ["new", "only", "stale", "tie2"]
+
+
+def test_compaction_keeps_the_view(spark, f3, scratch):
+    target = f"{scratch}/t"
+    for i, row in enumerate(F3):
+        _export(spark.createDataFrame([row], F3_SCHEMA), f"mem://row{i}", target)
+    kt = KeyedTable(spark, target)
+    before = sorted(kt.read().collect())
+    res = kt.compact()
+    assert res.rows == 4
+    assert sorted(kt.read().collect()) == before
+    assert kt.stored().count() == 4 and len(kt.completed_paths()) == 1
+    assert _export(spark.createDataFrame([F3[0]], F3_SCHEMA), "mem://row0", target).skipped
+    _export(spark.createDataFrame([(3, "a", "fresh", 1.0, 60, 7)], F3_SCHEMA), "mem://late", target)
+    assert kt.compact().rows == 4
+    got = {(r.pk, r.ck): r.v for r in kt.read().collect()}
+    assert got[(3, "a")] == "fresh" and len(kt.completed_paths()) == 1

@@ -18,6 +18,7 @@ CASES = [
     (ratings.ttl_expiry_schedule, ratings.TTL_EXPIRY_SCHEDULE_SQL),
     (ratings.wide_partition_report, ratings.WIDE_PARTITION_REPORT_SQL),
     (ratings.export_ratings_upsert, ratings.UPSERT_RATINGS_SQL),
+    (ratings.export_ratings_compacted, ratings.UPSERT_RATINGS_SQL),
     (events.latest_event_per_user_type, events.LATEST_EVENT_PER_USER_TYPE_SQL),
     (events.events_live_keys, events.EVENTS_LIVE_KEYS_SQL),
     (catalog.json_encode, catalog.JSON_ENCODE_SQL),
