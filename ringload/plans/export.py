@@ -15,6 +15,7 @@ writers without sorting. Both:
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Mapping, Sequence
 
@@ -189,6 +190,9 @@ def export_batched_to_connector(
     return LoadResult(load_id, False)
 
 
+_PATH_SAFE = re.compile(r"^[A-Za-z0-9_.-]+$")
+
+
 def export_loads_by(
     df: DataFrame,
     load_col: str,
@@ -225,10 +229,10 @@ def export_loads_by(
     spec = kt.create_if_absent(spec)
 
     # One small aggregate: rows per load value (bounded by the number of loads).
-    counts = {
-        str(r[0]): int(r[1])
-        for r in rows.groupBy(load_col).count().collect()
-    }
+    counts = {r[0]: int(r[1]) for r in rows.groupBy(load_col).count().collect()}
+    for v in counts:
+        if v is None or not _PATH_SAFE.match(v):
+            raise ValueError(f"load values must be non-null, path-safe text, not {v!r}")
     marked = kt.marked_load_ids()
     todo = {
         v: c for v, c in counts.items()

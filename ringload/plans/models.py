@@ -2,9 +2,10 @@
 
 Training data is the upserted ratings table (latest write per key) with
 explicit ratings in [0.5, 5]; writes before 2026-03-18 train, later writes
-test. Models fit each rating's deviation from the training mean (ALS has no
-bias terms), and predictions are the mean plus the model's output, clipped to
-the rating scale. ALS needs integer ids, so user and item ids get dense indexes, built
+test. Explicit models fit each rating's deviation from the training mean
+(ALS has no bias terms); predictions are the mean plus the model's deviation,
+shrunk by how well the training data supports the user's and item's factors,
+clipped to the rating scale. ALS needs integer ids, so user and item ids get dense indexes, built
 with ``zipWithIndex`` over the distinct ids (a distributed numbering, no
 single-task sort).
 
@@ -35,9 +36,13 @@ RECS_TTL = 604800
 
 
 def _dense_index(ids: DataFrame, col: str, idx: str) -> DataFrame:
-    """Dense 0..n-1 integer index of the distinct values of ``col``."""
+    """Dense 0..n-1 integer index of the distinct values of ``col``.
+
+    Each partition is sorted first, so a partition recomputed after a lost
+    executor numbers its values exactly as before.
+    """
     spark = ids.sparkSession
-    distinct = ids.select(col).distinct()
+    distinct = ids.select(col).distinct().sortWithinPartitions(col)
     indexed = distinct.rdd.zipWithIndex().map(lambda p: (p[0][0], int(p[1])))
     return spark.createDataFrame(indexed, f"{col} bigint, {idx} int")
 
@@ -69,6 +74,14 @@ class RatingData:
         self.mean = float(self.train.agg(F.avg("rating")).first()[0] or 0.0)
         self.test_rows = int(self.test.count())
         self.centered = self.train.withColumn("rating", F.col("rating") - F.lit(self.mean))
+        # Training support of every user and item, for shrinking predicted deviations.
+        self.user_n = self.train.groupBy("u").agg(F.count(F.lit(1)).alias("n_u"))
+        self.item_n = self.train.groupBy("i").agg(F.count(F.lit(1)).alias("n_i"))
+        self.test_support = self.with_support(self.test).cache()
+
+    def with_support(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` with the training rating counts of their user (n_u) and item (n_i)."""
+        return pairs.join(self.user_n, "u", "left").join(self.item_n, "i", "left")
 
 
 def _als_for(row) -> ALS:
@@ -100,9 +113,22 @@ _PARAM_COLS = (
 RATING_MIN, RATING_MAX = 0.5, 5.0
 
 
-def predicted_rating(data: RatingData, prediction: str = "prediction"):
-    """Model output back on the rating scale: training mean added, clipped to [0.5, 5]."""
-    return F.least(F.greatest(F.col(prediction) + F.lit(data.mean), F.lit(RATING_MIN)), F.lit(RATING_MAX))
+def predicted_rating(data: RatingData, rank: int, prediction: str = "prediction"):
+    """Model output back on the rating scale.
+
+    A user's (item's) factor vector has ``rank`` entries estimated from its
+    ``n`` training ratings, so the predicted deviation is trusted in
+    proportion to ``max(0, 1 - rank / n)`` for the user and for the item: a
+    vector fitted to fewer ratings than it has entries carries no signal and
+    the prediction falls back to the training mean. The result is the mean
+    plus the shrunk deviation, clipped to [0.5, 5]. Needs ``n_u`` and ``n_i``
+    columns (``RatingData.with_support``).
+    """
+    def trust(n: str) -> F.Column:
+        return F.greatest(F.lit(0.0), F.lit(1.0) - F.lit(float(rank)) / F.coalesce(F.col(n), F.lit(1)))
+
+    value = F.lit(data.mean) + F.col(prediction) * trust("n_u") * trust("n_i")
+    return F.least(F.greatest(value, F.lit(RATING_MIN)), F.lit(RATING_MAX))
 
 
 def fit(data: RatingData, row):
@@ -128,9 +154,9 @@ def _fit_and_score(data: RatingData, row) -> tuple[int, int, float | None]:
 
 def _score(data: RatingData, row) -> tuple[int, int, float | None]:
     model = fit(data, row)
-    scored = model.transform(data.test).where(~F.isnan("prediction"))
+    scored = model.transform(data.test_support).where(~F.isnan("prediction"))
     if not bool(row["implicit_prefs"]):
-        scored = scored.withColumn("prediction", predicted_rating(data))
+        scored = scored.withColumn("prediction", predicted_rating(data, int(row["rank"])))
     agg = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("rmse"),
@@ -139,11 +165,16 @@ def _score(data: RatingData, row) -> tuple[int, int, float | None]:
 
 
 def fit_configs(spark: SparkSession, sf_dir: str, only_explicit: bool = False,
-                parallelism: int = 16) -> DataFrame:
-    """Fit and score one ALS model per configuration; one row per config_id."""
+                parallelism: int = 16, config_ids=None) -> DataFrame:
+    """Fit and score one ALS model per configuration; one row per config_id.
+
+    ``config_ids`` restricts the run to chosen configurations.
+    """
     cfg = with_signature(configs(spark, sf_dir))
     if only_explicit:
         cfg = cfg.where(~F.col("implicit_prefs"))
+    if config_ids is not None:
+        cfg = cfg.where(F.col("config_id").isin(list(config_ids)))
     # The configuration registry is a small table (one row per registered model).
     rows = cfg.select(*_PARAM_COLS).collect()
     data = RatingData(spark, sf_dir)
@@ -204,9 +235,9 @@ def als_recommend_top_k(spark: SparkSession, sf_dir: str, k: int = TOP_K,
     )
     cand = need.select("u", "tier").join(head.select("tier", "i", "item_id", "n"), "tier")
     cand = cand.join(rated, ["u", "i"], "left_anti")
-    scored = model.transform(cand.select("u", "i", "item_id", "n")).where(~F.isnan("prediction"))
-    scored = scored.withColumn(
-        "score", (predicted_rating(data) * F.col("n") / F.lit(max_n)).cast("float")
+    scored = model.transform(data.with_support(cand.select("u", "i", "item_id", "n")))
+    scored = scored.where(~F.isnan("prediction")).withColumn(
+        "score", (predicted_rating(data, int(row["rank"])) * F.col("n") / F.lit(max_n)).cast("float")
     )
     w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("item_id"))
     top = scored.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)

@@ -25,9 +25,13 @@ def payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def json_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """events.props decoded strictly into k; malformed text fails the job."""
+    """events.props decoded strictly into k, one row per event; malformed text fails the job.
+
+    Every row is decoded (so a malformed copy still fails the job); repeated
+    deliveries of an event then collapse to one row.
+    """
     events = scan_parquet(spark, table_path(sf_dir, "events"))
-    return events.select("event_id", decode_strict("props", "k bigint")["k"].alias("k"))
+    return events.select("event_id", decode_strict("props", "k bigint")["k"].alias("k")).distinct()
 
 
 def json_decode_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,4 +79,4 @@ def json_key_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-JSON_DECODE_SQL = "select event_id, cast(json_extract(props, '$.k') as bigint) as k from events"
+JSON_DECODE_SQL = "select distinct event_id, cast(json_extract(props, '$.k') as bigint) as k from events"
