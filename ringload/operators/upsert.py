@@ -1,7 +1,8 @@
 """Latest-write-wins upserts and copy removal.
 
-Both are aggregations with map-side combining: every task first reduces its
-own rows to one per key, so a key that holds a large share of the input
+Both reduce map-side before the shuffle: every task first keeps one row per
+key of its own rows (a partial window-group limit for the upsert, a partial
+aggregate for copy removal), so a key holding a large share of the input
 (a hot user) reaches the final reducer as one row per map task, never as all
 of its rows at once.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,12 +29,10 @@ def latest_by_key(
     merged from older rows. Exact copies of a row collapse to one.
     """
     cols = df.columns
-    rank = F.struct(*_as_cols(order_by)) if order_by else F.lit(0)
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("_winner"))
-        .select(*[F.col("_winner").getField(c).alias(c) for c in cols])
-    )
+    order = [c.desc_nulls_last() for c in _as_cols(order_by)] or [F.lit(0)]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    # row_number() == 1 plans as a partial WindowGroupLimit before the shuffle.
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
 
 
 def dedupe_by_id(df: DataFrame, id_cols: Sequence[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 import time
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -268,7 +269,13 @@ def export_loads_by(
     results = []
     for v in sorted(todo):
         uri = normalize_input_uri(f"{input_prefix}/{v}")
-        lid = load_id_for(uri)
-        kt.mark(lid, attempt, f"{path}/{load_col}={v}", uri, todo[v], load_ts)
-        results.append(LoadResult(lid, False, todo[v], f"{path}/{load_col}={v}"))
+        results.append(LoadResult(load_id_for(uri), False, todo[v], f"{path}/{load_col}={v}"))
+
+    def mark(res: LoadResult) -> None:
+        kt.mark(res.load_id, attempt, res.path, f"{input_prefix}/{res.path.rsplit('=', 1)[1]}",
+                res.rows, load_ts)
+
+    # Markers are independent small files; create them concurrently.
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(mark, results))
     return results

@@ -352,11 +352,7 @@ class KeyedTable:
         if spec is None:
             raise FileNotFoundError(f"no keyed table at {self.path}")
         schema = T.StructType(spec.schema.fields + [T.StructField(LOAD_TS, T.LongType())])
-        paths = self.completed_paths()
-        if paths:
-            df = self.spark.read.schema(schema).parquet(*paths)
-        else:
-            df = self.spark.createDataFrame([], schema)
+        df = read_loads(self.spark, schema, self.completed_paths())
         return df if with_load_ts else df.drop(LOAD_TS)
 
     def read(self, as_of: int | str | dt.datetime | None = None) -> DataFrame:
@@ -385,6 +381,42 @@ class KeyedTable:
         return out.select(*spec.schema.fieldNames())
 
 
+_PARTITION_DIR = re.compile(r"^(?P<parent>.+)/(?P<col>[^/=]+)=(?P<value>[^/]+)$")
+
+
+def read_loads(spark: SparkSession, schema: T.StructType, paths: Sequence[str]) -> DataFrame:
+    """Rows of the given load folders, with ``schema``.
+
+    Loads written together (``<attempt>/<col>=<value>`` folders) are read as
+    one partitioned folder filtered to the wanted values, so the scan lists
+    one root and prunes partitions instead of listing every load's path.
+    """
+    if not paths:
+        return spark.createDataFrame([], schema)
+    groups: dict[tuple[str, str], list[str]] = {}
+    singles: list[str] = []
+    for p in paths:
+        m = _PARTITION_DIR.match(p)
+        if m:
+            groups.setdefault((m["parent"], m["col"]), []).append(m["value"])
+        else:
+            singles.append(p)
+    parts = []
+    for (parent, col), values in groups.items():
+        if len(values) == 1:
+            singles.append(f"{parent}/{col}={values[0]}")
+            continue
+        part_schema = T.StructType(schema.fields + [T.StructField(col, T.StringType())])
+        scan = spark.read.schema(part_schema).option("basePath", parent).parquet(parent)
+        parts.append(scan.where(F.col(col).isin(values)).select(*schema.fieldNames()))
+    if singles:
+        parts.append(spark.read.schema(schema).parquet(*singles))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def require_non_null_keys(df: DataFrame, keys: Sequence[str]) -> None:
     """Fail before any write if a key column holds a null.
 
