@@ -7,7 +7,7 @@ import time
 from pyspark.sql import DataFrame
 
 
-def throttle(df: DataFrame, mbits_per_sec: float, concurrent_tasks: int) -> DataFrame:
+def throttle(df: DataFrame, mbits_per_sec: float, concurrent_tasks: int, sent=None) -> DataFrame:
     """Pace every partition so that all of them together stay under a cap.
 
     The cap (``mbits_per_sec``, 1 Mbit = 10**6 bits) is for the whole table,
@@ -18,6 +18,7 @@ def throttle(df: DataFrame, mbits_per_sec: float, concurrent_tasks: int) -> Data
 
     Rows pass as Arrow batches in their existing order; the bytes counted are
     the batches' buffers. Empty partitions send nothing and do not wait.
+    ``sent``, a Spark accumulator, receives the bytes that passed.
     """
     if mbits_per_sec is None or mbits_per_sec <= 0:
         raise ValueError("mbits_per_sec must be positive")
@@ -27,14 +28,16 @@ def throttle(df: DataFrame, mbits_per_sec: float, concurrent_tasks: int) -> Data
 
     def pace(batches):
         start = None
-        sent = 0
+        total = 0
         for batch in batches:
             if start is None:
                 start = time.monotonic()
-            sent += batch.nbytes
-            wait = start + sent / bytes_per_sec - time.monotonic()
+            total += batch.nbytes
+            wait = start + total / bytes_per_sec - time.monotonic()
             if wait > 0:
                 time.sleep(wait)
+            if sent is not None:
+                sent.add(batch.nbytes)
             yield batch
 
     return df.mapInArrow(pace, df.schema)

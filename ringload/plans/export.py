@@ -77,6 +77,7 @@ def export_frame(
     writers: int = DEFAULT_WRITERS,
     mbits_per_sec: float | None = None,
     token_ranges: int | None = None,
+    sent_bytes=None,
 ) -> LoadResult:
     """Export one input (a DataFrame named by ``input_uri``) into ``target``.
 
@@ -84,6 +85,7 @@ def export_frame(
     each sorted by the first column, or one partition per token range),
     ``batched`` (``writers`` round-robin writers, no sort) or ``stream`` (a
     micro-batch written in its own partitioning, sorted by the first column).
+    With a rate cap, ``sent_bytes`` (an accumulator) receives the bytes sent.
     """
     spark = df.sparkSession
     if mode not in ("bulk", "batched", "stream"):
@@ -121,7 +123,7 @@ def export_frame(
             laid_out = sort_within_partitions_by_first_column(rows.repartition(n))
             concurrent = n
     if mbits_per_sec is not None:
-        laid_out = throttle(laid_out, mbits_per_sec, concurrent)
+        laid_out = throttle(laid_out, mbits_per_sec, concurrent, sent=sent_bytes)
     return kt.write_load(laid_out, load_id, input_uri)
 
 

@@ -100,19 +100,37 @@ def duplicate_write_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def late_write_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+SEQ_BUCKET = 1 << 16
+
+
+def late_write_report(spark: SparkSession, sf_dir: str, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
     """Writes that arrive (by ``seq``) after a newer write of the same key.
 
-    The window frame is every row of the key with a strictly smaller seq
-    (copies share a seq, so they never see each other).
+    ``newer_write_ts`` is the greatest write time among the key's rows with a
+    strictly smaller seq (copies share a seq, so they never see each other).
+    A key's rows are cut into arrival buckets of ``seq_bucket`` seq values:
+    the running maximum runs inside one (key, bucket) only, and the maximum
+    of all earlier buckets comes from a per-(key, bucket) aggregate, so even a
+    key holding a third of all rows is spread over many tasks.
     """
-    earlier = (
-        Window.partitionBy(*RATING_KEYS).orderBy("seq")
-        .rangeBetween(Window.unboundedPreceding, -1)
+    r = ratings(spark, sf_dir).select("rating_id", *RATING_KEYS, "write_ts", "seq").withColumn(
+        "_b", F.floor(F.col("seq") / F.lit(seq_bucket))
     )
-    r = ratings(spark, sf_dir).select("rating_id", *RATING_KEYS, "write_ts", "seq")
+    per_bucket = r.groupBy(*RATING_KEYS, "_b").agg(F.max("write_ts").alias("_bmax"))
+    before_bucket = per_bucket.select(
+        *RATING_KEYS, "_b",
+        F.max("_bmax").over(
+            Window.partitionBy(*RATING_KEYS).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("_prev"),
+    )
+    in_bucket = Window.partitionBy(*RATING_KEYS, "_b").orderBy("seq").rangeBetween(
+        Window.unboundedPreceding, -1
+    )
+    newer = F.greatest(F.col("_prev"), F.col("_inside"))
     return (
-        r.withColumn("newer_write_ts", F.max("write_ts").over(earlier))
+        r.withColumn("_inside", F.max("write_ts").over(in_bucket))
+        .join(before_bucket, [*RATING_KEYS, "_b"])
+        .withColumn("newer_write_ts", newer)
         .where(F.col("newer_write_ts") > F.col("write_ts"))
         .withColumn("delay_seconds", F.col("newer_write_ts") - F.col("write_ts"))
         .dropDuplicates(["rating_id"])
@@ -121,19 +139,19 @@ def late_write_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upsert_tie_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keys whose latest write time is shared by different writes."""
-    per_key = Window.partitionBy(*RATING_KEYS)
+    """Keys whose latest write time is shared by different writes.
+
+    Aggregations only: distinct writes and the tie-break winner per (key,
+    write time), then the latest write time per key; both reduce map-side.
+    """
     r = ratings(spark, sf_dir).select("rating_id", *RATING_KEYS, "write_ts", "seq")
-    return (
-        r.withColumn("_max_ts", F.max("write_ts").over(per_key))
-        .where(F.col("write_ts") == F.col("_max_ts"))
-        .groupBy(*RATING_KEYS)
-        .agg(
-            F.max("write_ts").alias("write_ts"),
-            F.count_distinct("rating_id").alias("candidates"),
-            F.max_by("rating_id", F.struct("seq", "rating_id")).alias("winner_rating_id"),
-        )
-        .where(F.col("candidates") > 1)
+    per_time = r.groupBy(*RATING_KEYS, "write_ts").agg(
+        F.count_distinct("rating_id").alias("candidates"),
+        F.max_by("rating_id", F.struct("seq", "rating_id")).alias("winner_rating_id"),
+    )
+    latest = latest_by_key(per_time, RATING_KEYS, ["write_ts"])
+    return latest.where(F.col("candidates") > 1).select(
+        *RATING_KEYS, "write_ts", "candidates", "winner_rating_id"
     )
 
 

@@ -160,13 +160,14 @@ def test_rate_cap_respected(spark, scratch):
         F.col("id").alias("seq"),
     )
     cap = 2.0  # Mbit/s for the whole table
+    sent = spark.sparkContext.accumulator(0)
     t0 = time.time()
-    res = _export(big, "mem://big", f"{scratch}/t", mbits_per_sec=cap, n_bytes=0)
+    res = _export(big, "mem://big", f"{scratch}/t", mbits_per_sec=cap, n_bytes=0, sent_bytes=sent)
     elapsed = time.time() - t0
     stored = KeyedTable(spark, f"{scratch}/t").stored()
     assert res.rows == 12000 and stored.count() == 12000
-    sent = stored.toArrow().nbytes
-    assert elapsed >= 0.8 * sent * 8 / (cap * 1e6)
+    assert sent.value > 0
+    assert elapsed >= sent.value * 8 / (cap * 1e6)
 
 
 def test_spec_roundtrip():
