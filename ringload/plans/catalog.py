@@ -82,3 +82,7 @@ select item_id, '{"item_id":' || item_id || ',"title":' || coalesce(to_json(titl
   || ',"tags":' || coalesce(to_json(tags), 'null') || '}' as json
 from catalog
 """
+
+EXPORT_BATCHED_SQL = "select * from catalog"
+
+JSON_ROUNDTRIP_SQL = "select count(*) as rows, 0::bigint as mismatches from catalog"

@@ -389,6 +389,8 @@ _LATEST = "qualify row_number() over (partition by user_id, item_id order by wri
 
 SCAN_RATINGS_SQL = "select * from ratings"
 DEDUPE_EXACT_ROWS_SQL = "select distinct * from ratings"
+EXPORT_ONCE_SQL = "select count(*) as stored_rows, 1::bigint as loads from ratings"
+SORT_WITHIN_PARTITIONS_SQL = "select count(*) as rows, 0::bigint as out_of_order from ratings"
 UPSERT_RATINGS_SQL = f"select * from ratings {_LATEST}"
 EXPIRE_RATINGS_SQL = "select * from ratings where write_ts + 604800 > 1775001600"
 LIVE_UPSERT_AS_OF_SQL = f"select * from (select * from ratings {_LATEST}) where write_ts + 604800 > 1775001600"

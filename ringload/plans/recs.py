@@ -179,6 +179,14 @@ def recs_catalog_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 NORMALIZE_ROWS_SQL = "select * from user_recs"
 
+EXPORT_BULK_SQL = """
+select * from (
+  select * from user_recs
+  qualify row_number() over (partition by user_id, config_id
+                             order by write_ts desc, generated_at desc, batch_row desc) = 1
+) where write_ts + 604800 > 1775001600
+"""
+
 RECS_CATALOG_JOIN_SQL = """
 with l as (select * from user_recs qualify row_number() over (partition by batch_row) = 1),
 u as (select batch_row, user_id, config_id, scores, unnest(items) as el,

@@ -35,6 +35,13 @@ CASES = [
     (export_log.bulk_partition_plan, export_log.BULK_PARTITION_PLAN_SQL),
     (export_log.throttle_min_duration, export_log.THROTTLE_MIN_DURATION_SQL),
     (export_log.marker_skipped_targets, export_log.MARKER_SKIPPED_TARGETS_SQL),
+    (recs.export_bulk, recs.EXPORT_BULK_SQL),
+    (streaming.stream_recs_keyed_sink, recs.EXPORT_BULK_SQL),
+    (catalog.export_batched, catalog.EXPORT_BATCHED_SQL),
+    (catalog.json_roundtrip, catalog.JSON_ROUNDTRIP_SQL),
+    (ratings.export_once, ratings.EXPORT_ONCE_SQL),
+    (ratings.export_throttled, ratings.SCAN_RATINGS_SQL),
+    (ratings.sort_within_partitions, ratings.SORT_WITHIN_PARTITIONS_SQL),
     (streaming.stream_upsert_ratings, ratings.UPSERT_RATINGS_SQL),
     (streaming.stream_dedupe_ratings, ratings.DEDUPE_EXACT_ROWS_SQL),
     (streaming.stream_hourly_writes, streaming.STREAM_HOURLY_WRITES_SQL),
