@@ -107,9 +107,11 @@ def decode_with_status(text: str | Column, schema: T.StructType | str) -> Column
     opts = dict(DECODE_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
     parsed = F.from_json(_col(text), full, opts)
     fields = [f.name for f in full.fields if f.name != CORRUPT]
+    # A null struct has a null corrupt field too, so one reference covers both.
+    bad = F.coalesce(parsed[CORRUPT].isNotNull(), F.lit(True))
     status = (
         F.when(is_null_text(text), F.lit(STATUS_NULL))
-        .when(parsed.isNull() | parsed[CORRUPT].isNotNull(), F.lit(STATUS_ERROR))
+        .when(bad, F.lit(STATUS_ERROR))
         .otherwise(F.lit(STATUS_OK))
     )
     value = F.when(status == STATUS_OK, F.struct(*[parsed[f].alias(f) for f in fields]))

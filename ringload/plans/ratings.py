@@ -216,15 +216,18 @@ def quarantine_path(target: str) -> str:
 
 
 def props_device_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Distinct writes per normalized source and decoded device, clean props only."""
+    """Distinct writes per normalized source and decoded device, clean props only.
+
+    Rows are not filtered on their status before grouping (a filter would be
+    pushed into the scan and parse every document a second time); instead
+    only clean rows are counted, and groups left with no clean row dropped.
+    """
     d = decoded_props(ratings(spark, sf_dir).select("rating_id", "source", "props"))
+    clean_id = F.when(F.col("status") == "ok", F.col("rating_id"))
     return (
-        d.where(F.col("status") == "ok")
-        .groupBy(
-            F.lower(F.trim("source")).alias("source"),
-            F.lower("device").alias("device"),
-        )
-        .agg(F.count_distinct("rating_id").alias("writes"))
+        d.groupBy(F.lower(F.trim("source")).alias("source"), F.lower("device").alias("device"))
+        .agg(F.count_distinct(clean_id).alias("writes"))
+        .where(F.col("writes") > 0)
     )
 
 

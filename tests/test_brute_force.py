@@ -261,3 +261,19 @@ def test_spec_conflicts(spark, sf001):
     got = {r.request_id: (r.keyspace, r.table_name, r.first_request_id, r.reason)
            for r in export_log.spec_conflicts(spark, sf001).collect()}
     assert got == want
+
+
+def test_device_counts(spark, sf001):
+    seen, counts = set(), {}
+    for r in table(sf001, "ratings", ["rating_id", "source", "props"]):
+        if r["rating_id"] in seen:
+            continue
+        seen.add(r["rating_id"])
+        st = status_of(r["props"], [("device", "text"), ("pos", "int"), ("ctx", "text")])
+        if st[0] != "ok":
+            continue
+        key = (r["source"].strip().lower() if r["source"] is not None else None,
+               st[1].lower() if st[1] is not None else None)
+        counts[key] = counts.get(key, 0) + 1
+    got = {(r.source, r.device): r.writes for r in ratings.props_device_counts(spark, sf001).collect()}
+    assert got == counts
