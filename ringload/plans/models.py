@@ -16,6 +16,7 @@ tuning tools do.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALS
@@ -196,53 +197,100 @@ def als_grid_select_best(spark: SparkSession, sf_dir: str) -> DataFrame:
     return best.select("b.config_id", "b.signature", "b.rmse")
 
 
+def _ranked_items(spark: SparkSession, popular: DataFrame, path: str) -> DataFrame:
+    """Items numbered 1..n by (training count desc, item_id).
+
+    A distributed sort followed by ``zipWithIndex`` gives global ranks without
+    a single-task window; the result is written so later rounds reuse it.
+    """
+    ordered = popular.orderBy(F.col("n").desc(), F.col("item_id"))
+    numbered = ordered.rdd.zipWithIndex().map(
+        lambda p: (p[0]["i"], p[0]["item_id"], p[0]["n"], p[1] + 1)
+    )
+    spark.createDataFrame(numbered, "i int, item_id bigint, n bigint, p bigint").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def als_recommend_top_k(spark: SparkSession, sf_dir: str, k: int = TOP_K,
                         target: str | None = None) -> DataFrame:
     """Fit the smallest explicit configuration; write each user's top-k unrated catalog items.
 
-    Candidates: for each user, the ``k + rated`` most-rated catalog items in
-    training (enough that ``k`` unrated ones always remain). Users are put in
-    power-of-two tiers of that need and joined to the popular head of their
-    tier, so a user's candidates are at most twice what they need, never every
-    item. Score: the model's predicted rating times the item's share of
-    training ratings (the item's expected rating mass), so a predicted rating
-    counts for as much as the item is actually rated.
+    Score: the model's predicted rating times the item's share of training
+    ratings (the item's expected rating mass), so a predicted rating counts
+    for as much as the item is actually rated.
+
+    The top-k is exact without scoring every user-item pair. Items are ranked
+    by training count; a user starts from the head of the ``2**t`` most-rated
+    items with ``2**t >= k + rated`` (so ``k`` unrated ones remain). Any item
+    outside that head has count at most ``n[2**t + 1]``, hence score at most
+    ``5 * n[2**t + 1] / max_n`` (predictions are clipped to 5). A user whose
+    k-th score reaches that bound is final; the others move to the next,
+    doubled head. Each round is written out, and at most log2(items) rounds run.
     """
     cfg = with_signature(configs(spark, sf_dir)).where(~F.col("implicit_prefs"))
     row = cfg.orderBy("config_id").select(*_PARAM_COLS, "signature").first()
+    rank = int(row["rank"])
     data = RatingData(spark, sf_dir)
     model = fit(data, row)
+    work = fresh_dir(spark, "als_top_k_rounds")
 
     catalog = scan_parquet(spark, table_path(sf_dir, "catalog")).select("item_id")
     rated = data.train.select("u", "i").distinct()
-    item_counts = data.train.groupBy("i", "item_id").agg(F.count(F.lit(1)).alias("n"))
-    popular = item_counts.join(catalog, "item_id", "left_semi")
-    max_n = popular.agg(F.max("n")).scalar()
-    need = rated.groupBy("u").agg(F.count(F.lit(1)).alias("rated")).withColumn(
-        "tier", F.ceil(F.log2(F.col("rated") + F.lit(k))).cast("int")
-    )
-    tiers = [r[0] for r in need.select("tier").distinct().collect()]
-    top_tier = max(tiers) if tiers else 0
-    # The popular head: the 2**top_tier most-rated items (a distributed top-L), ranked.
-    # An item of rank p belongs to every tier t with p <= 2**t.
-    head_items = popular.orderBy(F.col("n").desc(), F.col("item_id")).limit(2 ** top_tier)
-    ranked = head_items.withColumn(
-        "p", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("item_id")))
+    popular = data.train.groupBy("i", "item_id").agg(F.count(F.lit(1)).alias("n")).join(
+        catalog, "item_id", "left_semi"
     )
+    ranked = _ranked_items(spark, popular, f"{work}/items")
+    n_items = ranked.count()
+    if n_items == 0:
+        raise ValueError("no catalog item occurs in the training ratings")
+    max_n = ranked.agg(F.max("n")).first()[0]
+    last_tier = max(math.ceil(math.log2(n_items)), 0)
+    edges = {int(r["p"]): int(r["n"]) for r in
+             ranked.where(F.col("p").isin([2 ** t + 1 for t in range(last_tier + 1)])).collect()}
+    bounds = [RATING_MAX * edges.get(2 ** t + 1, 0) / max_n for t in range(last_tier + 1)]
+    # An item of rank p belongs to the head of every tier t with p <= 2**t.
     head = ranked.withColumn(
-        "tier", F.explode(F.sequence(F.greatest(F.ceil(F.log2("p")).cast("int"), F.lit(0)),
-                                     F.lit(top_tier)))
+        "tier", F.explode(F.sequence(F.ceil(F.log2("p")).cast("int"), F.lit(last_tier)))
+    ).select("tier", "i", "item_id", "n")
+    pending = rated.groupBy("u").agg(F.count(F.lit(1)).alias("rated")).select(
+        "u", F.least(F.ceil(F.log2(F.col("rated") + F.lit(k))), F.lit(last_tier)).cast("int").alias("tier")
     )
-    cand = need.select("u", "tier").join(head.select("tier", "i", "item_id", "n"), "tier")
-    cand = cand.join(rated, ["u", "i"], "left_anti")
-    scored = model.transform(data.with_support(cand.select("u", "i", "item_id", "n")))
-    scored = scored.where(~F.isnan("prediction")).withColumn(
-        "score", (predicted_rating(data, int(row["rank"])) * F.col("n") / F.lit(max_n)).cast("float")
-    )
-    w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("item_id"))
-    top = scored.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
-    out = top.join(data.users, "u").select(
-        "user_id", F.col("position").cast("int").alias("position"), "item_id", "score",
+    bound_of = F.element_at(F.array(*[F.lit(float(b)) for b in bounds]), F.col("tier") + 1)
+    by_score = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("item_id"))
+    for round_no in range(last_tier + 1):
+        cand = pending.join(head, "tier").join(rated, ["u", "i"], "left_anti")
+        scored = model.transform(data.with_support(cand)).where(~F.isnan("prediction"))
+        scored = scored.withColumn(
+            "score", (predicted_rating(data, rank) * F.col("n") / F.lit(max_n)).cast("float")
+        )
+        top = scored.withColumn("position", F.row_number().over(by_score)).where(F.col("position") <= k)
+        top_path = f"{work}/round={round_no}"
+        top.select("u", "tier", "position", "item_id", "score").write.parquet(top_path)
+        top = spark.read.parquet(top_path)
+        stats = top.groupBy("u", "tier").agg(
+            F.count(F.lit(1)).alias("got"), F.min("score").alias("kth")
+        )
+        final = (
+            (F.col("tier") >= last_tier)
+            | ((F.col("got") >= k) & (F.col("kth") >= bound_of))
+        )
+        unfinished = stats.where(~final).select("u", (F.col("tier") + 1).alias("tier"))
+        # Users with no candidate at all this round also move up.
+        unfinished = unfinished.unionByName(
+            pending.join(stats, "u", "left_anti").where(F.col("tier") < last_tier)
+            .select("u", (F.col("tier") + 1).alias("tier"))
+        )
+        next_path = f"{work}/pending={round_no}"
+        unfinished.write.parquet(next_path)
+        spark.read.parquet(top_path).join(stats.where(final).select("u"), "u", "left_semi") \
+            .write.parquet(f"{work}/final/round={round_no}")
+        pending = spark.read.parquet(next_path)
+        if pending.isEmpty():
+            break
+    results = spark.read.parquet(f"{work}/final")
+    out = results.join(data.users, "u").select(
+        "user_id", F.col("position").cast("int").alias("position"), "item_id",
+        F.col("score").cast("float").alias("score"),
     )
     target = target or fresh_dir(spark, "als_recommend_top_k")
     export_frame(
