@@ -39,6 +39,8 @@ from ringload.sources import fs
 LOAD_TS = "_load_ts"
 SPEC_FILE = "_spec.json"
 MARKERS_DIR = "_markers"
+# Up to this many markers are read one by one; beyond it a Spark job reads them all.
+DIRECT_MARKER_READS = 16
 LOADS_DIR = "loads"
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -301,10 +303,17 @@ class KeyedTable:
         """One row per completed load (read by Spark; bounded by the load count)."""
         return self.spark.read.schema(MARKER_SCHEMA).json(f"{self.path}/{MARKERS_DIR}")
 
+    def _marker_records(self) -> list[dict]:
+        """Every marker's fields. A few markers are read directly; many, by Spark."""
+        names = [n for n in fs.child_names(self.spark, f"{self.path}/{MARKERS_DIR}") if n.endswith(".json")]
+        if len(names) <= DIRECT_MARKER_READS:
+            return [json.loads(fs.read_text(self.spark, f"{self.path}/{MARKERS_DIR}/{n}")) for n in names]
+        return [r.asDict() for r in self.markers().select("load_id", "path", "replaces").collect()]
+
     def _visible(self) -> list:
         """Markers of loads readers use: completed and not replaced by a compaction."""
-        rows = self.markers().select("load_id", "path", "replaces").collect()
-        replaced = {r for m in rows for r in (m["replaces"] or [])}
+        rows = self._marker_records()
+        replaced = {r for m in rows for r in (m.get("replaces") or [])}
         return [m for m in rows if m["load_id"] not in replaced]
 
     def completed_paths(self) -> list[str]:
