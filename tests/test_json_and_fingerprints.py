@@ -104,7 +104,7 @@ def _config_row(spark, **over):
     return spark.createDataFrame([tuple(base.values())], schema)
 
 
-def test_description_and_signature_fixtures(spark):
+def test_description_and_signature_known_values(spark):
     default = _config_row(spark).select(description().alias("d")).withColumn("s", signature(F.col("d"))).first()
     assert default["d"] == (
         '{"alpha":1.0,"implicitPrefs":false,"itemBlocks":10,"itemCol":"item","maxIter":10,"rank":10,'
