@@ -28,13 +28,31 @@ def partitions_for_bytes_col(n_bytes, target_mib: int = DEFAULT_TARGET_MIB):
     return F.greatest(F.floor(mib / F.lit(int(target_mib))), F.lit(1)).cast("int")
 
 
-def repartition_by_size(df: DataFrame, n_bytes: int, target_mib: int = DEFAULT_TARGET_MIB) -> DataFrame:
-    """Round-robin rows over the partition count the input size gives.
+def scan_partitions(df: DataFrame) -> int:
+    """Partition count of a plain file scan (planning only: no job runs)."""
+    return df.rdd.getNumPartitions()
 
-    Round-robin repartitioning is made deterministic by Spark's local sort
-    before it, so a retried task sends the same rows to the same partitions.
+
+def spread_over(df: DataFrame, n: int, input_partitions: int | None = None) -> DataFrame:
+    """Exactly ``n`` partitions, rows spread without regard to key.
+
+    ``input_partitions`` is the partition count of ``df`` when known (a file
+    scan with row-wise steps only). When it is at least ``n`` (scan splits are
+    smaller than a write partition, so this is the usual case) neighbouring
+    splits are merged with ``coalesce``: no shuffle, and at 100 TB no
+    all-to-all exchange between ~10**6 map tasks and ~10**5 writers. Otherwise
+    rows are dealt round-robin, which Spark makes deterministic (a local sort
+    before the exchange) so a retried task sends the same rows again.
     """
-    return df.repartition(partitions_for_bytes(n_bytes, target_mib))
+    if input_partitions is not None and input_partitions >= n:
+        return df.coalesce(n)
+    return df.repartition(n)
+
+
+def repartition_by_size(df: DataFrame, n_bytes: int, target_mib: int = DEFAULT_TARGET_MIB,
+                        input_partitions: int | None = None) -> DataFrame:
+    """Spread rows over the partition count the input size gives."""
+    return spread_over(df, partitions_for_bytes(n_bytes, target_mib), input_partitions)
 
 
 def repartition_writers(df: DataFrame, writers: int = DEFAULT_WRITERS) -> DataFrame:

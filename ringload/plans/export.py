@@ -1,7 +1,7 @@
 """Export jobs: load a dataset into a keyed table once per input and target.
 
 ``export_bulk`` lays the rows out as large sorted files, one write partition
-per whole 256 MiB of input (optionally ordered by ring token and paced under
+per whole 256 MiB of input (neighbouring scan splits merged, no shuffle) (optionally ordered by ring token and paced under
 a table-wide rate cap). ``export_batched`` appends through a fixed number of
 writers without sorting. Both:
 
@@ -28,7 +28,9 @@ from ringload.operators.layout import (
     DEFAULT_WRITERS,
     partitions_for_bytes,
     repartition_writers,
+    scan_partitions,
     sort_within_partitions_by_first_column,
+    spread_over,
 )
 from ringload.operators.normalize import normalize_rows
 from ringload.operators.throttle import throttle
@@ -78,6 +80,7 @@ def export_frame(
     mbits_per_sec: float | None = None,
     token_ranges: int | None = None,
     sent_bytes=None,
+    input_partitions: int | None = None,
 ) -> LoadResult:
     """Export one input (a DataFrame named by ``input_uri``) into ``target``.
 
@@ -86,6 +89,8 @@ def export_frame(
     ``batched`` (``writers`` round-robin writers, no sort) or ``stream`` (a
     micro-batch written in its own partitioning, sorted by the first column).
     With a rate cap, ``sent_bytes`` (an accumulator) receives the bytes sent.
+    ``input_partitions``, when ``df`` is a file scan with row-wise steps only,
+    lets the bulk layout merge scan splits instead of shuffling.
     """
     spark = df.sparkSession
     if mode not in ("bulk", "batched", "stream"):
@@ -120,7 +125,7 @@ def export_frame(
             laid_out = laid_out.drop("token", "range_id")
             concurrent = token_ranges
         else:
-            laid_out = sort_within_partitions_by_first_column(rows.repartition(n))
+            laid_out = sort_within_partitions_by_first_column(spread_over(rows, n, input_partitions))
             concurrent = n
     if mbits_per_sec is not None:
         laid_out = throttle(laid_out, mbits_per_sec, concurrent, sent=sent_bytes)
@@ -140,7 +145,8 @@ def export_bulk(
     df = scan_parquet(spark, input_path)
     return export_frame(
         df, input_path, target, keys=keys, mode="bulk",
-        n_bytes=input_bytes(spark, input_path), target_mib=target_mib, **kwargs,
+        n_bytes=input_bytes(spark, input_path), target_mib=target_mib,
+        input_partitions=scan_partitions(df), **kwargs,
     )
 
 

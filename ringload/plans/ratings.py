@@ -17,6 +17,8 @@ from ringload.operators.layout import (
     DEFAULT_TARGET_MIB,
     partitions_for_bytes,
     rows_per_partition,
+    scan_partitions,
+    spread_over,
 )
 from ringload.operators.tokens import balanced_token_ranges as _balanced_token_ranges
 from ringload.operators.ttl import expire_by_ttl as _expire_by_ttl
@@ -278,7 +280,8 @@ def repartition_by_size(spark: SparkSession, sf_dir: str, target_mib: int = DEFA
     """Rows per write partition when ratings is spread one partition per whole T MiB."""
     path = table_path(sf_dir, "ratings")
     n = partitions_for_bytes(input_bytes(spark, path), target_mib)
-    return rows_per_partition(scan_parquet(spark, path).repartition(n), n)
+    scan = scan_parquet(spark, path)
+    return rows_per_partition(spread_over(scan, n, scan_partitions(scan)), n)
 
 
 def sort_within_partitions(spark: SparkSession, sf_dir: str, target_mib: int = 1,
