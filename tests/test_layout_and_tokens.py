@@ -71,3 +71,15 @@ def test_balanced_ranges_bound(spark):
         inside = sum(1 for t in tokens if r["lower"] <= t < r["upper"] or (r["range_id"] == 7 and t == MAX_TOKEN))
         assert inside == r["rows"]
         assert r["rows"] <= -(-len(rows) // 8) + 300
+
+
+def test_spread_over_merges_or_deals(spark):
+    from ringload.operators.layout import rows_per_partition, spread_over
+
+    many = spark.range(0, 1000, numPartitions=20)
+    merged = spread_over(many, 5, 20)
+    counts = [r.rows for r in rows_per_partition(merged, 5).orderBy("partition").collect()]
+    assert len(counts) == 5 and sum(counts) == 1000 and min(counts) > 0
+    few = spark.range(0, 1000, numPartitions=2)
+    dealt = [r.rows for r in rows_per_partition(spread_over(few, 7, 2), 7).collect()]
+    assert len(dealt) == 7 and sum(dealt) == 1000 and max(dealt) - min(dealt) <= 1
