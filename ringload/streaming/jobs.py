@@ -36,6 +36,21 @@ def table_stream(spark: SparkSession, path: str, files_per_batch: int | None = N
     return reader.parquet(path)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep large streaming state (every id seen) in RocksDB, not executor heap.
+
+    Applies only when the session has not chosen a provider; a query records
+    its provider in its checkpoint on the first run.
+    """
+    current = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def run_available(writer) -> None:
     """Process everything available now, then stop (resumable from the checkpoint)."""
     q = writer.trigger(availableNow=True).start()
@@ -72,6 +87,7 @@ def dedupe_ratings_stream(spark: SparkSession, source: str, out: str, checkpoint
     arrive in any later batch; the file sink and checkpoint make the output
     exactly-once across restarts.
     """
+    use_disk_backed_state(spark)
     deduped = table_stream(spark, source, files_per_batch).dropDuplicates(["rating_id"])
     run_available(
         deduped.writeStream.format("parquet").outputMode("append")
@@ -97,6 +113,7 @@ def hourly_writes_stream(spark: SparkSession, source: str, out: str, checkpoint:
     still land in their own hour. Every batch appends its updated counters
     with the batch id; the newest batch's counter of a key is its count.
     """
+    use_disk_backed_state(spark)
     rows = table_stream(spark, source, files_per_batch).dropDuplicates(["rating_id"])
     counts = rows.groupBy(
         F.date_trunc("hour", F.col("event_ts")).alias("hour"),
