@@ -90,6 +90,19 @@ def decode_strict(text: str | Column, schema: T.StructType | str) -> Column:
     return F.when(~is_null_text(text), F.from_json(_col(text), schema, opts))
 
 
+def decode_scalar(text: str | Column, type_name: str, strict: bool = True) -> Column:
+    """Decode JSON text holding one scalar (``5``, ``"x"``, ``true``) into ``type_name``.
+
+    Goes through Spark's variant type, which accepts top-level scalars.
+    Null-like text gives SQL NULL. Strict mode fails the job on malformed
+    text or a value that does not cast; otherwise those give SQL NULL.
+    """
+    t = _col(text)
+    if strict:
+        return F.when(~is_null_text(t), F.variant_get(F.parse_json(t), "$", type_name))
+    return F.when(~is_null_text(t), F.try_variant_get(F.try_parse_json(t), "$", type_name))
+
+
 def _with_corrupt(schema: T.StructType | str) -> T.StructType:
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)

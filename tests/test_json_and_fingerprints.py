@@ -123,3 +123,19 @@ def test_java_hash_edge_cases(spark):
     assert rows[0]["h"] == 1996812
     assert rows[1]["h"] == -2147483648 and rows[1]["t"] == "-2147483648"
     assert rows[2]["h"] == 0
+
+
+def test_top_level_scalars(spark):
+    df = spark.createDataFrame([(0, 5), (1, None)], "id int, v int")
+    assert [r[0] for r in df.orderBy("id").select(J.encode_scalar("v")).collect()] == ["5", None]
+    texts = _docs(spark, ["5", '"x"', "true", "null", "", "7.5", "{bad"])
+    got = {r["id"]: r["v"] for r in texts.select("id", J.decode_scalar("doc", "string", strict=False).alias("v")).collect()}
+    assert got[0] == "5" and got[1] == "x" and got[2] == "true" and got[3] is None and got[4] is None
+    assert got[6] is None
+    ints = {r["id"]: r["v"] for r in texts.where("id in (0, 3)").select("id", J.decode_scalar("doc", "int").alias("v")).collect()}
+    assert ints == {0: 5, 3: None}
+    try:
+        texts.where("id = 6").select(J.decode_scalar("doc", "int")).collect()
+    except Exception:
+        return
+    raise AssertionError("malformed text must fail a strict decode")
