@@ -224,7 +224,13 @@ class KeyedTable:
         if not fs.exists(self.spark, self._spec_path):
             fs.mkdirs(self.spark, f"{self.path}/{MARKERS_DIR}")
             fs.mkdirs(self.spark, f"{self.path}/{LOADS_DIR}")
-            fs.write_text(self.spark, self._spec_path, spec.to_json())
+            try:
+                fs.write_text(self.spark, self._spec_path, spec.to_json())
+            except Exception:
+                # Another writer created the table first: its spec must fit ours.
+                if self.spec() is None:
+                    raise
+                return self.check_spec(spec)
         return self.spec()
 
     # -- loads -----------------------------------------------------------------
