@@ -154,8 +154,9 @@ def decode_object_types(text: str | Column) -> Column:
 
     type is one of array, boolean, null, number, object, string, read from
     the parsed value. A document whose nested values cannot be typed this way
-    (for example a repeated key inside a nested object) falls back to the
-    shape of the value's text.
+    (a repeated key inside a nested object) falls back to the shape of each
+    value's text: braces or brackets for objects and arrays, number and
+    boolean literals, and text otherwise.
     """
     typed = F.from_json(_col(text), T.MapType(T.StringType(), T.VariantType()), DECODE_OPTIONS)
     raw = decode_object_entries(text)
@@ -190,8 +191,8 @@ def decode_object_types(text: str | Column) -> Column:
         t = F.trim(v)
         return (
             F.when(v.isNull(), F.lit("null"))
-            .when(t.startswith("{") & t.endswith("}") & F.try_parse_json(t).isNotNull(), F.lit("object"))
-            .when(t.startswith("[") & t.endswith("]") & F.try_parse_json(t).isNotNull(), F.lit("array"))
+            .when(t.startswith("{") & t.endswith("}"), F.lit("object"))
+            .when(t.startswith("[") & t.endswith("]"), F.lit("array"))
             .when(t.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"), F.lit("number"))
             .when(t.isin("true", "false"), F.lit("boolean"))
             .otherwise(F.lit("string"))

@@ -139,3 +139,11 @@ def test_top_level_scalars(spark):
     except Exception:
         return
     raise AssertionError("malformed text must fail a strict decode")
+
+
+def test_object_types_with_repeated_nested_key(spark):
+    df = _docs(spark, ['{"o":{"c":1,"c":2},"l":[1],"n":3,"s":"x","z":null}'])
+    rows = df.select(F.explode(J.decode_object_types("doc")).alias("e")).select("e.key", "e.type").collect()
+    assert dict((r["key"], r["type"]) for r in rows) == {
+        "o": "object", "l": "array", "n": "number", "s": "string", "z": "null",
+    }
