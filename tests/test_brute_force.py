@@ -277,3 +277,75 @@ def test_device_counts(spark, sf001):
         counts[key] = counts.get(key, 0) + 1
     got = {(r.source, r.device): r.writes for r in ratings.props_device_counts(spark, sf001).collect()}
     assert got == counts
+
+
+def test_type_mapping_rows(spark, sf001):
+    from ringload.functions import cql
+
+    reqs = {}
+    for r in table(sf001, "export_log"):
+        reqs.setdefault(r["request_id"], r)
+    want = set()
+    for rid, r in reqs.items():
+        for pos, (name, spark_type) in enumerate(cql.parse_schema_text(r["input_schema"]), start=1):
+            try:
+                mapped, ok = cql.cql_type(spark_type), True
+            except cql.UnsupportedType:
+                mapped, ok = None, False
+            want.add((rid, pos, name, spark_type, mapped, ok, name in r["key_cols"]))
+    got = {tuple(r) for r in export_log.cql_type_mapping(spark, sf001).collect()}
+    assert got == want
+
+
+def test_recs_by_signature(spark, sf001):
+    sig = {r.config_id: r.signature for r in configs.als_signature(spark, sf001).collect()}
+    best = {}
+    for r in table(sf001, "user_recs"):
+        if r["config_id"] not in sig:
+            continue
+        key = (sig[r["config_id"]], r["user_id"])
+        rank = (r["write_ts"], r["generated_at"], r["batch_row"])
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r)
+    want = {
+        key: (r["config_id"], norm(r["items"]), norm(r["scores"]), norm(r["generated_at"]), r["write_ts"])
+        for key, (_, r) in best.items() if r["write_ts"] + 604800 > 1775001600
+    }
+    got = {(r.signature, r.user_id): (r.config_id, norm(r["items"]), norm(r.scores), norm(r.generated_at), r.write_ts)
+           for r in recs.export_recs_by_signature(spark, sf001).collect()}
+    assert got == want
+
+
+def test_token_layout_rows(spark, sf001):
+    from tests.test_properties import scalar_token
+
+    got = recs.layout_by_token(spark, sf001).collect()
+    assert len(got) == pq.read_metadata(f"{sf001}/user_recs.parquet").num_rows
+    for r in got:
+        token = scalar_token(int(r.user_id).to_bytes(8, "big", signed=True))
+        assert r.token == token
+        assert r.range_id == (((token >> 32) + (1 << 31)) * 16) >> 32
+
+
+def test_balanced_ranges_on_ratings(spark, sf001):
+    from tests.test_properties import scalar_token
+
+    out = sorted(ratings.balanced_token_ranges(spark, sf001).collect(), key=lambda r: r.range_id)
+    users = [r["user_id"] for r in table(sf001, "ratings", ["user_id"])]
+    per_token = {}
+    for u in users:
+        t = scalar_token(int(u).to_bytes(8, "big", signed=True))
+        per_token[t] = per_token.get(t, 0) + 1
+    n, m = len(users), max(per_token.values())
+    assert [r.range_id for r in out] == list(range(8)) and sum(r.rows for r in out) == n
+    for r in out:
+        inside = sum(c for t, c in per_token.items()
+                     if r.lower <= t < r.upper or (r.range_id == 7 and t == r.upper))
+        assert inside == r.rows and r.rows <= -(-n // 8) + m
+
+
+def test_writer_spread(spark, sf001):
+    got = {r.writer: r.rows for r in catalog.repartition_writers(spark, sf001).collect()}
+    assert sorted(got) == list(range(10))
+    assert sum(got.values()) == pq.read_metadata(f"{sf001}/catalog.parquet").num_rows
+    assert min(got.values()) > 0
