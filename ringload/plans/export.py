@@ -36,6 +36,7 @@ from ringload.operators.normalize import normalize_rows
 from ringload.operators.throttle import throttle
 from ringload.plans.keyed_table import (
     LOAD_TS,
+    write_seconds,
     KeyedTable,
     LoadResult,
     TableSpec,
@@ -238,7 +239,11 @@ def export_loads_by(
     spec = kt.create_if_absent(spec)
 
     # One small aggregate: rows per load value (bounded by the number of loads).
-    counts = {r[0]: int(r[1]) for r in rows.groupBy(load_col).count().collect()}
+    seconds = write_seconds(rows, spec.write_time)
+    newest_of = (F.max(seconds) if seconds is not None else F.lit(None).cast("bigint")).alias("newest")
+    per_load = rows.groupBy(load_col).agg(F.count(F.lit(1)).alias("n"), newest_of).collect()
+    counts = {r[0]: int(r["n"]) for r in per_load}
+    newest = {r[0]: r["newest"] for r in per_load}
     for v in counts:
         if v is None or not _PATH_SAFE.match(v):
             raise ValueError(f"load values must be non-null, path-safe text, not {v!r}")
@@ -280,8 +285,9 @@ def export_loads_by(
         results.append(LoadResult(load_id_for(uri), False, todo[v], f"{path}/{load_col}={v}"))
 
     def mark(res: LoadResult) -> None:
-        kt.mark(res.load_id, attempt, res.path, f"{input_prefix}/{res.path.rsplit('=', 1)[1]}",
-                res.rows, load_ts)
+        value = res.path.rsplit("=", 1)[1]
+        kt.mark(res.load_id, attempt, res.path, f"{input_prefix}/{value}", res.rows, load_ts,
+                newest_write=newest.get(value))
 
     # Markers are independent small files; create them concurrently.
     with ThreadPoolExecutor(max_workers=16) as pool:

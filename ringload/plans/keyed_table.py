@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ringload.functions import cql
-from ringload.operators.ttl import live_condition
+from ringload.operators.ttl import epoch_seconds, live_condition
 from ringload.operators.upsert import latest_by_key
 from ringload.sources import fs
 
@@ -55,10 +55,27 @@ MARKER_SCHEMA = T.StructType(
         T.StructField("load_ts", T.LongType()),
         T.StructField("committed_at", T.StringType()),
         T.StructField("replaces", T.ArrayType(T.StringType())),
+        T.StructField("newest_write", T.LongType()),
     ]
 )
 
 
+def write_seconds(df: DataFrame, write_time: str | None):
+    """The write-time column as epoch seconds, or None where loads cannot be pruned.
+
+    Epoch-second integers and time-zoned timestamps qualify; wall-clock
+    timestamps (without zone) are left out rather than guessed.
+    """
+    if not write_time or write_time not in df.columns:
+        return None
+    dtype = df.schema[write_time].dataType
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        return F.col(write_time).cast("bigint")
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_seconds(F.col(write_time))
+    return None
+
+
 class SpecConflict(ValueError):
     """A write whose columns, types, keys or options differ from the stored spec."""
 
@@ -284,15 +301,20 @@ class KeyedTable:
         attempt_id, path = attempt or self.new_attempt_path(load_id)
         obs = Observation(f"load_{attempt_id}")
         load_ts = int(time.time() * 1_000_000) if load_ts is None else int(load_ts)
-        out = rows.withColumn(LOAD_TS, F.lit(load_ts).cast("bigint")).observe(
-            obs, F.count(F.lit(1)).alias("rows")
-        )
+        spec = self.spec()
+        seconds = write_seconds(rows, spec.write_time if spec else None)
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if seconds is not None:
+            metrics.append(F.max(seconds).alias("newest"))
+        out = rows.withColumn(LOAD_TS, F.lit(load_ts).cast("bigint")).observe(obs, *metrics)
         out.write.mode("errorifexists").parquet(path)
-        n = int(obs.get.get("rows", 0))
-        self.mark(load_id, attempt_id, path, input_uri, n, load_ts)
+        got = obs.get
+        n = int(got.get("rows", 0))
+        self.mark(load_id, attempt_id, path, input_uri, n, load_ts, newest_write=got.get("newest"))
         return LoadResult(load_id, False, n, path)
 
-    def mark(self, load_id, attempt_id, path, input_uri, rows, load_ts, replaces=()) -> None:
+    def mark(self, load_id, attempt_id, path, input_uri, rows, load_ts, replaces=(),
+             newest_write=None) -> None:
         marker = {
             "load_id": load_id,
             "attempt": attempt_id,
@@ -302,6 +324,7 @@ class KeyedTable:
             "load_ts": load_ts,
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
             "replaces": list(replaces),
+            "newest_write": None if newest_write is None else int(newest_write),
         }
         fs.write_text(self.spark, self._marker_path(load_id), json.dumps(marker))
 
@@ -314,7 +337,7 @@ class KeyedTable:
         names = [n for n in fs.child_names(self.spark, f"{self.path}/{MARKERS_DIR}") if n.endswith(".json")]
         if len(names) <= DIRECT_MARKER_READS:
             return [json.loads(fs.read_text(self.spark, f"{self.path}/{MARKERS_DIR}/{n}")) for n in names]
-        return [r.asDict() for r in self.markers().select("load_id", "path", "replaces").collect()]
+        return [r.asDict() for r in self.markers().select("load_id", "path", "replaces", "newest_write").collect()]
 
     def _visible(self) -> list:
         """Markers of loads readers use: completed and not replaced by a compaction."""
@@ -322,8 +345,14 @@ class KeyedTable:
         replaced = {r for m in rows for r in (m.get("replaces") or [])}
         return [m for m in rows if m["load_id"] not in replaced]
 
-    def completed_paths(self) -> list[str]:
-        return [m["path"] for m in self._visible()]
+    def completed_paths(self, expired_before: int | None = None) -> list[str]:
+        """Paths of visible loads; with ``expired_before``, loads whose newest
+        write is at or before it (every row expired) are left out."""
+        return [
+            m["path"] for m in self._visible()
+            if expired_before is None or m.get("newest_write") is None
+            or m["newest_write"] > expired_before
+        ]
 
     def compact(self, keep_expired: bool = True, as_of=None) -> LoadResult | None:
         """Merge the visible loads into one load holding each key's winner.
@@ -352,22 +381,26 @@ class KeyedTable:
         attempt, path = self.new_attempt_path(load_id)
         obs = Observation(f"compact_{attempt}")
         first = spec.schema.fieldNames()[0]
-        winners.sortWithinPartitions(F.col(first).asc_nulls_first()).observe(
-            obs, F.count(F.lit(1)).alias("rows")
-        ).write.mode("errorifexists").parquet(path)
-        n = int(obs.get.get("rows", 0))
+        seconds = write_seconds(winners, spec.write_time)
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if seconds is not None:
+            metrics.append(F.max(seconds).alias("newest"))
+        winners.sortWithinPartitions(F.col(first).asc_nulls_first()).observe(obs, *metrics) \
+            .write.mode("errorifexists").parquet(path)
+        got = obs.get
+        n = int(got.get("rows", 0))
         self.mark(load_id, attempt, path, f"compaction:{len(visible)} loads", n, None,
-                  replaces=[m["load_id"] for m in visible])
+                  replaces=[m["load_id"] for m in visible], newest_write=got.get("newest"))
         return LoadResult(load_id, False, n, path)
 
     # -- reading ---------------------------------------------------------------
-    def stored(self, with_load_ts: bool = False) -> DataFrame:
+    def stored(self, with_load_ts: bool = False, expired_before: int | None = None) -> DataFrame:
         """All rows of completed loads, before any upsert or expiry."""
         spec = self.spec()
         if spec is None:
             raise FileNotFoundError(f"no keyed table at {self.path}")
         schema = T.StructType(spec.schema.fields + [T.StructField(LOAD_TS, T.LongType())])
-        df = read_loads(self.spark, schema, self.completed_paths())
+        df = read_loads(self.spark, schema, self.completed_paths(expired_before))
         return df if with_load_ts else df.drop(LOAD_TS)
 
     def read(self, as_of: int | str | dt.datetime | None = None) -> DataFrame:
@@ -378,14 +411,17 @@ class KeyedTable:
         too) and lets the filter reach the Parquet scan.
         """
         spec = self.spec()
-        df = self.stored(with_load_ts=True)
-        order = [*spec.order_by, LOAD_TS]
         ttl_on = spec.ttl is not None and spec.ttl > 0
+        as_of = int(time.time()) if as_of is None else as_of
+        expire_first = ttl_on and bool(spec.order_by) and spec.order_by[0] == spec.write_time
+        # With expiry applied first, a load whose newest write expired is skipped unread.
+        cutoff = epoch_seconds(as_of) - int(spec.ttl) if expire_first else None
+        df = self.stored(with_load_ts=True, expired_before=cutoff)
+        order = [*spec.order_by, LOAD_TS]
         write_time = spec.write_time
         if ttl_on and write_time is None:
             write_time = "_write_s"
             df = df.withColumn(write_time, (F.col(LOAD_TS) / 1_000_000).cast("bigint"))
-        as_of = int(time.time()) if as_of is None else as_of
         if ttl_on and spec.order_by and spec.order_by[0] == write_time:
             df = df.where(live_condition(df, write_time, spec.ttl, as_of))
             out = latest_by_key(df, spec.keys, order)

@@ -212,3 +212,17 @@ def test_compaction_keeps_the_view(spark, f3, scratch):
     assert kt.compact().rows == 4
     got = {(r.pk, r.ck): r.v for r in kt.read().collect()}
     assert got[(3, "a")] == "fresh" and len(kt.completed_paths()) == 1
+
+
+def test_expired_loads_are_skipped_unread(spark, f3, scratch):
+    target = f"{scratch}/t"
+    old = spark.createDataFrame([r for r in F3 if r[4] <= 100], F3_SCHEMA)
+    new = spark.createDataFrame([r for r in F3 if r[4] > 100], F3_SCHEMA)
+    _export(old, "mem://old", target, ttl=100, write_time="write_ts")
+    _export(new, "mem://new", target, ttl=100, write_time="write_ts")
+    kt = KeyedTable(spark, target)
+    assert len(kt.completed_paths()) == 2
+    # At 200 every write at or before 100 has expired: the first load is not even listed.
+    assert len(kt.completed_paths(expired_before=200 - 100)) == 1
+    assert sorted(r.v for r in kt.read(as_of=200).collect()) == ["new", "tie2"]
+    assert sorted(r.v for r in kt.read(as_of=150).collect()) == ["new", "only", "tie2"]
