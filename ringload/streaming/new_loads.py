@@ -14,6 +14,7 @@ batch or run.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +43,14 @@ def export_new_loads(
     checkpoint: str,
     *,
     schema=None,
+    parallel_exports: int = 4,
     **export_kwargs,
 ) -> None:
-    """Run the watcher over everything available now, then stop (resumable)."""
+    """Run the watcher over everything available now, then stop (resumable).
+
+    Finished folders found in one batch are exported by up to
+    ``parallel_exports`` concurrent Spark jobs.
+    """
     if schema is None:
         schema = spark.read.parquet(f"{watched}/*").schema
     files = (
@@ -55,12 +61,13 @@ def export_new_loads(
     def export_batch(batch: DataFrame, batch_id: int) -> None:
         seen = {r["folder"] for r in batch.distinct().collect()}
         todo = seen | _read_pending(spark, checkpoint)
-        waiting = set()
-        for folder in sorted(todo):
-            if fs.exists(spark, f"{folder}/_SUCCESS"):
-                export_bulk(spark, folder, target, **export_kwargs)
-            else:
-                waiting.add(folder)
+        ready = sorted(f for f in todo if fs.exists(spark, f"{f}/_SUCCESS"))
+        waiting = todo - set(ready)
+        # A table's first load creates its spec; later ones can then run side by side.
+        if ready:
+            export_bulk(spark, ready[0], target, **export_kwargs)
+        with ThreadPoolExecutor(max_workers=parallel_exports) as pool:
+            list(pool.map(lambda f: export_bulk(spark, f, target, **export_kwargs), ready[1:]))
         _write_pending(spark, checkpoint, waiting)
 
     q = (
