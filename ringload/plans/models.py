@@ -5,9 +5,8 @@ explicit ratings in [0.5, 5]; writes before 2026-03-18 train, later writes
 test. Explicit models fit each rating's deviation from the training mean
 (ALS has no bias terms); predictions are the mean plus the model's deviation,
 shrunk by how well the training data supports the user's and item's factors,
-clipped to the rating scale. ALS needs integer ids, so user and item ids get dense indexes, built
-with ``zipWithIndex`` over the distinct ids (a distributed numbering, no
-single-task sort).
+clipped to the rating scale. ALS needs integer ids, so user and item ids get dense indexes, numbered on
+the JVM from a distributed sort (no single-task window, no Python).
 
 Fits are independent Spark jobs over the same cached training set, so they
 are submitted from a small thread pool and share the cluster, as Spark's own
@@ -36,16 +35,31 @@ TOP_K = 10
 RECS_TTL = 604800
 
 
-def _dense_index(ids: DataFrame, col: str, idx: str) -> DataFrame:
-    """Dense 0..n-1 integer index of the distinct values of ``col``.
+def dense_numbering(df: DataFrame, order: list, name: str, first: int = 0) -> DataFrame:
+    """``df`` with ``name`` = first, first+1, ... in ``order``, computed on the JVM.
 
-    Each partition is sorted first, so a partition recomputed after a lost
-    executor numbers its values exactly as before.
+    A global sort range-partitions the rows; every row's number is its
+    partition's offset (from a table of one count per partition, so bounded
+    by the partition count, not the data) plus its position in the partition.
+    The sort ties are broken by ``order`` itself, so a recomputed partition
+    numbers its rows the same way.
     """
-    spark = ids.sparkSession
-    distinct = ids.select(col).distinct().sortWithinPartitions(col)
-    indexed = distinct.rdd.zipWithIndex().map(lambda p: (p[0][0], int(p[1])))
-    return spark.createDataFrame(indexed, f"{col} bigint, {idx} int")
+    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    )
+    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off")
+    )
+    return ordered.join(F.broadcast(offsets), "_pid").withColumn(
+        name, F.col("_off") + F.col("_pos") + F.lit(first)
+    ).drop("_pid", "_pos", "_off")
+
+
+def _dense_index(ids: DataFrame, col: str, idx: str) -> DataFrame:
+    """Dense 0..n-1 integer index of the distinct values of ``col``."""
+    numbered = dense_numbering(ids.select(col).distinct(), [F.col(col)], idx)
+    return numbered.withColumn(idx, F.col(idx).cast("int"))
 
 
 class RatingData:
@@ -198,16 +212,10 @@ def als_grid_select_best(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _ranked_items(spark: SparkSession, popular: DataFrame, path: str) -> DataFrame:
-    """Items numbered 1..n by (training count desc, item_id).
-
-    A distributed sort followed by ``zipWithIndex`` gives global ranks without
-    a single-task window; the result is written so later rounds reuse it.
-    """
-    ordered = popular.orderBy(F.col("n").desc(), F.col("item_id"))
-    numbered = ordered.rdd.zipWithIndex().map(
-        lambda p: (p[0]["i"], p[0]["item_id"], p[0]["n"], p[1] + 1)
-    )
-    spark.createDataFrame(numbered, "i int, item_id bigint, n bigint, p bigint").write.parquet(path)
+    """Items numbered 1..n by (training count desc, item_id), written for reuse."""
+    dense_numbering(popular, [F.col("n").desc(), F.col("item_id")], "p", first=1).select(
+        "i", "item_id", "n", "p"
+    ).write.parquet(path)
     return spark.read.parquet(path)
 
 

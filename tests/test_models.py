@@ -33,3 +33,15 @@ def test_top_k_lists(spark, data_root):
         assert (g.score.diff().dropna() <= 1e-6).all()
     users = set(data.train.select("user_id").distinct().toPandas().user_id)
     assert set(out.user_id) == users
+
+
+def test_dense_numbering_is_dense_ordered_and_unique(spark):
+    # Made-up ids spread over several partitions, with repeats.
+    df = spark.createDataFrame([(i * 7919 % 1000,) for i in range(3000)], "k bigint").repartition(5)
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    try:
+        got = models.dense_numbering(df.distinct(), [F.col("k")], "n").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    pairs = sorted((r.k, r.n) for r in got)
+    assert [n for _, n in pairs] == list(range(len(pairs)))
