@@ -14,6 +14,7 @@ def _docs(spark, docs):
 
 
 def test_decode_with_status_cases(spark):
+    # Made-up documents for the test, several deliberately malformed.
     docs = [
         '{"k":1,"m":"x"}', '{"k":1,"z":2}', '{"K":1}', '{"k":1,"k":2}', "", "null", " null ", None,
         "{bad", "{'k':1}", '{"k":"69"}', '{"k":1.9}', "[1]", "  {\"k\":3}  ",
@@ -47,6 +48,7 @@ def test_decode_strict_fails_on_malformed(spark):
 
 
 def test_decode_bytes_charsets(spark):
+    # Made-up payloads for the test, including deliberately broken bytes.
     rows = [
         (0, b'{"k":1,"m":"x"}', "UTF-8"),
         (1, bytes.fromhex("efbbbf") + b'{"k":2}', "utf8"),
@@ -71,6 +73,7 @@ def test_decode_bytes_charsets(spark):
 
 
 def test_object_entries_last_repeat_wins_and_raw_values(spark):
+    # Made-up documents, one deliberately malformed.
     df = _docs(spark, ['{"a":1,"a":"two","b":{"c": [1, 2]},"n":null,"t":true}', "[1]", "{bad"])
     rows = df.select("id", F.explode(J.decode_object_entries("doc")).alias("e")).select(
         "id", "e.key", "e.value").collect()
@@ -126,6 +129,7 @@ def test_java_hash_edge_cases(spark):
 
 
 def test_top_level_scalars(spark):
+    # Made-up values, one deliberately malformed.
     df = spark.createDataFrame([(0, 5), (1, None)], "id int, v int")
     assert [r[0] for r in df.orderBy("id").select(J.encode_scalar("v")).collect()] == ["5", None]
     texts = _docs(spark, ["5", '"x"', "true", "null", "", "7.5", "{bad"])

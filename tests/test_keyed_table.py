@@ -12,6 +12,7 @@ from ringload.operators.upsert import latest_by_key
 from ringload.plans.export import export_frame
 from ringload.plans.keyed_table import KeyedTable, NullKeyError, SpecConflict, TableSpec
 
+# Made-up writes: repeated keys, a null in the winner, a tie on write time.
 F3 = [
     (1, "a", "old", 10.0, 100, 1),
     (1, "a", "new", None, 200, 2),
@@ -44,6 +45,7 @@ def test_upsert_is_idempotent(f3):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
+# Made-up rows covering every null the strict policy rejects.
 F2_SCHEMA = "id bigint, name string, tags array<string>, paths array<array<string>>, score double"
 F2 = [
     (1, "a", ["x", "y"], [["p", "q"], ["r"]], 1.5),
