@@ -354,6 +354,28 @@ class KeyedTable:
             or m["newest_write"] > expired_before
         ]
 
+    def unmarked_attempts(self) -> DataFrame:
+        """Attempt folders no marker names: failed, interrupted or superseded writes.
+
+        Readers never see them; this sizes what a cleanup could reclaim. One
+        row per attempt: load_id, attempt, bytes and files on disk (partial
+        task output included) and whether the load itself was completed by
+        another attempt. Listing is metadata only (one call per folder).
+        """
+        marked = {m["path"].rstrip("/") for m in self._marker_records()}
+        complete = self.marked_load_ids()
+        rows = []
+        for load_id in fs.child_names(self.spark, f"{self.path}/{LOADS_DIR}"):
+            for attempt in fs.child_names(self.spark, f"{self.path}/{LOADS_DIR}/{load_id}"):
+                path = f"{self.path}/{LOADS_DIR}/{load_id}/{attempt}"
+                if path in marked or any(m.startswith(path + "/") for m in marked):
+                    continue
+                size, files = fs.summary(self.spark, path)
+                rows.append((load_id, attempt, size, files, load_id in complete))
+        return self.spark.createDataFrame(
+            rows, "load_id string, attempt string, bytes bigint, files bigint, load_completed boolean"
+        )
+
     def compact(self, keep_expired: bool = True, as_of=None) -> LoadResult | None:
         """Merge the visible loads into one load holding each key's winner.
 

@@ -67,3 +67,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def summary(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(bytes, files) under a folder, hidden files included, in one metadata call."""
+    fs, p = _path(spark, path)
+    c = fs.getContentSummary(p)
+    return int(c.getLength()), int(c.getFileCount())
