@@ -148,8 +148,12 @@ def test_failed_load_invisible_then_completed(spark, f3, scratch):
         _export(broken, "mem://f3", target)
     kt = KeyedTable(spark, target)
     assert kt.markers().count() == 0 and kt.read().count() == 0
+    left = kt.unmarked_attempts().collect()
+    assert len(left) == 1 and not left[0].load_completed
     _export(f3, "mem://f3", target)
     assert kt.read().count() == 4 and kt.stored().count() == 6
+    left = kt.unmarked_attempts().collect()
+    assert len(left) == 1 and left[0].load_completed
 
 
 def test_rate_cap_respected(spark, scratch):
