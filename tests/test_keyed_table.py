@@ -233,3 +233,16 @@ def test_expired_loads_are_skipped_unread(spark, f3, scratch):
     assert len(kt.completed_paths(expired_before=200 - 100)) == 1
     assert sorted(r.v for r in kt.read(as_of=200).collect()) == ["new", "tie2"]
     assert sorted(r.v for r in kt.read(as_of=150).collect()) == ["new", "only", "tie2"]
+
+
+def test_unmarked_attempt_with_rows_is_reported(spark, f3, scratch):
+    target = f"{scratch}/t"
+    _export(f3, "mem://one", target)
+    kt = KeyedTable(spark, target)
+    # A made-up crash: rows reach an attempt folder but the marker is never written.
+    _, path = kt.new_attempt_path("crashed")
+    f3.write.parquet(path)
+    rows = kt.unmarked_attempts().collect()
+    assert [(r.load_id, r.load_completed) for r in rows] == [("crashed", False)]
+    assert rows[0].bytes > 0 and rows[0].files >= 1
+    assert kt.read().count() == 4
