@@ -4,7 +4,7 @@ Spark's JSON defaults differ from a plain object mapper's in a few places,
 so every function here pins the behaviour explicitly:
 
 * null struct fields are written (``ignoreNullFields=false``);
-* timestamps keep microseconds (ISO-8601 with offset);
+* timestamps keep microseconds (ISO-8601, written in UTC);
 * single-quoted JSON is rejected (``allowSingleQuotes=false``);
 * empty text, the text ``null`` and SQL NULL all decode to SQL NULL;
 * a repeated key keeps its last value;
@@ -23,11 +23,13 @@ TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 ENCODE_OPTIONS = {
     "ignoreNullFields": "false",
+    "timeZone": "UTC",
     "timestampFormat": TIMESTAMP_FORMAT,
     "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT,
 }
 DECODE_OPTIONS = {
     "allowSingleQuotes": "false",
+    "timeZone": "UTC",
     "timestampFormat": TIMESTAMP_FORMAT,
     "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT,
 }

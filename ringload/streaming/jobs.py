@@ -115,8 +115,10 @@ def hourly_writes_stream(spark: SparkSession, source: str, out: str, checkpoint:
     """
     use_disk_backed_state(spark)
     rows = table_stream(spark, source, files_per_batch).dropDuplicates(["rating_id"])
+    # The UTC hour from epoch seconds, whatever the session's time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("event_ts")) / 3600) * 3600)
     counts = rows.groupBy(
-        F.date_trunc("hour", F.col("event_ts")).alias("hour"),
+        hour.alias("hour"),
         F.lower(F.trim("source")).alias("source"),
     ).agg(F.count(F.lit(1)).alias("writes"))
 

@@ -80,3 +80,12 @@ def test_sample_is_repeatable_and_sized(spark, sf001):
     assert sorted(a.collect()) == sorted(b.collect())
     assert abs(a.count() - 0.01 * n) <= 4 * (0.01 * n) ** 0.5
     assert a.exceptAll(spark.read.parquet(f"{sf001}/ratings.parquet")).count() == 0
+
+
+def test_hourly_counts_use_utc_hours_in_any_session_zone(spark, sf001, duck):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = spark_rows(jobs.stream_hourly_writes(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == duck_rows(duck, jobs.STREAM_HOURLY_WRITES_SQL)
