@@ -35,6 +35,11 @@ def latest_by_key(
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
 
 
-def dedupe_by_id(df: DataFrame, id_cols: Sequence[str]) -> DataFrame:
-    """One row per id; rows sharing an id are identical redelivered copies."""
-    return df.dropDuplicates(list(id_cols))
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Exact copies of a row collapse to one; rows differing in any column all stay.
+
+    A hash aggregate keyed by the whole row with no buffers, combined
+    map-side, so a row delivered many times crosses the shuffle once per task.
+    """
+    return df.distinct()
+

@@ -22,7 +22,7 @@ from ringload.operators.layout import (
 )
 from ringload.operators.tokens import balanced_token_ranges as _balanced_token_ranges
 from ringload.operators.ttl import expire_by_ttl as _expire_by_ttl
-from ringload.operators.upsert import dedupe_by_id, latest_by_key
+from ringload.operators.upsert import drop_copies, latest_by_key
 from ringload.plans.export import export_bulk, export_frame, export_loads_by
 from ringload.plans.keyed_table import KeyedTable
 from ringload.session import fresh_dir, table_path
@@ -53,8 +53,8 @@ def scan_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dedupe_exact_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row per rating_id; redelivered copies are dropped."""
-    return dedupe_by_id(ratings(spark, sf_dir), ["rating_id"])
+    """Redelivered copies dropped: one row per distinct write (rating_id)."""
+    return drop_copies(ratings(spark, sf_dir))
 
 
 def upsert_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -206,7 +206,7 @@ def json_decode_quarantine(spark: SparkSession, sf_dir: str, target: str | None
     props). The job never fails on a bad document.
     """
     target = target or fresh_dir(spark, "json_decode_quarantine")
-    r = dedupe_by_id(ratings(spark, sf_dir).select("rating_id", "props"), ["rating_id"])
+    r = drop_copies(ratings(spark, sf_dir).select("rating_id", "props"))
     decoded = decoded_props(r)
     decoded.write.partitionBy("status").parquet(target)
     out = spark.read.parquet(target)
