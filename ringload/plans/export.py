@@ -22,6 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ringload.operators.layout import (
     DEFAULT_TARGET_MIB,
@@ -203,6 +204,16 @@ def export_batched_to_connector(
 _PATH_SAFE = re.compile(r"^[A-Za-z0-9_.-]+$")
 
 
+def _has_map(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return True
+    if isinstance(dtype, T.ArrayType):
+        return _has_map(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return any(_has_map(f.dataType) for f in dtype.fields)
+    return False
+
+
 def export_loads_by(
     df: DataFrame,
     load_col: str,
@@ -267,8 +278,9 @@ def export_loads_by(
     )
     attempt, path = kt.new_attempt_path("multi")
     pending = rows.join(F.broadcast(plan), load_col, "inner")
-    pid = F.col("_offset") + F.pmod(F.xxhash64(*[F.col(c) for c in spec.schema.fieldNames()]),
-                                    F.col("_parts")).cast("int")
+    # Spread by a hash of the row (map columns cannot be hashed and are left out).
+    hashable = [F.col(f.name) for f in spec.schema.fields if not _has_map(f.dataType)]
+    pid = F.col("_offset") + F.pmod(F.xxhash64(*hashable), F.col("_parts")).cast("int")
     first = spec.schema.fieldNames()[0]
     laid_out = (
         pending.repartitionById(next_offset, pid)

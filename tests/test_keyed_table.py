@@ -246,3 +246,14 @@ def test_unmarked_attempt_with_rows_is_reported(spark, f3, scratch):
     assert [(r.load_id, r.load_completed) for r in rows] == [("crashed", False)]
     assert rows[0].bytes > 0 and rows[0].files >= 1
     assert kt.read().count() == 4
+
+
+def test_loads_by_day_with_a_map_column(spark, scratch):
+    from ringload.plans.export import export_loads_by
+
+    df = spark.createDataFrame(
+        [(1, {"a": 1}, "d1"), (2, None, "d1"), (3, {"b": 2}, "d2")], "id bigint, attrs map<string,int>, day string"
+    )
+    res = export_loads_by(df, "day", "mem://maps", f"{scratch}/t", keys=("id",), n_bytes=0)
+    assert sorted(r.rows for r in res) == [1, 2]
+    assert KeyedTable(spark, f"{scratch}/t").read().count() == 3
