@@ -83,3 +83,13 @@ def test_spread_over_merges_or_deals(spark):
     few = spark.range(0, 1000, numPartitions=2)
     dealt = [r.rows for r in rows_per_partition(spread_over(few, 7, 2), 7).collect()]
     assert len(dealt) == 7 and sum(dealt) == 1000 and max(dealt) - min(dealt) <= 1
+
+
+def test_token_udf_text_and_int_keys(spark):
+    text = spark.createDataFrame([("123",), (None,), ("é😀",)], "k string")
+    got = {r.k: r.token for r in with_token(text, "k").collect()}
+    assert got["123"] == -7468325962851647638 and got[None] is None
+    assert got["é😀"] == int(murmur3_token_bytes(["é😀".encode("utf-8")])[0])
+    ints = spark.createDataFrame([(0,), (1,), (128,)], "k int")
+    got = {r.k: r.token for r in with_token(ints, "k").collect()}
+    assert got == {0: -3485513579396041028, 1: -4069959284402364209, 128: -9081975895656599623}
