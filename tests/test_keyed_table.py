@@ -257,3 +257,20 @@ def test_loads_by_day_with_a_map_column(spark, scratch):
     res = export_loads_by(df, "day", "mem://maps", f"{scratch}/t", keys=("id",), n_bytes=0)
     assert sorted(r.rows for r in res) == [1, 2]
     assert KeyedTable(spark, f"{scratch}/t").read().count() == 3
+
+
+def test_bulk_export_by_token_ranges(spark, scratch):
+    from ringload.operators.tokens import with_token
+
+    df = spark.range(2000).select(F.col("id").alias("pk"), (F.col("id") % 3).alias("ck"),
+                                  F.col("id").alias("write_ts"), F.col("id").alias("seq"))
+    _export(df, "mem://ranges", f"{scratch}/t", token_ranges=4, mbits_per_sec=50.0)
+    kt = KeyedTable(spark, f"{scratch}/t")
+    stored = kt.stored()
+    assert stored.count() == 2000 and kt.read().count() == 2000
+    spans = (
+        with_token(stored.withColumn("f", F.input_file_name()), "pk")
+        .groupBy("f").agg(F.min("token").alias("lo"), F.max("token").alias("hi")).collect()
+    )
+    spans = sorted((r.lo, r.hi) for r in spans)
+    assert len(spans) == 4 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
