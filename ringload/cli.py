@@ -86,6 +86,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
     if as_of is not None and as_of.lstrip("-").isdigit():
         as_of = int(as_of)
     spec = kt.spec()
+    if spec is None:
+        raise SystemExit(f"no keyed table at {args.target}")
     return {"create_statement": spec.create_statement, "live_rows": kt.read(as_of=as_of).count()}
 
 
