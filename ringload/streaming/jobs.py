@@ -36,6 +36,9 @@ def table_stream(spark: SparkSession, path: str, files_per_batch: int | None = N
     return reader.parquet(path)
 
 
+# Keyed sinks merge their per-batch loads after this many batches.
+COMPACT_EVERY = 64
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
@@ -66,7 +69,7 @@ def upsert_ratings_stream(spark: SparkSession, source: str, target: str, checkpo
         upsert_stream(
             table_stream(spark, source, files_per_batch), target, checkpoint,
             name="ratings_upsert", keys=RATING_KEYS, order_by=RATING_ORDER,
-            keyspace="ratings", table="latest",
+            keyspace="ratings", table="latest", compact_every=COMPACT_EVERY,
         )
     )
     return KeyedTable(spark, target)
@@ -150,7 +153,7 @@ def recs_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
         upsert_stream(
             table_stream(spark, source, files_per_batch), target, checkpoint,
             name="recs_sink", keys=REC_KEYS, order_by=REC_ORDER, keyspace="recs", table="latest",
-            ttl=RECS_TTL, write_time="write_ts",
+            ttl=RECS_TTL, write_time="write_ts", compact_every=COMPACT_EVERY,
         )
     )
     return KeyedTable(spark, target)

@@ -89,3 +89,16 @@ def test_hourly_counts_use_utc_hours_in_any_session_zone(spark, sf001, duck):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == duck_rows(duck, jobs.STREAM_HOURLY_WRITES_SQL)
+
+
+def test_keyed_sink_compacts_while_streaming(spark, sf001, scratch, duck):
+    from ringload.streaming.keyed_sink import upsert_stream
+
+    src = _split_input(spark, sf001, scratch)
+    writer = upsert_stream(
+        jobs.table_stream(spark, src, 1), f"{scratch}/table", f"{scratch}/ckpt", name="compacting",
+        keys=ratings.RATING_KEYS, order_by=ratings.RATING_ORDER, compact_every=2,
+    )
+    kt = jobs.run_available(writer) or jobs.KeyedTable(spark, f"{scratch}/table")
+    assert len(kt.completed_paths()) <= 3
+    assert spark_rows(kt.read()) == duck_rows(duck, ratings.UPSERT_RATINGS_SQL)
