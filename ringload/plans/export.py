@@ -37,12 +37,13 @@ from ringload.operators.normalize import normalize_rows
 from ringload.operators.throttle import throttle
 from ringload.plans.keyed_table import (
     LOAD_TS,
-    write_seconds,
     KeyedTable,
     LoadResult,
+    NullKeyError,
     TableSpec,
     load_id_for,
     require_non_null_keys,
+    write_seconds,
 )
 from ringload.sources.parquet import input_bytes, normalize_input_uri, scan_parquet
 
@@ -246,13 +247,20 @@ def export_loads_by(
     )
     spec = kt.check_spec(requested)
     rows = kt.bind(df.withColumn(load_col, F.col(load_col).cast("string")), spec, carry=[load_col])
-    require_non_null_keys(rows, spec.keys)
-    spec = kt.create_if_absent(spec)
 
-    # One small aggregate: rows per load value (bounded by the number of loads).
+    # One small aggregate, before anything is written: rows, null keys and the
+    # newest write per load value (bounded by the number of loads).
     seconds = write_seconds(rows, spec.write_time)
     newest_of = (F.max(seconds) if seconds is not None else F.lit(None).cast("bigint")).alias("newest")
-    per_load = rows.groupBy(load_col).agg(F.count(F.lit(1)).alias("n"), newest_of).collect()
+    null_key = None
+    for k in spec.keys:
+        null_key = F.col(k).isNull() if null_key is None else (null_key | F.col(k).isNull())
+    per_load = rows.groupBy(load_col).agg(
+        F.count(F.lit(1)).alias("n"), newest_of, F.count_if(null_key).alias("null_keys")
+    ).collect()
+    if any(r["null_keys"] for r in per_load):
+        raise NullKeyError(f"null value in key column(s) {', '.join(spec.keys)}")
+    spec = kt.create_if_absent(spec)
     counts = {r[0]: int(r["n"]) for r in per_load}
     newest = {r[0]: r["newest"] for r in per_load}
     for v in counts:

@@ -274,3 +274,13 @@ def test_bulk_export_by_token_ranges(spark, scratch):
     )
     spans = sorted((r.lo, r.hi) for r in spans)
     assert len(spans) == 4 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_loads_by_day_refuse_null_keys_before_writing(spark, scratch):
+    from ringload.plans.export import export_loads_by
+
+    # Made-up rows, one with a null key.
+    df = spark.createDataFrame([(1, "d1"), (None, "d2")], "id bigint, day string")
+    with pytest.raises(NullKeyError):
+        export_loads_by(df, "day", "mem://nulls", f"{scratch}/t", keys=("id",), n_bytes=0)
+    assert KeyedTable(spark, f"{scratch}/t").spec() is None
