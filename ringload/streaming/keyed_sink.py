@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -48,11 +49,15 @@ def upsert_stream(
         input_uri = f"stream:{name}/batch={batch_id}"
         if KeyedTable(batch.sparkSession, target).is_loaded(load_id_for(input_uri)):
             return
-        reduced = latest_by_key(batch, keys, order_by)
-        export_frame(
-            reduced, input_uri, target, keys=keys, keyspace=keyspace, table=table, ttl=ttl,
-            order_by=order_by, write_time=write_time, mode="stream",
-        )
+        # The batch feeds a key check and the write: keep it for both, then let go.
+        reduced = latest_by_key(batch, keys, order_by).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            export_frame(
+                reduced, input_uri, target, keys=keys, keyspace=keyspace, table=table, ttl=ttl,
+                order_by=order_by, write_time=write_time, mode="stream",
+            )
+        finally:
+            reduced.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
             KeyedTable(batch.sparkSession, target).compact()
 
