@@ -12,6 +12,7 @@ The package is a set of DataFrame jobs:
   hash used for model signatures, ring tokens and keyed-store type names.
 * ``sources`` reads inputs and talks to the (shared) file system.
 * ``streaming`` keeps keyed tables current from Structured Streaming sources.
+* ``cli`` runs the exports, compaction and table summaries from a scheduler.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
