@@ -5,9 +5,9 @@ The package is a set of DataFrame jobs:
 * ``plans`` holds the keyed table (spec, loads, completion markers, live view)
   and the jobs built on it: bulk and batched exports, reports over ratings,
   recommendation lists, model configurations and the export log.
-* ``operators`` holds the reusable DataFrame steps: latest-write-wins upserts,
-  time-to-live expiry, size- and token-based layouts, rate limiting, row
-  normalisation and approximate summaries.
+* ``operators`` holds the reusable DataFrame steps: latest-write-wins upserts
+  and copy removal, time-to-live expiry, size- and token-based layouts
+  (including row-balanced token ranges), rate limiting and row normalisation.
 * ``functions`` holds column functions: JSON encode/decode, the Java string
   hash used for model signatures, ring tokens and keyed-store type names.
 * ``sources`` reads inputs and talks to the (shared) file system.
