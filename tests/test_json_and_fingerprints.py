@@ -151,3 +151,13 @@ def test_object_types_with_repeated_nested_key(spark):
     assert dict((r["key"], r["type"]) for r in rows) == {
         "o": "object", "l": "array", "n": "number", "s": "string", "z": "null",
     }
+
+
+def test_encode_name_keyed_map_with_mixed_values(spark):
+    df = spark.createDataFrame([("item", 10, True)], "col string, blocks int, flag boolean")
+    mixed = F.create_map(
+        F.lit("itemCol"), F.col("col").cast("variant"),
+        F.lit("itemBlocks"), F.col("blocks").cast("variant"),
+        F.lit("implicitPrefs"), F.col("flag").cast("variant"),
+    )
+    assert df.select(J.encode(mixed)).first()[0] == '{"itemCol":"item","itemBlocks":10,"implicitPrefs":true}'
