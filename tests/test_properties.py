@@ -137,3 +137,24 @@ def test_upsert_laws(spark, writes, rnd):
     assert sorted(map(tuple, once.collect())) == sorted(want.values())
     assert sorted(map(tuple, other.collect())) == sorted(want.values())
     assert sorted(map(tuple, twice.collect())) == sorted(want.values())
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(WRITE, min_size=1, max_size=25))
+def test_loading_twice_equals_loading_once(spark, writes):
+    from ringload.plans.export import export_frame
+    from ringload.plans.keyed_table import KeyedTable
+    from ringload.session import fresh_dir
+
+    # Made-up writes: (key_a, key_b, write_ts, value).
+    rows = [(a, b, ts, i, v) for i, (a, b, ts, v) in enumerate(writes)]
+    df = spark.createDataFrame(rows, "a int, b int, ts int, seq int, v int")
+    once, twice = fresh_dir(spark, "once"), fresh_dir(spark, "twice")
+    kw = dict(keys=("a", "b"), order_by=("ts", "seq"))
+    export_frame(df, "mem://w", once, **kw)
+    export_frame(df, "mem://w", twice, **kw)
+    assert export_frame(df, "mem://w", twice, **kw).skipped
+    read_once = sorted(map(tuple, KeyedTable(spark, once).read().collect()))
+    read_twice = sorted(map(tuple, KeyedTable(spark, twice).read().collect()))
+    assert read_once == read_twice
+    assert KeyedTable(spark, twice).stored().count() == len(rows)
