@@ -88,3 +88,23 @@ def balanced_token_ranges(
         "upper",
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
     )
+
+
+def layout_by_token_bounds(
+    df: DataFrame, key: str, lowers: Sequence[int], clustering: Sequence[str] = ()
+) -> DataFrame:
+    """Rows with ``token`` and ``range_id`` for contiguous ranges starting at ``lowers``.
+
+    ``lowers`` are the ranges' inclusive lower bounds in ascending order (the
+    first is the ring's minimum), e.g. from :func:`balanced_token_ranges`. A
+    row's range is the number of later bounds its token reaches; partition
+    ``i`` holds range ``i`` only, sorted by token and the clustering columns.
+    """
+    out = df.withColumn("token", ring_token(key, df.schema[key].dataType))
+    rid = F.lit(0)
+    for b in list(lowers)[1:]:
+        rid = rid + (F.col("token") >= F.lit(int(b))).cast("int")
+    out = out.withColumn("range_id", rid.cast("int"))
+    return out.repartitionById(len(lowers), F.col("range_id")).sortWithinPartitions(
+        "token", *clustering
+    )

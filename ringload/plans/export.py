@@ -84,6 +84,7 @@ def export_frame(
     token_ranges: int | None = None,
     sent_bytes=None,
     input_partitions: int | None = None,
+    token_bounds: Sequence[int] | None = None,
 ) -> LoadResult:
     """Export one input (a DataFrame named by ``input_uri``) into ``target``.
 
@@ -94,6 +95,7 @@ def export_frame(
     With a rate cap, ``sent_bytes`` (an accumulator) receives the bytes sent.
     ``input_partitions``, when ``df`` is a file scan with row-wise steps only,
     lets the bulk layout merge scan splits instead of shuffling.
+    ``token_bounds`` (ascending lower bounds) writes one file per token range.
     """
     spark = df.sparkSession
     if mode not in ("bulk", "batched", "stream"):
@@ -121,7 +123,13 @@ def export_frame(
         concurrent = max(spark.sparkContext.defaultParallelism, 1)
     else:
         n = partitions_for_bytes(n_bytes, target_mib)
-        if token_ranges:
+        if token_bounds:
+            from ringload.operators.tokens import layout_by_token_bounds
+
+            laid_out = layout_by_token_bounds(rows, spec.keys[0], token_bounds, list(spec.keys[1:]))
+            laid_out = laid_out.drop("token", "range_id")
+            concurrent = len(token_bounds)
+        elif token_ranges:
             from ringload.operators.tokens import layout_by_token
 
             laid_out = layout_by_token(rows, spec.keys[0], token_ranges, list(spec.keys[1:]))

@@ -349,3 +349,11 @@ def test_writer_spread(spark, sf001):
     assert sorted(got) == list(range(10))
     assert sum(got.values()) == pq.read_metadata(f"{sf001}/catalog.parquet").num_rows
     assert min(got.values()) > 0
+
+
+def test_export_by_balanced_tokens(spark, sf001):
+    got = sorted(ratings.export_by_balanced_tokens(spark, sf001).collect(), key=lambda r: r.range_id)
+    want = sorted(ratings.balanced_token_ranges(spark, sf001).collect(), key=lambda r: r.range_id)
+    assert [(r.range_id, r.lower, r.upper, r.rows) for r in got] == [
+        (r.range_id, r.lower, r.upper, r.rows) for r in want
+    ]
