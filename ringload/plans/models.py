@@ -94,6 +94,11 @@ class RatingData:
         self.item_n = self.train.groupBy("i").agg(F.count(F.lit(1)).alias("n_i"))
         self.test_support = self.with_support(self.test).cache()
 
+    def release(self) -> None:
+        """Drop the cached training and test sets once the job is done."""
+        for df in (self.train, self.test, self.test_support):
+            df.unpersist()
+
     def with_support(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` with the training rating counts of their user (n_u) and item (n_i)."""
         return pairs.join(self.user_n, "u", "left").join(self.item_n, "i", "left")
@@ -193,8 +198,11 @@ def fit_configs(spark: SparkSession, sf_dir: str, only_explicit: bool = False,
     # The configuration registry is a small table (one row per registered model).
     rows = cfg.select(*_PARAM_COLS).collect()
     data = RatingData(spark, sf_dir)
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(lambda r: _fit_and_score(data, r), rows))
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            results = list(pool.map(lambda r: _fit_and_score(data, r), rows))
+    finally:
+        data.release()
     scores = spark.createDataFrame(results, "config_id bigint, test_rows bigint, rmse double")
     return cfg.select("config_id", "signature").join(scores, "config_id")
 
@@ -296,6 +304,7 @@ def als_recommend_top_k(spark: SparkSession, sf_dir: str, k: int = TOP_K,
         if pending.isEmpty():
             break
     results = spark.read.parquet(f"{work}/final")
+    data.release()
     out = results.join(data.users, "u").select(
         "user_id", F.col("position").cast("int").alias("position"), "item_id",
         F.col("score").cast("float").alias("score"),
