@@ -193,7 +193,8 @@ def export_batched_to_connector(
 
     The table must already exist in the store (its CREATE text is the spec's
     ``create_statement``); this keeps only the spec and marker in ``marker_dir``.
-    Untested here: it needs the connector on the classpath and a live store.
+    Any ``DataFrameWriter`` format works; a keyed-store connector needs its
+    jar on the classpath and a live store.
     """
     df = scan_parquet(spark, input_path)
     kt = KeyedTable(spark, marker_dir)

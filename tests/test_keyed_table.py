@@ -284,3 +284,18 @@ def test_loads_by_day_refuse_null_keys_before_writing(spark, scratch):
     with pytest.raises(NullKeyError):
         export_loads_by(df, "day", "mem://nulls", f"{scratch}/t", keys=("id",), n_bytes=0)
     assert KeyedTable(spark, f"{scratch}/t").spec() is None
+
+
+def test_connector_export_appends_once(spark, sf001, scratch):
+    from ringload.plans.export import export_batched_to_connector
+
+    # A file-based data source stands in for a keyed-store connector here.
+    out = f"{scratch}/sink"
+    kw = dict(keys=("item_id",), fmt="parquet", options={"path": out}, keyspace="shop", table="catalog")
+    first = export_batched_to_connector(spark, f"{sf001}/catalog.parquet", f"{scratch}/meta", **kw)
+    again = export_batched_to_connector(spark, f"{sf001}/catalog.parquet", f"{scratch}/meta", **kw)
+    assert not first.skipped and again.skipped
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf001}/catalog.parquet").count()
+    assert KeyedTable(spark, f"{scratch}/meta").spec().create_statement.startswith(
+        "CREATE TABLE if not exists shop.catalog (item_id bigint"
+    )
