@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4000
 
 SPACE = np.zeros(256, bool)
@@ -59,7 +59,7 @@ def text_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a piece holds a few megabytes of ``column`` (or one longer text)."""
+    """Cut batches so that a piece holds about a megabyte of ``column`` (or one longer text)."""
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
         at = 0
