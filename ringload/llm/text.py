@@ -58,13 +58,13 @@ def text_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     ).cast(pa.string())
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a piece holds about a megabyte of ``column`` (or one longer text)."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a piece holds about ``size`` bytes of ``column`` (or one longer text)."""
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            end = int(np.searchsorted(bounds, bounds[at] + SLICE_BYTES, "right")) - 1
+            end = int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1
             end = min(max(end, at + 1), at + SLICE_ROWS, batch.num_rows)
             yield batch.slice(at, end - at)
             at = end
