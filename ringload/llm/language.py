@@ -15,9 +15,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from ringload.llm.text import slices, text_bytes
+from ringload.llm.training import held_out
 from ringload.session import table_path
 
 UNKNOWN = "und"
@@ -183,11 +184,6 @@ def identify_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     return named.select(*columns, "lang_pred", "score")
 
 
-def held_out(parts: int, part: int) -> Column:
-    """Whether a document belongs to the fold kept away from training, by the checksum of its id."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
-
-
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted language of every document, learnt from two thirds of the labelled ones."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))

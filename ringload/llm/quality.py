@@ -18,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from ringload.llm.language import held_out
 from ringload.llm.text import hash_spans, slices, text_bytes, words
+from ringload.llm.training import held_out, labelled_sample
 from ringload.session import table_path
 
 MEASURES = (
@@ -148,26 +148,18 @@ def measured(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, T.StructType([texts.schema["doc_id"]]).add("measures", T.ArrayType(T.FloatType())))
 
 
-def train(labelled: DataFrame, per_class: int = 5000) -> Model:
-    """Fit on at most ``per_class`` rows of each label, chosen by hash.
+def train(docs: DataFrame, labels: DataFrame, rows: int = 10_000) -> Model:
+    """Fit on at most ``rows`` labelled documents; labels keep the shares they have.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``label``; null labels are left
-    out. The classes keep the shares they have in the table. Without any row,
+    ``labels`` has ``doc_id`` and ``label``. Without any labelled document,
     every text scores one half.
     """
-    usable = labelled.where("label in (0, 1)")
-    sizes = {row.label: row["count"] for row in usable.groupBy("label").count().collect()}
-    share = min(1.0, per_class / max([1, *sizes.values()]))
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1_000_000)) < share * 1_000_000)
-    kept = chosen.select(F.struct("doc_id", "label").alias("doc_id"), "text")
-    rows = measured(kept).limit(3 * per_class).collect()
-    if not rows:
-        rows = []
-    values = np.array([row.measures for row in rows], np.float32).reshape(len(rows), len(MEASURES))
-    labels = np.array([row.doc_id.label for row in rows], np.float64)
-    if not len(rows):
+    sample = labelled_sample(docs, labels, rows)
+    found = measured(sample.select(F.struct("doc_id", "label").alias("doc_id"), "text")).collect()
+    if not found:
         return Model([np.zeros(0)] * len(MEASURES), [np.zeros(1)] * len(MEASURES), [], 0.0)
-    return fit(values, labels)
+    found.sort(key=lambda row: (row.doc_id, row.measures))
+    return fit(np.array([row.measures for row in found], np.float32), np.array([row.doc_id.label for row in found]))
 
 
 def score_quality(docs: DataFrame, model: Model) -> DataFrame:
@@ -189,5 +181,5 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document, learnt from three quarters of the labelled ones."""
     docs = spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(sf_dir, "labels")).where(~held_out(4, 2)).select("doc_id", F.col("quality").alias("label"))
-    scored = score_quality(docs, train(docs.join(labels, "doc_id")))
+    scored = score_quality(docs, train(docs, labels))
     return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

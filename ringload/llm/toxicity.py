@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from ringload.llm.language import folded, held_out
+from ringload.llm.language import folded
 from ringload.llm.text import mix, slices
+from ringload.llm.training import held_out, labelled_sample
 from ringload.session import table_path
 
 _BITS = 20
@@ -55,7 +56,7 @@ def _present(column: pa.Array, slot: np.ndarray, features: int) -> tuple[np.ndar
 
 
 def fit(texts: list[str], labels: list[int], features: int = 3000, rounds: int = 300) -> Model:
-    """Fit the classifier on labelled texts held in memory (see :func:`training_texts` for the bound)."""
+    """Fit the classifier on labelled texts held in memory."""
     label = np.asarray(labels, bool)
     counts = np.ones((2, 1 << _BITS), np.float32)
     step = 500
@@ -94,19 +95,15 @@ def fit(texts: list[str], labels: list[int], features: int = 3000, rounds: int =
     return Model(slot, (w * scale).astype(np.float32), bias)
 
 
-def training_texts(labelled: DataFrame, per_class: int = 2000, longest: int = 20_000) -> tuple[list[str], list[int]]:
-    """At most ``per_class`` texts of each label, chosen by hash, as ``(texts, labels)``.
+def train(docs: DataFrame, labels: DataFrame, rows: int = 4000) -> Model:
+    """Fit on at most ``rows`` labelled documents, half of them toxic if there are enough.
 
-    ``labelled`` has ``text`` and ``label`` (0 or 1). Null texts and labels are
-    left out, and so are texts beyond ``longest`` characters.
+    ``labels`` has ``doc_id`` and ``label``. Null texts teach nothing. Without
+    any labelled text, every text scores one half.
     """
-    usable = labelled.where("text is not null and label in (0, 1)").where(F.length("text") <= longest).select("text", "label")
-    texts, labels = [], []
-    for kind in (0, 1):
-        for row in usable.where(F.col("label") == kind).orderBy(F.xxhash64("text"), "text").limit(per_class).toLocalIterator():
-            texts.append(row.text)
-            labels.append(kind)
-    return texts, labels
+    sample = labelled_sample(docs, labels, rows, balanced=True).where("text is not null").toLocalIterator()
+    pairs = sorted((row.text, row.label) for row in sample)
+    return fit([text for text, _ in pairs], [label for _, label in pairs])
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -133,6 +130,5 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score of every document, learnt from four fifths of the labelled ones."""
     docs = spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(sf_dir, "labels")).where(~held_out(5, 0)).select("doc_id", F.col("toxic").alias("label"))
-    model = fit(*training_texts(docs.join(labels, "doc_id")))
-    scored = score_texts(docs, model)
+    scored = score_texts(docs, train(docs, labels))
     return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
