@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ringload.session import fresh_dir
 
@@ -48,3 +48,20 @@ def components(edges: DataFrame) -> DataFrame:
             )
         before = state
         edges = saved(_star(_star(edges, True).where("a <> b"), False), "edges")
+
+
+def meetings(group: str, key: str, blocks: str) -> Column:
+    """Where a member of a group meets the others, if the group is split into blocks by hash of ``key``.
+
+    Every pair of blocks meets in one unit: an array of ``(unit, side)``, with
+    side 0 where a block meets itself, else 1 for the lower block and 2 for the
+    higher. No unit holds more than two blocks.
+    """
+    own = F.pmod(F.xxhash64(key), blocks)
+    return F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1),
+        lambda other: F.struct(
+            F.xxhash64(group, F.least(own, other), F.greatest(own, other)).alias("unit"),
+            F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
+        ),
+    )

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ringload.llm.graph import components, saved
+from ringload.llm.graph import components, meetings, saved
 from ringload.llm.text import LOWER, hash_spans, mix, sequences, slices, text_bytes, whole_groups, whole_runs, words
 from ringload.session import table_path
 
@@ -214,13 +214,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         F.greatest(F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).alias("blocks")
     )
     # A family beyond one block meets as pairs of blocks, so no task holds more than two.
-    own = F.pmod(F.xxhash64("set_key"), "blocks")
     wanted = members.join(blocks, "component").select(
-        "set_key", "doc_id",
-        F.transform(
-            F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-            lambda other: F.xxhash64("component", F.least(own, other), F.greatest(own, other)),
-        ).alias("units"),
+        "set_key", "doc_id", meetings("component", "set_key", "blocks")["unit"].alias("units")
     )
     compared = (
         texts.join(wanted.hint("shuffle_hash"), "doc_id").select("set_key", "units", "text")
