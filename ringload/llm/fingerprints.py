@@ -11,19 +11,17 @@ smaller weights over the sum of the larger ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from ringload.llm.text import hash_spans, mix, sequences, slices, text_bytes, whole_runs, words
+from ringload.llm.text import hash_spans, held, mix, sequences, slices, text_bytes, whole_runs, words
 
 SAMPLES = 64
 _TERMS = 1 << 15
 
 
-@lru_cache(maxsize=1)
 def _randomness() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each term and sample: rate r and log c of gamma variates, offset beta, and the sampling value at weight 1."""
     draw = np.random.Generator(np.random.PCG64(20240229))
@@ -59,7 +57,7 @@ def sampled(row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int) ->
     The value is a function of the drawn term and weight level, so equal
     values mean equal draws.
     """
-    rate, log_c, beta, at_one = _randomness()
+    rate, log_c, beta, at_one = held("fingerprints", SAMPLES, _randomness)
     out = np.full((rows, SAMPLES), np.inf, np.float32)
     step = 20_000
     for at in range(0, len(row), step):
@@ -85,7 +83,7 @@ def with_fingerprints(df: DataFrame, text: str = "text", name: str = "fingerprin
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, owner="fingerprints"):
             drawn = sampled(*bags(batch.column("text")), batch.num_rows)
             short = (mix(drawn.view(np.uint32).astype(np.uint64)) >> np.uint64(48)).astype(">u2")
             marks = [value.tobytes().hex() for value in short]

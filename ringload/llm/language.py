@@ -10,14 +10,13 @@ with runs of spaces, digits and ASCII punctuation read as one separator.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from ringload.llm.text import slices, text_bytes
+from ringload.llm.text import held, slices, text_bytes
 from ringload.llm.training import held_out
 from ringload.session import table_path
 
@@ -81,9 +80,8 @@ def _automaton(codes: list[int]) -> np.ndarray:
     return table.ravel()
 
 
-@lru_cache(maxsize=2)
 def _automata(samples: tuple[str, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Byte classes and one transition table per sample, built once in each Python worker."""
+    """Byte classes and one transition table per sample."""
     parts = [folded(pa.array([text]))[0] for text in samples]
     counts = np.bincount(np.concatenate(parts), minlength=256)
     common = np.argsort(-counts, kind="stable")[: _CLASSES - 1]
@@ -98,7 +96,7 @@ def phrases(column: pa.Array, samples: tuple[str, ...]) -> tuple[np.ndarray, np.
     Texts are parsed in blocks of 256 folded characters side by side; a phrase
     ends with its block.
     """
-    classes, tables = _automata(samples)
+    classes, tables = held("language", samples, lambda: _automata(samples))
     data, bounds = folded(column)
     size = np.diff(bounds)
     blocks = -(-size // _BLOCK)
@@ -161,7 +159,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     texts = tuple(samples[name] for name in names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, owner="language"):
             text = batch.column("text")
             letters = pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False)
             if names:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from ringload.llm.graph import saved
-from ringload.llm.text import slices, text_bytes
+from ringload.llm.text import held, slices, text_bytes
 from ringload.session import table_path
 
 _CACHED = 500_000
@@ -97,18 +96,13 @@ class Encoder:
         return ids, total[np.searchsorted(edges, bounds)]
 
 
-@lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    return Encoder(path)
-
-
 def _pieces(path: str, capacity: int, end_id: int):
     """Texts to pieces of at most ``capacity`` ids, numbered within the task by length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in slices(batches, size=4 << 20):
-            ids, bounds = encoder(path).encode(batch.column("text"))
+        for batch in slices(batches, size=4 << 20, owner="packing"):
+            ids, bounds = held("packing", path, lambda: Encoder(path)).encode(batch.column("text"))
             # Each document ends with one more id.
             own = np.full(len(ids) + batch.num_rows, end_id, "<u4")
             own[np.arange(len(ids)) + np.repeat(np.arange(batch.num_rows), np.diff(bounds))] = ids

@@ -8,7 +8,7 @@ so memory follows the slice (or the longest single text), not the partition.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -39,11 +39,22 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
+_held: dict[str, tuple[object, object]] = {}
+
+
+def held(owner: str, key: object, make: Callable[[], object]) -> object:
+    """An owner's large table, made once per Python worker and kept for its next tasks."""
+    if owner not in _held or _held[owner][0] != key:
+        _held.pop(owner, None)
+        _held[owner] = (key, make())
+    return _held[owner][1]
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes end to end and the bounds of its rows in them."""
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
-    column = pc.fill_null(column, "")
+    column = pc.fill_null(column, "") if column.null_count else column
     width = np.int64 if pa.types.is_large_string(column.type) else np.int32
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, width)[column.offset : column.offset + len(column) + 1].astype(np.int64)
@@ -58,8 +69,14 @@ def text_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     ).cast(pa.string())
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a piece holds about ``size`` bytes of ``column`` (or one longer text)."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES, owner: str = "") -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a piece holds about ``size`` bytes of ``column`` (or one longer text).
+
+    Workers serve one operator after another; tables that others than
+    ``owner`` hold are let go first.
+    """
+    for other in [name for name in _held if name != owner]:
+        del _held[other]
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
         at = 0
