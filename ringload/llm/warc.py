@@ -152,7 +152,7 @@ class WarcReader(DataSourceReader):
 
 def _opened(store: pyarrow.fs.FileSystem, path: str) -> BinaryIO:
     stream = io.BufferedReader(store.open_input_file(path), 1 << 20)
-    return gzip.GzipFile(fileobj=stream) if path.endswith(".gz") else stream
+    return io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 20) if path.endswith(".gz") else stream
 
 
 def _located(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -211,7 +211,7 @@ def write_warc(pages: DataFrame, folder: str, least_shared: int = 1000, file_byt
 
     Of rows with equal bodies of at least ``least_shared`` bytes, the one with
     the largest id becomes a response and the others revisits that refer to
-    it; smaller bodies are always responses. Null bodies are empty. A record's
+    it; smaller bodies are always responses. Each record is compressed apart. Null bodies are empty. A record's
     identifier is ``<urn:page:ID>``. Tasks roll files at ``file_bytes`` and
     name them at random; only files in the returned list are complete, so an
     attempt that failed halfway is left out of it. Other columns are ignored.
@@ -234,9 +234,9 @@ def write_warc(pages: DataFrame, folder: str, least_shared: int = 1000, file_byt
         for batch in batches:
             for row in batch.to_pylist():
                 if out is None:
-                    path, count = f"{root}/{uuid.uuid4().hex}.warc", 0
-                    out = store.open_output_stream(path)
-                out.write(_record("revisit" if row["refers_to"] else "response", row, row["body"]))
+                    path, count = f"{root}/{uuid.uuid4().hex}.warc.gz", 0
+                    out = store.open_output_stream(path, compression=None)
+                out.write(gzip.compress(_record("revisit" if row["refers_to"] else "response", row, row["body"]), 6, mtime=0))
                 count += 1
                 if out.tell() >= file_bytes:
                     out.close()
