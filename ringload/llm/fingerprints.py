@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from ringload.llm.text import hash_spans, held, mix, sequences, slices, text_bytes, whole_runs, words
+from ringload.llm.text import hash_spans, held, map_texts, mix, sequences, slices, text_bytes, whole_runs, words
 
 SAMPLES = 64
 _TERMS = 1 << 15
@@ -91,7 +91,7 @@ def with_fingerprints(df: DataFrame, text: str = "text", name: str = "fingerprin
 
     others = [c for c in df.columns if c not in (text, name)]
     packed = df.select(F.struct(*others, F.lit(0).alias("_")).alias("row"), F.col(text).alias("text"))
-    made = packed.mapInArrow(run, T.StructType([*packed.schema.fields]).add("mark", "string"))
+    made = map_texts(packed, run, T.StructType([*packed.schema.fields]).add("mark", "string"))
     columns = [F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in df.columns if c != name]
     return made.select(*columns, F.col("mark").alias(name))
 

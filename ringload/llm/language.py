@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from ringload.llm.text import held, slices, text_bytes
+from ringload.llm.text import held, map_texts, slices, text_bytes
 from ringload.llm.training import held_out
 from ringload.session import table_path
 
@@ -177,7 +177,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     others = [c for c in docs.columns if c not in ("text", "lang_pred", "score")]
     packed = docs.select(F.struct(*others, F.lit(0).alias("_")).alias("row"), "text")
     schema = T.StructType([*packed.schema.fields]).add("lang_pred", "string").add("score", "double")
-    named = packed.mapInArrow(run, schema)
+    named = map_texts(packed, run, schema)
     columns = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
     return named.select(*columns, "lang_pred", "score")
 

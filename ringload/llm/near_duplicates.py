@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ringload.llm.graph import components, meetings, saved
-from ringload.llm.text import LOWER, hash_spans, mix, sequences, slices, text_bytes, whole_groups, whole_runs, words
+from ringload.llm.text import LOWER, hash_spans, map_texts, mix, sequences, slices, text_bytes, whole_groups, whole_runs, words
 from ringload.session import table_path
 
 _ID_BITS = 52
@@ -196,7 +196,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     bands, bins = banding(percent / 100)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     seen = saved(
-        texts.mapInArrow(_summaries(size, bands, bins), "doc_id long, n_shingles long, set_key long, buckets array<long>"),
+        map_texts(texts, _summaries(size, bands, bins), "doc_id long, n_shingles long, set_key long, buckets array<long>"),
         "signatures",
     )
     full = seen.where("n_shingles > 0 and doc_id is not null")
@@ -217,9 +217,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     wanted = members.join(blocks, "component").select(
         "set_key", "doc_id", meetings("component", "set_key", "blocks")["unit"].alias("units")
     )
+    asked = texts.join(wanted.hint("shuffle_hash"), "doc_id").select("set_key", "units", "text")
     compared = (
-        texts.join(wanted.hint("shuffle_hash"), "doc_id").select("set_key", "units", "text")
-        .mapInArrow(_sets(size), "set_key long, units array<long>, ids array<long>")
+        map_texts(asked, _sets(size), "set_key long, units array<long>, ids array<long>")
         .select("set_key", "ids", F.explode("units").alias("unit"))
         .repartition("unit")
         .sortWithinPartitions("unit")

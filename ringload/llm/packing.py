@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from ringload.llm.graph import saved
-from ringload.llm.text import held, slices, text_bytes
+from ringload.llm.text import held, map_texts, slices, text_bytes
 from ringload.session import table_path
 
 _CACHED = 500_000
@@ -180,7 +180,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2)
     for name, kind in (("piece", "integer"), ("start", "long"), ("length", "long"), ("ids_crc32", "long"), ("task", "integer"), ("nth", "long")):
         schema = schema.add(name, kind)
     # Written once, so that a piece keeps its number whatever is computed again later.
-    pieces = saved(texts.mapInArrow(_pieces(tokenizer, capacity, end_id), schema), "pieces")
+    pieces = saved(map_texts(texts, _pieces(tokenizer, capacity, end_id), schema), "pieces")
     counts = pieces.groupBy("length", "task").count()
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("length", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))

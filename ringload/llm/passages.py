@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from ringload.llm.text import hash_spans, least_of, mix, sequences, slices, text_array, text_bytes, whole_runs, words
+from ringload.llm.text import hash_spans, least_of, map_texts, mix, sequences, slices, text_array, text_bytes, whole_runs, words
 from ringload.session import table_path
 
 _SEED_WORDS = 5
@@ -151,9 +151,10 @@ def remove_repeated_passages(docs: DataFrame, span: int = 50) -> DataFrame:
     no words; rows without a doc_id are kept whole and repeat nothing. Rows
     that share a doc_id don't shorten each other. An empty table gives none.
     """
-    paths = docs.where("doc_id is not null and text is not null").select(
+    texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text"
-    ).mapInArrow(_paths(span), "seed long, doc_id long, text_key long, start long, edges binary")
+    )
+    paths = map_texts(texts, _paths(span), "seed long, doc_id long, text_key long, start long, edges binary")
     repeats = (
         paths.repartition("seed")
         .sortWithinPartitions("seed", "doc_id")
@@ -168,7 +169,7 @@ def remove_repeated_passages(docs: DataFrame, span: int = 50) -> DataFrame:
     found = repeats.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "repeats")
     joined = whole.join(found.hint("shuffle_hash"), ["id", "key"], "left").select("row", "text", "repeats")
     schema = T.StructType([joined.schema["row"], joined.schema["text"]]).add("n_words", "long").add("n_removed", "long")
-    cut = joined.mapInArrow(_cut, schema)
+    cut = map_texts(joined, _cut, schema)
     return cut.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c in [*others, "text"]), "n_words", "n_removed")
 
 

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from ringload.llm.text import hash_spans, slices, text_bytes, words
+from ringload.llm.text import hash_spans, map_texts, slices, text_bytes, words
 from ringload.llm.training import held_out, labelled_sample
 from ringload.session import table_path
 
@@ -145,7 +145,7 @@ def measured(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), column], ["doc_id", "measures"])
 
     texts = docs.select("doc_id", "text")
-    return texts.mapInArrow(run, T.StructType([texts.schema["doc_id"]]).add("measures", T.ArrayType(T.FloatType())))
+    return map_texts(texts, run, T.StructType([texts.schema["doc_id"]]).add("measures", T.ArrayType(T.FloatType())))
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = 10_000) -> Model:
@@ -174,7 +174,7 @@ def score_quality(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores(measures(batch.column("text")), model))], ["doc_id", "score"])
 
     texts = docs.select("doc_id", "text")
-    return texts.mapInArrow(run, T.StructType([texts.schema["doc_id"]]).add("score", "double"))
+    return map_texts(texts, run, T.StructType([texts.schema["doc_id"]]).add("score", "double"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

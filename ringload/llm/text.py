@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, types as T
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4000
@@ -39,6 +40,22 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
+TEXTS_PER_BATCH = 1000
+
+
+def map_texts(df: DataFrame, run: Callable, schema: T.StructType | str) -> DataFrame:
+    """``mapInArrow`` over rows with long texts.
+
+    Spark hands rows over in batches of a fixed count, 10,000 unless set; of
+    long texts that is too much memory at once. A larger count in the session
+    is lowered to 1,000, which changes no result.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= TEXTS_PER_BATCH:
+        conf.set(name, TEXTS_PER_BATCH)
+    return df.mapInArrow(run, schema)
+
+
 _held: dict[str, tuple[object, object]] = {}
 
 

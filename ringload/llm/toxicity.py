@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ringload.llm.language import folded
-from ringload.llm.text import mix, slices
+from ringload.llm.text import map_texts, mix, slices
 from ringload.llm.training import held_out, labelled_sample
 from ringload.session import table_path
 
@@ -123,7 +123,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score)], ["doc_id", "score"])
 
     texts = docs.select("doc_id", "text")
-    return texts.mapInArrow(run, T.StructType([texts.schema["doc_id"]]).add("score", "double"))
+    return map_texts(texts, run, T.StructType([texts.schema["doc_id"]]).add("score", "double"))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
