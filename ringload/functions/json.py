@@ -76,10 +76,23 @@ def encode_scalar(value: str | Column) -> Column:
 
 def is_null_text(text: str | Column) -> Column:
     """SQL NULL, empty text or the text ``null`` (surrounding whitespace ignored)."""
-    t = F.trim(_col(text))
+    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     return t.isNull() | (t == "") | (t == "null")
 
 
+def is_one_value(text: str | Column) -> Column:
+    """Whether text is exactly one JSON value: nothing follows it, and numbers are JSON numbers.
+
+    Spark's parser stops after the first value. Put first in an array whose
+    last element is the text's own hash, which the text can't hold itself, it
+    must leave exactly these two.
+    """
+    strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+    mark = F.xxhash64(_col(text)).cast("string")
+    parts = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',"'), mark, F.lit('"]')), "array<string>", strict)
+    return F.coalesce((F.size(parts) == 2) & (F.try_element_at(parts, F.lit(2)) == mark), F.lit(False))
+
+
 def decode_strict(text: str | Column, schema: T.StructType | str) -> Column:
     """Decode a JSON object into ``schema``; malformed text fails the job.
 
@@ -89,7 +102,10 @@ def decode_strict(text: str | Column, schema: T.StructType | str) -> Column:
     JSON or anything other than one object.
     """
     opts = dict(DECODE_OPTIONS, mode="FAILFAST")
-    return F.when(~is_null_text(text), F.from_json(_col(text), schema, opts))
+    refused = F.raise_error(F.concat(F.lit("not one JSON value: "), F.substring(_col(text), 1, 200))).cast(
+        T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    )
+    return F.when(is_null_text(text), None).when(~is_one_value(text), refused).otherwise(F.from_json(_col(text), schema, opts))
 
 
 def decode_scalar(text: str | Column, type_name: str, strict: bool = True) -> Column:
@@ -126,7 +142,7 @@ def decode_with_status(text: str | Column, schema: T.StructType | str) -> Column
     bad = F.coalesce(parsed[CORRUPT].isNotNull(), F.lit(True))
     status = (
         F.when(is_null_text(text), F.lit(STATUS_NULL))
-        .when(bad, F.lit(STATUS_ERROR))
+        .when(bad | ~is_one_value(text), F.lit(STATUS_ERROR))
         .otherwise(F.lit(STATUS_OK))
     )
     value = F.when(status == STATUS_OK, F.struct(*[parsed[f].alias(f) for f in fields]))
@@ -140,7 +156,7 @@ def decode_object_entries(text: str | Column) -> Column:
     ``true``/``false``, JSON null as SQL NULL, objects and arrays as compact
     JSON. Anything other than one valid object gives null.
     """
-    parsed = F.from_json(_col(text), T.MapType(T.StringType(), T.StringType()), DECODE_OPTIONS)
+    parsed = F.when(is_one_value(text), F.from_json(_col(text), T.MapType(T.StringType(), T.StringType()), DECODE_OPTIONS))
     entries = F.map_entries(parsed)
     # Keep the last occurrence of every key, in first-seen order.
     idx = F.transform(entries, lambda e, i: F.struct(e["key"].alias("key"), e["value"].alias("value"), i.alias("i")))
@@ -160,7 +176,7 @@ def decode_object_types(text: str | Column) -> Column:
     value's text: braces or brackets for objects and arrays, number and
     boolean literals, and text otherwise.
     """
-    typed = F.from_json(_col(text), T.MapType(T.StringType(), T.VariantType()), DECODE_OPTIONS)
+    typed = F.when(is_one_value(text), F.from_json(_col(text), T.MapType(T.StringType(), T.VariantType()), DECODE_OPTIONS))
     raw = decode_object_entries(text)
 
     def kind_of_schema(s: Column) -> Column:
@@ -246,12 +262,12 @@ def decode_bytes(raw: str | Column, charset: str | Column | None = None) -> Colu
     is_utf16le = cs.isin("utf-16le", "utf16le")
 
     utf8_body = F.when(
-        F.substring(raw, 1, 3) == F.lit(UTF8_BOM), F.substring(raw, 4, 1 << 30)
+        F.substring(raw, 1, 3) == F.lit(UTF8_BOM), F.substr(raw, F.lit(4))
     ).otherwise(raw)
     utf8_text = F.try_validate_utf8(utf8_body.cast("string"))
 
     u16_body = F.when(
-        F.substring(raw, 1, 2) == F.lit(UTF16LE_BOM), F.substring(raw, 3, 1 << 30)
+        F.substring(raw, 1, 2) == F.lit(UTF16LE_BOM), F.substr(raw, F.lit(3))
     ).otherwise(raw)
     u16_ok = _utf16le_units_valid(u16_body)
     u16_text = F.when(u16_ok, F.decode(u16_body, "UTF-16LE"))

@@ -72,7 +72,7 @@ def write_seconds(df: DataFrame, write_time: str | None):
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         return F.col(write_time).cast("bigint")
     if isinstance(dtype, T.TimestampType):
-        return F.unix_seconds(F.col(write_time))
+        return F.ceil(F.unix_micros(F.col(write_time)) / 1_000_000)
     return None
 
 

@@ -41,12 +41,15 @@ def dense_numbering(df: DataFrame, order: list, name: str, first: int = 0) -> Da
     A global sort range-partitions the rows; every row's number is its
     partition's offset (from a table of one count per partition, so bounded
     by the partition count, not the data) plus its position in the partition.
-    The sort ties are broken by ``order`` itself, so a recomputed partition
-    numbers its rows the same way.
+    The sorted rows are written once with their partition and position: a
+    second sort could draw its range bounds elsewhere.
     """
-    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, "numbered")
+    placed = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )
+    placed.write.parquet(path)
+    ordered = spark.read.schema(placed.schema).parquet(path)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off")

@@ -39,14 +39,16 @@ def upsert_stream(
 ) -> DataStreamWriter:
     """A stream writer that upserts every micro-batch into a keyed table.
 
-    ``name`` identifies the stream; together with the batch id it names each
-    load, which is what makes a replayed batch a no-op. With
+    ``name``, the query's id and the batch id name each load, which is what
+    makes a replayed batch a no-op. With
     ``compact_every=n`` the table's loads are merged after every n-th batch,
     so reads keep scanning a bounded number of loads.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        input_uri = f"stream:{name}/batch={batch_id}"
+        # The query's id lives in its checkpoint: a restart keeps it, a new checkpoint gets another.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        input_uri = f"stream:{name}/{query}/batch={batch_id}"
         if KeyedTable(batch.sparkSession, target).is_loaded(load_id_for(input_uri)):
             return
         # The batch feeds a key check and the write: keep it for both, then let go.

@@ -1,5 +1,6 @@
 """JSON codecs and model fingerprints on small, hand-made rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from ringload.functions import json as J
@@ -161,3 +162,21 @@ def test_encode_name_keyed_map_with_mixed_values(spark):
         F.lit("implicitPrefs"), F.col("flag").cast("variant"),
     )
     assert df.select(J.encode(mixed)).first()[0] == '{"itemCol":"item","itemBlocks":10,"implicitPrefs":true}'
+
+
+def test_text_must_be_exactly_one_json_value(spark):
+    # Made-up payloads: whole objects, then objects with something else around or in them.
+    cases = {
+        '{"k":1}': "ok", ' \t{"k":1}\n': "ok", '{"k":1} x': "error", '{"k":1}{"k":2}': "error",
+        '{"k":1,"z":NaN}': "error", '{"k":1}],["#end"': "error", '{"k":1},"#end"]': "error", "\n": "null", "\tnull\n": "null",
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    got = {r.t: r.s for r in df.select("t", J.decode_with_status("t", "k bigint")["status"].alias("s")).collect()}
+    assert got == cases
+    for text, status in cases.items():
+        one = spark.createDataFrame([(text,)], "t string").select(J.decode_strict("t", "k bigint")["k"])
+        if status == "error":
+            with pytest.raises(Exception):
+                one.collect()
+        else:
+            assert one.first()[0] == (1 if status == "ok" else None)

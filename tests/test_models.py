@@ -45,3 +45,9 @@ def test_dense_numbering_is_dense_ordered_and_unique(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     pairs = sorted((r.k, r.n) for r in got)
     assert [n for _, n in pairs] == list(range(len(pairs)))
+
+
+def test_numbers_stay_distinct_with_a_carried_column(spark):
+    df = spark.range(0, 400_000, 1, 8).selectExpr("hash(id) as k", "id", "repeat(cast(id as string), 20) as carried")
+    got = models.dense_numbering(df, [F.col("k"), F.col("id")], "n").agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()
+    assert tuple(got) == (400_000, 0, 399_999)
