@@ -5,6 +5,8 @@ Commands:
 * ``export-bulk``: load an input folder into a keyed table as sorted,
   size-based files (optionally under a rate cap);
 * ``export-batched``: append an input folder through a fixed number of writers;
+* ``append``: append an input folder through any output format Spark can
+  load, such as a keyed store's connector (``--format``, ``--option name=value``);
 * ``compact``: merge a table's loads into one load of winners;
 * ``show``: print a table's spec and live row count.
 
@@ -20,7 +22,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ringload.plans.export import export_batched, export_bulk
+from ringload.plans.export import export_batched, export_batched_to_connector, export_bulk
 from ringload.plans.keyed_table import KeyedTable
 
 
@@ -28,6 +30,13 @@ def _csv(text: str | None) -> tuple[str, ...]:
     return tuple(p.strip() for p in text.split(",") if p.strip()) if text else ()
 
 
+def _option(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not name or not equals:
+        raise argparse.ArgumentTypeError(f"not name=value: {text!r}")
+    return name, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ringload")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -54,6 +63,16 @@ def build_parser() -> argparse.ArgumentParser:
     table_args(batched)
     batched.add_argument("--writers", type=int, default=10)
 
+    append = sub.add_parser("append")
+    append.add_argument("--input", required=True, help="input Parquet folder or file")
+    append.add_argument("--markers", required=True, help="folder for this target's definition and completion markers")
+    append.add_argument("--keys", required=True, help="key columns, partition key first")
+    append.add_argument("--format", required=True, help="output format by name")
+    append.add_argument("--option", action="append", default=[], type=_option, help="name=value, given to the format as it is")
+    append.add_argument("--writers", type=int, default=10)
+    append.add_argument("--keyspace", default="ks")
+    append.add_argument("--table", default="t")
+
     compact = sub.add_parser("compact")
     compact.add_argument("--target", required=True)
 
@@ -78,6 +97,13 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
             table=args.table, order_by=_csv(args.order_by), writers=args.writers,
         )
         return {"load_id": res.load_id, "skipped": res.skipped, "rows": res.rows}
+    if args.command == "append":
+        res = export_batched_to_connector(
+            spark, args.input, args.markers, keys=_csv(args.keys), fmt=args.format, options=dict(args.option),
+            writers=args.writers, keyspace=args.keyspace, table=args.table,
+        )
+        spec = KeyedTable(spark, args.markers).spec()
+        return {"load_id": res.load_id, "skipped": res.skipped, "create_statement": spec.create_statement}
     kt = KeyedTable(spark, args.target)
     if args.command == "compact":
         res = kt.compact()

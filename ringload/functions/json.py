@@ -149,8 +149,16 @@ def decode_with_status(text: str | Column, schema: T.StructType | str) -> Column
     return F.struct(status.alias("status"), value.alias("value"))
 
 
+def _last_of_each_key(entries: Column) -> Column:
+    """Entries ``(key, i, ...)`` sorted by key, only the last (greatest ``i``) of each key kept."""
+    ordered = F.array_sort(entries)
+    following = F.slice(ordered, F.lit(2), F.size(ordered))
+    paired = F.zip_with(ordered, following, lambda e, after: F.struct(e.alias("e"), after["key"].alias("after")))
+    return F.transform(F.filter(paired, lambda p: ~p["e"]["key"].eqNullSafe(p["after"])), lambda p: p["e"])
+
+
 def decode_object_entries(text: str | Column) -> Column:
-    """Top-level ``(key, value)`` entries of a JSON object, last repeat winning.
+    """Top-level ``(key, value)`` entries of a JSON object by key, last repeat winning.
 
     Values come back as text: strings unquoted, numbers as written,
     ``true``/``false``, JSON null as SQL NULL, objects and arrays as compact
@@ -158,17 +166,14 @@ def decode_object_entries(text: str | Column) -> Column:
     """
     parsed = F.when(is_one_value(text), F.from_json(_col(text), T.MapType(T.StringType(), T.StringType()), DECODE_OPTIONS))
     entries = F.map_entries(parsed)
-    # Keep the last occurrence of every key, in first-seen order.
-    idx = F.transform(entries, lambda e, i: F.struct(e["key"].alias("key"), e["value"].alias("value"), i.alias("i")))
-    last = F.filter(
-        idx,
-        lambda e: ~F.exists(idx, lambda o: (o["key"] == e["key"]) & (o["i"] > e["i"])),
+    last = _last_of_each_key(
+        F.transform(entries, lambda e, i: F.struct(e["key"].alias("key"), i.alias("i"), e["value"].alias("value")))
     )
     return F.transform(last, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
 
 
 def decode_object_types(text: str | Column) -> Column:
-    """Top-level ``(key, type)`` entries of a JSON object, last repeat winning.
+    """Top-level ``(key, type)`` entries of a JSON object by key, last repeat winning.
 
     type is one of array, boolean, null, number, object, string, read from
     the parsed value. A document whose nested values cannot be typed this way
@@ -193,17 +198,13 @@ def decode_object_types(text: str | Column) -> Column:
         F.map_entries(typed),
         lambda e, i: F.struct(
             e["key"].alias("key"),
+            i.alias("i"),
             F.when(e["value"].isNull(), F.lit("null"))
             .otherwise(kind_of_schema(F.schema_of_variant(e["value"])))
             .alias("type"),
-            i.alias("i"),
         ),
     )
-    t_last = F.filter(
-        t_entries,
-        lambda e: ~F.exists(t_entries, lambda o: (o["key"] == e["key"]) & (o["i"] > e["i"])),
-    )
-    from_variant = F.transform(t_last, lambda e: F.struct(e["key"].alias("key"), e["type"].alias("type")))
+    from_variant = F.transform(_last_of_each_key(t_entries), lambda e: F.struct(e["key"].alias("key"), e["type"].alias("type")))
 
     def kind_of_text(v: Column) -> Column:
         t = F.trim(v)
@@ -220,6 +221,37 @@ def decode_object_types(text: str | Column) -> Column:
     return F.when(typed.isNotNull(), from_variant).otherwise(from_text)
 
 
+# Variant types that a JSON value may have to fit a map's value type.
+_FITS = {
+    "bigint": r"^BIGINT$",
+    "double": r"^(BIGINT|DECIMAL.*|DOUBLE|FLOAT)$",
+    "boolean": r"^BOOLEAN$",
+    "string": r"^STRING$",
+}
+
+
+def decode_typed_map(text: str | Column, value_type: str) -> Column:
+    """``(key, value)`` entries of a JSON object whose values all have ``value_type``.
+
+    ``value_type`` is bigint (whole numbers within 64 bits, written without
+    fraction or exponent), double, boolean or string. A JSON null fits every
+    type; of a repeated key only the last value counts. Null for text that
+    isn't one object, or with any value of another type.
+    """
+    fits = _FITS[value_type]
+    parsed = F.when(is_one_value(text), F.from_json(_col(text), T.MapType(T.StringType(), T.VariantType()), DECODE_OPTIONS))
+    typed = F.transform(
+        F.map_entries(parsed),
+        lambda e, i: F.struct(
+            e["key"].alias("key"), i.alias("i"),
+            F.try_variant_get(e["value"], "$", value_type).alias("value"),
+            F.coalesce(e["value"].isNull() | F.is_variant_null(e["value"]) | F.schema_of_variant(e["value"]).rlike(fits), F.lit(False)).alias("fits"),
+        ),
+    )
+    last = _last_of_each_key(typed)
+    return F.when(F.forall(last, lambda e: e["fits"]), F.transform(last, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value"))))
+
+
 # ---- bytes -------------------------------------------------------------------
 
 UTF8_BOM = bytes.fromhex("efbbbf")

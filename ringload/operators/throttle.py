@@ -4,32 +4,60 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+BUFFER_BYTES = 1 << 20
 
-def throttle(df: DataFrame, mbits_per_sec: float, concurrent_tasks: int, sent=None) -> DataFrame:
+
+def task_slots(spark: SparkSession) -> int | None:
+    """How many tasks the session can run at once; None where that isn't known.
+
+    It isn't on a cluster that grows by itself, or if a default parallelism
+    is set, which hides the number of cores.
+    """
+    conf = spark.sparkContext.getConf()
+    if conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true" or conf.contains("spark.default.parallelism"):
+        return None
+    # Executors that are still starting don't count as cores yet.
+    asked = int(conf.get("spark.executor.instances", "0")) * int(conf.get("spark.executor.cores", "1"))
+    return max(1, max(spark.sparkContext.defaultParallelism, asked) // int(conf.get("spark.task.cpus", "1")))
+
+
+def sends(batch, buffer_bytes: int):
+    """Cut a batch into pieces of at most ``buffer_bytes``; a larger row goes alone."""
+    if batch.num_rows < 2 or batch.nbytes <= buffer_bytes:
+        yield batch
+        return
+    half = batch.num_rows // 2
+    yield from sends(batch.slice(0, half), buffer_bytes)
+    yield from sends(batch.slice(half), buffer_bytes)
+
+
+def throttle(df: DataFrame, mbits_per_sec: float, concurrent_tasks: int, sent=None, buffer_bytes: int = BUFFER_BYTES) -> DataFrame:
     """Pace every partition so that all of them together stay under a cap.
 
     The cap (``mbits_per_sec``, 1 Mbit = 10**6 bits) is for the whole table,
     so each task gets ``cap / concurrent_tasks``, where ``concurrent_tasks``
-    bounds how many write tasks can run at once (the partition count always
-    does). A task holding ``b`` bytes then needs at least ``b / (cap / w)``
+    bounds how many write tasks can run at once: the smaller of the partition
+    count and the cluster's :func:`task_slots`. A task holding ``b`` bytes then needs at least ``b / (cap / w)``
     seconds, and the slowest task at least the table's bytes over the cap.
 
-    Rows pass as Arrow batches in their existing order; the bytes counted are
-    the batches' buffers. Empty partitions send nothing and do not wait.
+    Rows pass as Arrow batches of at most ``buffer_bytes`` in their existing
+    order; the bytes counted are the batches' buffers. Empty partitions send nothing and do not wait.
     ``sent``, a Spark accumulator, receives the bytes that passed.
     """
     if mbits_per_sec is None or mbits_per_sec <= 0:
         raise ValueError("mbits_per_sec must be positive")
     if concurrent_tasks <= 0:
         raise ValueError("concurrent_tasks must be positive")
+    if buffer_bytes <= 0:
+        raise ValueError("buffer_bytes must be positive")
     bytes_per_sec = float(mbits_per_sec) * 1e6 / 8.0 / int(concurrent_tasks)
 
     def pace(batches):
         start = None
         total = 0
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in sends(whole, buffer_bytes)):
             if start is None:
                 start = time.monotonic()
             total += batch.nbytes

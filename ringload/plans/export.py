@@ -34,7 +34,7 @@ from ringload.operators.layout import (
     spread_over,
 )
 from ringload.operators.normalize import normalize_rows
-from ringload.operators.throttle import throttle
+from ringload.operators.throttle import BUFFER_BYTES, task_slots, throttle
 from ringload.plans.keyed_table import (
     LOAD_TS,
     KeyedTable,
@@ -85,6 +85,8 @@ def export_frame(
     sent_bytes=None,
     input_partitions: int | None = None,
     token_bounds: Sequence[int] | None = None,
+    buffer_bytes: int = BUFFER_BYTES,
+    most_tasks: int | None = None,
 ) -> LoadResult:
     """Export one input (a DataFrame named by ``input_uri``) into ``target``.
 
@@ -92,7 +94,10 @@ def export_frame(
     each sorted by the first column, or one partition per token range),
     ``batched`` (``writers`` round-robin writers, no sort) or ``stream`` (a
     micro-batch written in its own partitioning, sorted by the first column).
-    With a rate cap, ``sent_bytes`` (an accumulator) receives the bytes sent.
+    With a rate cap, rows leave in sends of at most ``buffer_bytes``,
+    ``sent_bytes`` (an accumulator) receives the bytes sent, and the cap is
+    shared by the tasks that can run at once: ``most_tasks``, or what the
+    session's cores allow. Name it for a cluster that grows by itself.
     ``input_partitions``, when ``df`` is a file scan with row-wise steps only,
     lets the bulk layout merge scan splits instead of shuffling.
     ``token_bounds`` (ascending lower bounds) writes one file per token range.
@@ -102,6 +107,8 @@ def export_frame(
         raise ValueError("mode must be 'bulk', 'batched' or 'stream'")
     if mbits_per_sec is not None and mbits_per_sec <= 0:
         raise ValueError("mbits_per_sec must be positive")
+    if buffer_bytes <= 0:
+        raise ValueError("buffer_bytes must be positive")
     kt = KeyedTable(spark, target)
     input_uri = normalize_input_uri(input_uri)
     load_id = load_id_for(input_uri)
@@ -139,7 +146,8 @@ def export_frame(
             laid_out = sort_within_partitions_by_first_column(spread_over(rows, n, input_partitions))
             concurrent = n
     if mbits_per_sec is not None:
-        laid_out = throttle(laid_out, mbits_per_sec, concurrent, sent=sent_bytes)
+        concurrent = min(concurrent, most_tasks or task_slots(spark) or concurrent)
+        laid_out = throttle(laid_out, mbits_per_sec, concurrent, sent=sent_bytes, buffer_bytes=buffer_bytes)
     return kt.write_load(laid_out, load_id, input_uri)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringload import cli
 from ringload.functions.json import (
     STATUS_ERROR,
     STATUS_NULL,
@@ -12,9 +13,11 @@ from ringload.functions.json import (
     decode_object_entries,
     decode_object_types,
     decode_strict,
+    decode_typed_map,
     decode_with_status,
+    is_null_text,
 )
-from ringload.session import table_path
+from ringload.session import fresh_dir, table_path
 from ringload.sources.parquet import scan_parquet
 
 KM_SCHEMA = "k int, m string"
@@ -79,4 +82,27 @@ def json_key_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def json_decode_typed_map(spark: SparkSession, sf_dir: str, value_type: str = "bigint", quarantine: str | None = None) -> DataFrame:
+    """One row per (payload, key) of bodies whose values all have ``value_type`` (or are null).
+
+    Bodies that are malformed or hold any other value go whole to the
+    ``quarantine`` folder with their payload_id; null and empty ones are left out.
+    """
+    decoded = payloads(spark, sf_dir).select("payload_id", "body", decode_typed_map("body", value_type).alias("entries"))
+    refused = decoded.where(F.col("entries").isNull() & ~is_null_text("body"))
+    refused.select("payload_id", "body").write.parquet(quarantine or fresh_dir(spark, "json_decode_typed_map"))
+    return decoded.select("payload_id", F.explode("entries").alias("e")).select("payload_id", "e.key", "e.value")
+
+
+def append_by_connector(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Append payloads through a named output format by the command line's ``append``, and read the target back."""
+    target = target or fresh_dir(spark, "append_by_connector")
+    command = ["append", "--input", table_path(sf_dir, "payloads"), "--markers", f"{target}/markers", "--keys", "payload_id",
+               "--format", "parquet", "--option", f"path={target}/rows"]
+    cli.run(spark, cli.build_parser().parse_args(command))
+    return spark.read.format("parquet").load(f"{target}/rows")
+
+
 JSON_DECODE_SQL = "select distinct event_id, cast(json_extract(props, '$.k') as bigint) as k from events"
+
+APPEND_BY_CONNECTOR_SQL = "select * from payloads"

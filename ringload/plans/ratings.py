@@ -463,3 +463,82 @@ with k as (select distinct user_id, item_id from ratings),
 select user_id, rows, rows / (select count(*) from k) as share from u
 where rows / (select count(*) from k) > 0.01
 """
+
+
+def ratings_delta_export(spark: SparkSession, sf_dir: str, since: int = RATINGS_AS_OF - DAY_SECONDS, until: int = RATINGS_AS_OF,
+                         ttl: int = RATINGS_TTL, target: str | None = None) -> DataFrame:
+    """What changed in the live ratings table between two times, exported as one load.
+
+    A key is ``added``, ``removed`` (its other columns are null) or
+    ``replaced`` by another write. A copy of the table that applies these rows
+    holds what the table holds at ``until``. Running it again for the same
+    times and target exports nothing.
+    """
+    path = table_path(sf_dir, "ratings")
+    target = target or fresh_dir(spark, "ratings_delta_export")
+
+    def live(at: int) -> DataFrame:
+        return latest_by_key(_expire_by_ttl(ratings(spark, sf_dir).where(F.col("write_ts") <= at), "write_ts", ttl, at), RATING_KEYS, RATING_ORDER)
+
+    before = live(since).select(*RATING_KEYS, F.col("rating_id").alias("old_id"))
+    change = F.when(F.col("old_id").isNull(), "added").when(F.col("rating_id").isNull(), "removed").otherwise("replaced")
+    changes = live(until).join(before, list(RATING_KEYS), "full").where("not rating_id <=> old_id").select(
+        *RATING_KEYS, change.alias("change"), "rating_id", "rating", "event_ts", "write_ts", "seq", "source", "props"
+    )
+    export_frame(changes, f"{path}#changes={since}-{until}", target, keys=RATING_KEYS, keyspace="ratings", table="changes", mode="stream")
+    return KeyedTable(spark, target).stored()
+
+
+RATINGS_DELTA_EXPORT_SQL = """
+with before as (
+  select * from (select * from ratings where write_ts <= 1774915200
+    qualify row_number() over (partition by user_id, item_id order by write_ts desc, seq desc, rating_id desc) = 1)
+  where write_ts + 604800 > 1774915200
+),
+after as (
+  select * from (select * from ratings where write_ts <= 1775001600
+    qualify row_number() over (partition by user_id, item_id order by write_ts desc, seq desc, rating_id desc) = 1)
+  where write_ts + 604800 > 1775001600
+)
+select coalesce(a.user_id, b.user_id), coalesce(a.item_id, b.item_id),
+  case when b.rating_id is null then 'added' when a.rating_id is null then 'removed' else 'replaced' end,
+  a.rating_id, a.rating, a.event_ts, a.write_ts, a.seq, a.source, a.props
+from after a full join before b on a.user_id = b.user_id and a.item_id = b.item_id
+where a.rating_id is distinct from b.rating_id
+"""
+
+
+def likes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct writes that rate an item from 4 to 5."""
+    liked = ratings(spark, sf_dir).where("rating between 4 and 5")
+    return liked.select("rating_id", "user_id", "item_id", "event_ts", "seq").distinct()
+
+
+def next_liked_items(spark: SparkSession, sf_dir: str, k: int = 10, target: str | None = None) -> DataFrame:
+    """For each item, the ``k`` items that users most often liked next, exported by (item_id, position).
+
+    Likes follow each other within a user's day; a second, short pass joins
+    the last like of a day to the first of the user's next one. So no task
+    holds all likes of a user who has very many.
+    """
+    at = F.struct("event_ts", "seq")
+    dated = likes(spark, sf_dir).withColumn("day", F.floor(F.unix_seconds("event_ts") / DAY_SECONDS))
+    within = dated.select("item_id", F.lead("item_id").over(Window.partitionBy("user_id", "day").orderBy("event_ts", "seq")).alias("next_item_id"))
+    days = dated.groupBy("user_id", "day").agg(F.min_by("item_id", at).alias("first"), F.max_by("item_id", at).alias("last"))
+    across = days.select(F.col("last").alias("item_id"), F.lead("first").over(Window.partitionBy("user_id").orderBy("day")).alias("next_item_id"))
+    pairs = within.union(across).where("item_id <> next_item_id").groupBy("item_id", "next_item_id").agg(F.count("*").alias("times"))
+    position = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("times"), "next_item_id"))
+    top = pairs.withColumn("position", position).where(F.col("position") <= k).select("item_id", "position", "next_item_id", "times")
+    target = target or fresh_dir(spark, "next_liked_items")
+    export_frame(top, f"{table_path(sf_dir, 'ratings')}#next_liked", target, keys=("item_id", "position"), keyspace="ratings",
+                 table="next_liked", mode="stream")
+    return KeyedTable(spark, target).read()
+
+
+NEXT_LIKED_ITEMS_SQL = """
+with l as (select distinct rating_id, user_id, item_id, event_ts, seq from ratings where rating between 4 and 5),
+n as (select item_id, lead(item_id) over (partition by user_id order by event_ts, seq) as next_item_id from l),
+p as (select item_id, next_item_id, count(*) as times from n where item_id <> next_item_id group by all)
+select item_id, row_number() over (partition by item_id order by times desc, next_item_id) as position, next_item_id, times
+from p qualify position <= 10
+"""

@@ -14,10 +14,13 @@ from ringload.functions.json import encode
 from ringload.operators.normalize import normalize_rows as _normalize_rows
 from ringload.operators.normalize import violations
 from ringload.operators.tokens import layout_by_token as _layout_by_token
+from ringload.operators.ttl import expire_by_ttl as _expire_by_ttl
+from ringload.operators.upsert import latest_by_key
 from ringload.plans.configs import configs, with_signature
 from ringload.plans.export import export_bulk as _export_bulk
 from ringload.plans.export import export_frame
 from ringload.plans.keyed_table import KeyedTable
+from ringload.plans.ratings import likes
 from ringload.session import fresh_dir, table_path
 from ringload.sources.parquet import input_bytes, scan_parquet
 
@@ -212,3 +215,65 @@ select c.config_id,
 from c left join p using (config_id) left join catalog k on k.item_id = p.item_id
 group by c.config_id
 """
+
+
+def recs_hit_rate(spark: SparkSession, sf_dir: str, live_for: int = RECS_TTL) -> DataFrame:
+    """Per model signature: how often a user came to like a recommended item while the list was live.
+
+    A list is hit at the positions whose item its user likes within
+    ``live_for`` seconds after its write; ``mrr`` is the mean of 1 / its first
+    hit position, 0 without one. A semi-join finds the positions, so repeated
+    likes don't multiply rows.
+    """
+    lists = user_recs(spark, sf_dir).select("batch_row", "user_id", "config_id", "write_ts", "items").dropDuplicates(["batch_row"])
+    ranked = lists.select("batch_row", "user_id", "write_ts", F.posexplode("items").alias("at", "element")).select(
+        "batch_row", "user_id", "write_ts", "at", item_id_of(F.col("element")).alias("item_id")
+    )
+    liked = likes(spark, sf_dir).select("user_id", "item_id", F.unix_micros("event_ts").alias("liked_at"))
+    r, like = ranked.alias("r"), liked.alias("l")
+    in_time = F.expr(f"l.liked_at > r.write_ts * 1000000 and l.liked_at < (r.write_ts + {int(live_for)}) * 1000000")
+    same = (F.col("r.user_id") == F.col("l.user_id")) & (F.col("r.item_id") == F.col("l.item_id"))
+    hits = r.join(like, same & in_time, "left_semi").groupBy("batch_row").agg((1 / (F.min("at") + 1)).alias("hit"))
+    signatures = with_signature(configs(spark, sf_dir)).select("config_id", "signature")
+    return lists.select("batch_row", "config_id").join(hits, "batch_row", "left").join(signatures, "config_id").groupBy("signature").agg(
+        F.count("*").alias("lists"), F.count("hit").alias("lists_hit"),
+        (F.count("hit") / F.count("*")).alias("hit_rate"), F.avg(F.coalesce("hit", F.lit(0.0))).alias("mrr"),
+    )
+
+
+def recs_documents(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """One JSON document per user of all live recommendation lists with catalog titles, exported by user_id.
+
+    Lists come by config_id and keep the order of their items; elements that
+    name no item are left out, and an item without a title has a null one.
+    """
+    live = latest_by_key(_expire_by_ttl(user_recs(spark, sf_dir), "write_ts", RECS_TTL, RECS_AS_OF), REC_KEYS, REC_ORDER)
+    titles = scan_parquet(spark, table_path(sf_dir, "catalog")).select(F.col("item_id").alias("id"), "title")
+    items = live.select(*REC_KEYS, F.posexplode("items").alias("at", "element")).select(*REC_KEYS, "at", item_id_of(F.col("element")).alias("id"))
+    named = items.where("id is not null").join(titles, "id", "left").groupBy(*REC_KEYS).agg(
+        F.array_sort(F.collect_list(F.struct("at", "id", "title"))).alias("found")
+    )
+    found = F.coalesce(F.transform("found", lambda i: F.struct(i["id"].alias("id"), i["title"].alias("title"))), F.array())
+    lists = live.select(*REC_KEYS, "label").join(named, list(REC_KEYS), "left").select(
+        "user_id", F.struct(F.col("config_id").alias("config"), "label", found.alias("items")).alias("list")
+    )
+    docs = lists.groupBy("user_id").agg(F.count("*").alias("lists"), F.array_sort(F.collect_list("list")).alias("all")).select(
+        "user_id", "lists", encode(F.struct(F.col("user_id").alias("user"), F.col("all").alias("lists"))).alias("document")
+    )
+    target = target or fresh_dir(spark, "recs_documents")
+    export_frame(docs, f"{table_path(sf_dir, 'user_recs')}#documents", target, keys=("user_id",), keyspace="recs", table="documents", mode="stream")
+    return KeyedTable(spark, target).read()
+
+
+RECS_HIT_RATE_SQL = """
+with lists as (select * from user_recs qualify row_number() over (partition by batch_row) = 1),
+i as (select batch_row, user_id, write_ts, unnest(items) as element, generate_subscripts(items, 1) as position from lists),
+h as (
+  select batch_row, min(position) as position from i join ratings r
+    on r.user_id = i.user_id and regexp_full_match(element, 'it-[0-9]+') and r.item_id = try_cast(substr(element, 4) as bigint)
+  where rating between 4 and 5 and epoch_us(event_ts) > i.write_ts * 1000000 and epoch_us(event_ts) < (i.write_ts + 604800) * 1000000
+  group by batch_row
+)
+select config_id, count(*) as lists, count(position) as lists_hit, sum(coalesce(1 / position, 0)) as reciprocal
+from lists left join h using (batch_row) where config_id in (select config_id from als_configs) group by config_id
+"""

@@ -6,6 +6,8 @@ row data is always read and written by Spark itself.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -31,13 +33,28 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
-    """Create a small text file; fails if it exists unless ``overwrite``."""
+    """Create a small text file; fails if it exists unless ``overwrite``.
+
+    The text is written under a hidden name first and renamed when complete,
+    so no reader meets half a file and a crash leaves none under ``path``.
+    """
     fs, p = _path(spark, path)
-    out = fs.create(p, overwrite)
+    jvm = spark.sparkContext._jvm
+    hidden = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(hidden, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE if overwrite else rename.NONE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(fs.makeQualified(hidden), fs.makeQualified(p), how)
+    except Exception:
+        fs.delete(hidden, False)
+        raise
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringload.operators.upsert import latest_by_key
 from ringload.plans.keyed_table import KeyedTable
 from ringload.plans.ratings import RATING_KEYS, RATING_ORDER
 from ringload.plans.recs import REC_KEYS, REC_ORDER, RECS_AS_OF, RECS_TTL
@@ -104,17 +103,18 @@ def stream_dedupe_ratings(spark: SparkSession, sf_dir: str, target: str | None =
     return spark.read.parquet(f"{target}/out")
 
 
-HOURLY_KEYS = ("hour", "source")
+HOURLY_KEYS = ("hour", "source_key")
 
 
-def hourly_writes_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         files_per_batch: int | None = None) -> None:
+def hourly_writes_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
+                         files_per_batch: int | None = None) -> KeyedTable:
     """Distinct writes per event hour and normalized source, updated per batch.
 
     Copies are dropped by rating_id first, then a streaming count per (hour,
     source) runs in update mode with no watermark, so rows that are days late
-    still land in their own hour. Every batch appends its updated counters
-    with the batch id; the newest batch's counter of a key is its count.
+    still land in their own hour. Every batch upserts its updated counters;
+    counters only grow, so the greatest is the latest. Keys can't be null:
+    ``source_key`` is empty for a null source and ``=<source>`` for others.
     """
     use_disk_backed_state(spark)
     rows = table_stream(spark, source, files_per_batch).dropDuplicates(["rating_id"])
@@ -122,28 +122,28 @@ def hourly_writes_stream(spark: SparkSession, source: str, out: str, checkpoint:
     hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("event_ts")) / 3600) * 3600)
     counts = rows.groupBy(
         hour.alias("hour"),
-        F.lower(F.trim("source")).alias("source"),
+        F.coalesce(F.concat(F.lit("="), F.lower(F.trim("source"))), F.lit("")).alias("source_key"),
     ).agg(F.count(F.lit(1)).alias("writes"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out)
-
     run_available(
-        counts.writeStream.outputMode("update").foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
+        upsert_stream(
+            counts, target, checkpoint, name="hourly_writes", keys=HOURLY_KEYS, order_by=("writes",),
+            keyspace="ratings", table="hourly_writes", compact_every=COMPACT_EVERY,
+        ).outputMode("update")
     )
+    return KeyedTable(spark, target)
 
 
-def hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The current counter per (hour, source): the one from the newest batch."""
-    updates = spark.read.parquet(out)
-    return latest_by_key(updates, HOURLY_KEYS, ["batch_id"]).select("hour", "source", "writes")
+def hourly_counts(table: KeyedTable) -> DataFrame:
+    """The current counter per (hour, source)."""
+    source = F.when(F.col("source_key") != "", F.expr("substring(source_key, 2)"))
+    return table.read().select("hour", source.alias("source"), "writes")
 
 
 def stream_hourly_writes(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     target = target or fresh_dir(spark, "stream_hourly_writes")
-    hourly_writes_stream(spark, table_path(sf_dir, "ratings"), f"{target}/updates", f"{target}/_checkpoint")
-    return hourly_counts(spark, f"{target}/updates")
+    return hourly_counts(
+        hourly_writes_stream(spark, table_path(sf_dir, "ratings"), f"{target}/table", f"{target}/_checkpoint")
+    )
 
 
 def recs_stream(spark: SparkSession, source: str, target: str, checkpoint: str,

@@ -7,8 +7,9 @@ the batch names the folders its files came from (a short list: one row per
 folder), and every folder that is finished gets a bulk export. Exports are
 idempotent per input and target (completion markers), so a replayed batch or
 a restart exports nothing twice. A folder seen before it was finished stays
-on a small pending list in the checkpoint folder and is retried by the next
-batch or run.
+on a small pending list in the checkpoint folder. Every batch and the start of
+every run look at that list again, so a folder is exported once its
+``_SUCCESS`` is there, even if no new data file ever arrives.
 """
 
 from __future__ import annotations
@@ -58,8 +59,7 @@ def export_new_loads(
         .select(F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("folder"))
     )
 
-    def export_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = {r["folder"] for r in batch.distinct().collect()}
+    def export_finished(seen: set[str]) -> None:
         todo = seen | _read_pending(spark, checkpoint)
         ready = sorted(f for f in todo if fs.exists(spark, f"{f}/_SUCCESS"))
         waiting = todo - set(ready)
@@ -68,8 +68,13 @@ def export_new_loads(
             export_bulk(spark, ready[0], target, **export_kwargs)
         with ThreadPoolExecutor(max_workers=parallel_exports) as pool:
             list(pool.map(lambda f: export_bulk(spark, f, target, **export_kwargs), ready[1:]))
-        _write_pending(spark, checkpoint, waiting)
+        if todo:
+            _write_pending(spark, checkpoint, waiting)
+
+    def export_batch(batch: DataFrame, batch_id: int) -> None:
+        export_finished({r["folder"] for r in batch.distinct().collect()})
 
+    export_finished(set())
     q = (
         files.writeStream.foreachBatch(export_batch)
         .option("checkpointLocation", checkpoint)

@@ -45,6 +45,10 @@ CASES = [
     (streaming.stream_upsert_ratings, ratings.UPSERT_RATINGS_SQL),
     (streaming.stream_dedupe_ratings, ratings.DEDUPE_EXACT_ROWS_SQL),
     (streaming.stream_hourly_writes, streaming.STREAM_HOURLY_WRITES_SQL),
+    (export_log.throttle_rate_report, export_log.THROTTLE_RATE_REPORT_SQL),
+    (ratings.ratings_delta_export, ratings.RATINGS_DELTA_EXPORT_SQL),
+    (ratings.next_liked_items, ratings.NEXT_LIKED_ITEMS_SQL),
+    (payloads.append_by_connector, payloads.APPEND_BY_CONNECTOR_SQL),
 ]
 
 

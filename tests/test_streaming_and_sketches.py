@@ -3,7 +3,10 @@
 from pyspark.sql import functions as F
 
 from ringload.plans import export_log, ratings, recs
+from ringload.plans.keyed_table import KeyedTable
+from ringload.sources import fs
 from ringload.streaming import jobs
+from ringload.streaming.new_loads import export_new_loads
 from tests.helpers import duck_rows, spark_rows
 
 
@@ -35,8 +38,22 @@ def test_stream_dedupe_across_batches(spark, sf001, scratch, duck):
 
 def test_stream_hourly_counts_in_batches(spark, sf001, scratch, duck):
     src = _split_input(spark, sf001, scratch)
-    jobs.hourly_writes_stream(spark, src, f"{scratch}/upd", f"{scratch}/ckpt", files_per_batch=2)
-    assert spark_rows(jobs.hourly_counts(spark, f"{scratch}/upd")) == duck_rows(duck, jobs.STREAM_HOURLY_WRITES_SQL)
+    for _ in range(2):  # the second run resumes from the checkpoint and finds nothing new
+        table = jobs.hourly_writes_stream(spark, src, f"{scratch}/table", f"{scratch}/ckpt", files_per_batch=2)
+        assert spark_rows(jobs.hourly_counts(table)) == duck_rows(duck, jobs.STREAM_HOURLY_WRITES_SQL)
+
+
+def test_folder_finished_late_is_exported_without_new_files(spark, scratch):
+    def run():
+        export_new_loads(spark, f"{scratch}/in", f"{scratch}/table", f"{scratch}/ckpt", keys=("id",))
+        return KeyedTable(spark, f"{scratch}/table")
+
+    for name, start in (("a", 0), ("b", 10)):
+        spark.range(start, start + 10).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", name == "a").parquet(f"{scratch}/in/{name}")
+    assert run().read().count() == 10
+    fs.write_text(spark, f"{scratch}/in/b/_SUCCESS", "")
+    assert run().read().count() == 20
+    assert run().stored().count() == 20
 
 
 def test_approx_distinct_keys_within_5pct(spark, sf001, duck):
