@@ -77,7 +77,7 @@ def export_frame(
     properties: Mapping[str, str] | None = None,
     nulls: str = "keep",
     mode: str = "bulk",
-    n_bytes: int = 0,
+    n_bytes: int | None = None,
     target_mib: int = DEFAULT_TARGET_MIB,
     writers: int = DEFAULT_WRITERS,
     mbits_per_sec: float | None = None,
@@ -91,7 +91,8 @@ def export_frame(
     """Export one input (a DataFrame named by ``input_uri``) into ``target``.
 
     ``mode``: ``bulk`` (one partition per whole ``target_mib`` of ``n_bytes``,
-    each sorted by the first column, or one partition per token range),
+    each sorted by the first column, or one partition per token range; without
+    ``n_bytes`` the rows stay in the partitions they come in),
     ``batched`` (``writers`` round-robin writers, no sort) or ``stream`` (a
     micro-batch written in its own partitioning, sorted by the first column).
     With a rate cap, rows leave in sends of at most ``buffer_bytes``,
@@ -124,12 +125,11 @@ def export_frame(
     if mode == "batched":
         laid_out = repartition_writers(rows, writers)
         concurrent = writers
-    elif mode == "stream":
-        # A micro-batch arrives already partitioned (by the upsert's shuffle).
+    elif mode == "stream" or (n_bytes is None and not token_bounds and not token_ranges):
+        # A micro-batch arrives already partitioned (by the upsert's shuffle), and so does a computed result.
         laid_out = sort_within_partitions_by_first_column(rows)
         concurrent = max(spark.sparkContext.defaultParallelism, 1)
     else:
-        n = partitions_for_bytes(n_bytes, target_mib)
         if token_bounds:
             from ringload.operators.tokens import layout_by_token_bounds
 
@@ -143,8 +143,8 @@ def export_frame(
             laid_out = laid_out.drop("token", "range_id")
             concurrent = token_ranges
         else:
-            laid_out = sort_within_partitions_by_first_column(spread_over(rows, n, input_partitions))
-            concurrent = n
+            concurrent = partitions_for_bytes(n_bytes, target_mib)
+            laid_out = sort_within_partitions_by_first_column(spread_over(rows, concurrent, input_partitions))
     if mbits_per_sec is not None:
         concurrent = min(concurrent, most_tasks or task_slots(spark) or concurrent)
         laid_out = throttle(laid_out, mbits_per_sec, concurrent, sent=sent_bytes, buffer_bytes=buffer_bytes)

@@ -317,6 +317,5 @@ def als_recommend_top_k(spark: SparkSession, sf_dir: str, k: int = TOP_K,
         out, f"model:{row['signature']}", target, keys=("user_id", "position"), keyspace="recs",
         table="top_k", ttl=RECS_TTL, properties={"model_signature": row["signature"],
                                                  "config_id": str(row["config_id"])},
-        n_bytes=0,
     )
     return KeyedTable(spark, target).read()

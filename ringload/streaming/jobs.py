@@ -20,15 +20,21 @@ from ringload.sources import fs
 from ringload.streaming.keyed_sink import upsert_stream
 
 
+BYTES_PER_BATCH = 64 << 30
+
+
 def table_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file or folder read as a stream with the stored schema.
 
-    A single file is watched through its folder, filtered to its name.
+    A single file is watched through its folder, filtered to its name. A
+    backlog is read in batches of ``files_per_batch`` files, else 64 GiB.
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     if fs.is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
