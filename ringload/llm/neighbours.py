@@ -1,12 +1,14 @@
 """Near-duplicate vectors by NN-descent.
 
-Every vector keeps a short list of neighbours. The first lists come from
+Equal vectors are compared once, with the number of their copies. Every
+distinct vector keeps a short list of neighbours. The first lists come from
 vectors that random hyperplanes put side by side; then, round after round,
 the neighbours of each vector are introduced to each other, and better ones
-replace worse. Lists full of links stand for more links than they hold, so
-links are counted over whole components, in blocks. Before the result is
-given, a sample of vectors is compared with all others; further rounds follow
-while too many of its links lead out of the components found.
+replace worse. Before the result is given, a sample of vectors is compared
+with all others; while too many of its links lead out of the components found,
+lists full of links get twice the room and further rounds follow. A full list
+stands for more links than it holds, so links are counted over whole
+components, in blocks.
 """
 
 from __future__ import annotations
@@ -96,34 +98,38 @@ def _introduced(least: float):
 
 
 def _counted(least: float):
-    """Blocks of vectors to the number of links each has within the block or across the pair of blocks."""
+    """Blocks of vectors to the number of links each has within the block or across the pair of blocks.
+
+    All copies of a linked vector count, and so do the vector itself and its own copies.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "unit"):
             unit, side, vectors = table["unit"].to_numpy(), table["side"].to_numpy(), matrix(table["vector"])
+            copies = table["copies"].to_numpy()
             counts = np.zeros(len(unit), np.int64)
             cuts = np.flatnonzero(np.r_[True, unit[1:] != unit[:-1], True])
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 link = vectors[a:b] @ vectors[a:b].T >= least
                 own = side[a:b]
                 link &= (own[:, None] == 0) | (own[:, None] != own[None, :])
-                np.fill_diagonal(link, False)
-                counts[a:b] = link.sum(1)
+                counts[a:b] = link @ copies[a:b]
             yield pa.RecordBatch.from_arrays([table["id"].combine_chunks(), pa.array(counts)], ["id", "n"])
 
     return run
 
 
-def _kept(edges: DataFrame, least: float) -> DataFrame:
-    """The best neighbours of each vector; among links, any."""
+def _kept(edges: DataFrame, least: float, room: int = NEIGHBOURS) -> DataFrame:
+    """The best neighbours of each vector; among links, any. Lists full of links may hold ``room`` of them."""
     order = F.when(F.col("likeness") >= least, F.lit(2.0) + F.pmod(F.xxhash64("a", "b"), F.lit(1000)) / 1000).otherwise(F.col("likeness"))
     ranked = edges.groupBy("a", "b").agg(F.max("likeness").alias("likeness")).withColumn(
         "nth", F.row_number().over(Window.partitionBy("a").orderBy(F.desc(order), "b"))
     )
-    return ranked.where(F.col("nth") <= NEIGHBOURS).drop("nth")
+    linked = F.col("likeness") >= least
+    return ranked.where((F.col("nth") <= NEIGHBOURS) | (linked & (F.col("nth") <= room))).drop("nth")
 
 
-def _descended(edges: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
+def _descended(edges: DataFrame, vectors: DataFrame, least: float, room: int) -> DataFrame:
     """One round: introduce to each other all vectors that list, or are listed by, the same vector."""
     both = edges.select(F.col("a").alias("w"), F.col("b").alias("v")).union(edges.select("b", "a")).distinct()
     # A vector that very many list has its company split into several rounds of introductions.
@@ -133,7 +139,7 @@ def _descended(edges: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
         seated.join(vectors, seated["v"] == vectors["id"]).select("unit", "v", "vector")
         .repartition("unit").sortWithinPartitions("unit").mapInArrow(_introduced(least), "a long, b long, likeness double")
     )
-    return saved(_kept(edges.unionByName(met), least), "neighbours")
+    return saved(_kept(edges.unionByName(met), least, room), "neighbours")
 
 
 def recall(vectors: DataFrame, found: DataFrame, least: float, sample: int = 256) -> float:
@@ -176,27 +182,38 @@ def linked_vectors(df: DataFrame, least: float = 0.9, rounds: int = 3, wanted_re
     rows = df.select(F.col("vec_id").cast("long").alias("vec_id"))
     if sizes is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    vectors = saved(
-        usable.where(F.size("embedding") == sizes["size"]).groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.min("embedding").alias("vector")),
+    # Two hashes of 64 bits name a vector's value.
+    named = saved(
+        usable.where(F.size("embedding") == sizes["size"]).groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.min("embedding").alias("vector"))
+        .withColumns({"value": F.xxhash64("vector"), "value2": F.xxhash64(F.lit(1), "vector")}),
         "vectors",
     )
-    bits = min(40, max(1, round(math.log2(max(sizes["count"], 2) / 64))))
-    coded = vectors.mapInArrow(_coded(bits), vectors.select(F.lit(0).cast("long").alias("code"), "id", "vector").schema)
+    vectors = saved(
+        named.groupBy("value", "value2").agg(F.min("id").alias("id"), F.min("vector").alias("vector"), F.count("*").alias("copies")), "distinct-vectors"
+    )
+    compared = vectors.select("id", "vector")
+    bits = min(40, max(1, round(math.log2(max(vectors.count(), 2) / 64))))
+    coded = compared.mapInArrow(_coded(bits), compared.select(F.lit(0).cast("long").alias("code"), "id", "vector").schema)
     first = coded.repartitionByRange("code", F.xxhash64("id")).sortWithinPartitions("code", F.xxhash64("id"))
     edges = saved(_kept(first.mapInArrow(_side_by_side(least), "a long, b long, likeness double"), least), "neighbours")
+    room = NEIGHBOURS
     for done in range(1, most_rounds + 1):
-        edges = _descended(edges, vectors, least)
+        edges = _descended(edges, compared, least, room)
         if done >= rounds:
             found = saved(components(edges.where(F.col("likeness") >= least).select("a", "b")), "components")
-            if recall(vectors, found, least) >= wanted_recall:
+            if recall(compared, found, least) >= wanted_recall:
                 break
+            room *= 2
     sizes = found.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
     placed = found.join(sizes, "component").select("id", F.inline(meetings("component", "id", "blocks")))
     counts = (
-        placed.join(vectors, "id").select("unit", "side", "id", "vector").repartition("unit").sortWithinPartitions("unit")
-        .mapInArrow(_counted(least), "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
+        placed.join(vectors, "id").select("unit", "side", "id", "vector", "copies").repartition("unit").sortWithinPartitions("unit")
+        .mapInArrow(_counted(least), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    )
+    known = vectors.select("value", "value2", "id", "copies").join(found.join(counts, "id"), "id", "left").select(
+        "value", "value2", (F.coalesce("n", "copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )
-    known = found.join(counts, "id").select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"))
+    known = named.join(known, ["value", "value2"]).select(F.col("id").alias("vec_id"), "n_links", "component_id")
     result = rows.join(known, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )

@@ -81,7 +81,7 @@ def test_packing(docs):
 def test_linked_vectors(spark):
     draw = np.random.default_rng(5)
     base = draw.standard_normal((150, 16))
-    rows = np.vstack([base, base[:40] + 0.05 * draw.standard_normal((40, 16)), base[0] + 0.05 * draw.standard_normal((60, 16))])
+    rows = np.vstack([base, base[:40] + 0.05 * draw.standard_normal((40, 16)), base[0] + 0.05 * draw.standard_normal((60, 16)), base[[5] * 70 + [149]]])
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0]]
     df = spark.createDataFrame([(i, v) for i, v in enumerate([*rows.tolist(), *odd])], "vec_id long, embedding array<double>")
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
