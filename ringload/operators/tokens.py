@@ -21,19 +21,24 @@ def with_token(df: DataFrame, key: str, n_ranges: int | None = None) -> DataFram
     return out
 
 
+def _in_token_order(df: DataFrame, n_parts: int, clustering: Sequence[str]) -> DataFrame:
+    """``n_parts`` even partitions in order of range, token and clustering columns, cut anywhere in that order."""
+    order = ["range_id", "token", *clustering]
+    return df.repartitionByRange(max(int(n_parts), 1), *order).sortWithinPartitions(*order)
+
+
 def layout_by_token(
-    df: DataFrame, key: str, n_ranges: int, clustering: Sequence[str] = ()
+    df: DataFrame, key: str, n_ranges: int, clustering: Sequence[str] = (), n_parts: int | None = None
 ) -> DataFrame:
-    """Rows with ``token`` and ``range_id``, one partition per token range.
+    """Rows with ``token`` and ``range_id``, in ``n_parts`` partitions (default: one per range).
 
-    Partition ``i`` holds exactly range ``i`` (the range id is the partition
-    id, no hashing), sorted by token and then the clustering columns, so the
-    files written from it never overlap in token.
+    Partitions are even in rows whatever the ranges and keys hold: they are
+    cut by range, token and then the clustering columns, so the rows of a hot
+    key spread over several. Write the result with ``partitionBy("range_id")``:
+    each file then holds one range in token order, and files of different
+    ranges never overlap.
     """
-    out = with_token(df, key, n_ranges)
-    return out.repartitionById(int(n_ranges), F.col("range_id")).sortWithinPartitions(
-        "token", *clustering
-    )
+    return _in_token_order(with_token(df, key, n_ranges), n_parts or n_ranges, clustering)
 
 
 def balanced_token_ranges(
@@ -91,20 +96,16 @@ def balanced_token_ranges(
 
 
 def layout_by_token_bounds(
-    df: DataFrame, key: str, lowers: Sequence[int], clustering: Sequence[str] = ()
+    df: DataFrame, key: str, lowers: Sequence[int], clustering: Sequence[str] = (), n_parts: int | None = None
 ) -> DataFrame:
-    """Rows with ``token`` and ``range_id`` for contiguous ranges starting at ``lowers``.
+    """As :func:`layout_by_token`, for contiguous ranges starting at ``lowers``.
 
     ``lowers`` are the ranges' inclusive lower bounds in ascending order (the
     first is the ring's minimum), e.g. from :func:`balanced_token_ranges`. A
-    row's range is the number of later bounds its token reaches; partition
-    ``i`` holds range ``i`` only, sorted by token and the clustering columns.
+    row's range is the number of later bounds its token reaches.
     """
-    out = df.withColumn("token", ring_token(key, df.schema[key].dataType))
+    out = with_token(df, key)
     rid = F.lit(0)
     for b in list(lowers)[1:]:
         rid = rid + (F.col("token") >= F.lit(int(b))).cast("int")
-    out = out.withColumn("range_id", rid.cast("int"))
-    return out.repartitionById(len(lowers), F.col("range_id")).sortWithinPartitions(
-        "token", *clustering
-    )
+    return _in_token_order(out.withColumn("range_id", rid.cast("int")), n_parts or len(lowers), clustering)

@@ -35,6 +35,7 @@ from ringload.operators.layout import (
 )
 from ringload.operators.normalize import normalize_rows
 from ringload.operators.throttle import BUFFER_BYTES, task_slots, throttle
+from ringload.operators.tokens import layout_by_token, layout_by_token_bounds
 from ringload.plans.keyed_table import (
     LOAD_TS,
     KeyedTable,
@@ -101,7 +102,9 @@ def export_frame(
     session's cores allow. Name it for a cluster that grows by itself.
     ``input_partitions``, when ``df`` is a file scan with row-wise steps only,
     lets the bulk layout merge scan splits instead of shuffling.
-    ``token_bounds`` (ascending lower bounds) writes one file per token range.
+    ``token_ranges`` (a number of equal ranges) or ``token_bounds`` (ascending
+    lower bounds) gives files that each hold one range of the first key's
+    tokens, as many as the size asks for.
     """
     spark = df.sparkSession
     if mode not in ("bulk", "batched", "stream"):
@@ -121,33 +124,32 @@ def export_frame(
     require_non_null_keys(rows, spec.keys)
     spec = kt.create_if_absent(spec)
     rows = normalize_rows(rows, nulls)
+    by_token = mode == "bulk" and bool(token_bounds or token_ranges)
+    if by_token and {"token", "range_id"} & set(rows.columns):
+        raise ValueError("a layout by token needs the column names token and range_id")
 
     if mode == "batched":
         laid_out = repartition_writers(rows, writers)
         concurrent = writers
-    elif mode == "stream" or (n_bytes is None and not token_bounds and not token_ranges):
+    elif by_token:
+        concurrent = max(partitions_for_bytes(n_bytes or 0, target_mib), token_ranges or len(token_bounds))
+        lay_out, ranges = (layout_by_token_bounds, token_bounds) if token_bounds else (layout_by_token, token_ranges)
+        laid_out = lay_out(rows, spec.keys[0], ranges, list(spec.keys[1:]), concurrent)
+    elif mode == "stream" or n_bytes is None:
         # A micro-batch arrives already partitioned (by the upsert's shuffle), and so does a computed result.
         laid_out = sort_within_partitions_by_first_column(rows)
         concurrent = max(spark.sparkContext.defaultParallelism, 1)
     else:
-        if token_bounds:
-            from ringload.operators.tokens import layout_by_token_bounds
-
-            laid_out = layout_by_token_bounds(rows, spec.keys[0], token_bounds, list(spec.keys[1:]))
-            laid_out = laid_out.drop("token", "range_id")
-            concurrent = len(token_bounds)
-        elif token_ranges:
-            from ringload.operators.tokens import layout_by_token
-
-            laid_out = layout_by_token(rows, spec.keys[0], token_ranges, list(spec.keys[1:]))
-            laid_out = laid_out.drop("token", "range_id")
-            concurrent = token_ranges
-        else:
-            concurrent = partitions_for_bytes(n_bytes, target_mib)
-            laid_out = sort_within_partitions_by_first_column(spread_over(rows, concurrent, input_partitions))
+        concurrent = partitions_for_bytes(n_bytes, target_mib)
+        laid_out = sort_within_partitions_by_first_column(spread_over(rows, concurrent, input_partitions))
     if mbits_per_sec is not None:
         concurrent = min(concurrent, most_tasks or task_slots(spark) or concurrent)
         laid_out = throttle(laid_out, mbits_per_sec, concurrent, sent=sent_bytes, buffer_bytes=buffer_bytes)
+        if by_token:
+            # Spark can't see that paced rows keep their order.
+            laid_out = laid_out.sortWithinPartitions("range_id", "token", *spec.keys[1:])
+    if by_token:
+        return kt.write_load(laid_out.drop("token"), load_id, input_uri, folder_column="range_id")
     return kt.write_load(laid_out, load_id, input_uri)
 
 

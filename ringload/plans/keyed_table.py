@@ -292,9 +292,13 @@ class KeyedTable:
         input_uri: str,
         attempt: tuple[str, str] | None = None,
         load_ts: int | None = None,
+        folder_column: str | None = None,
     ) -> LoadResult:
         """Write one load's rows (already bound and laid out), then its marker.
 
+        ``folder_column``, a column beyond the table's own, gets a folder per
+        value; readers don't see it.
+
         The marker is created only after Spark committed the files, so a
         failure anywhere before leaves the load invisible.
         """
@@ -307,7 +311,7 @@ class KeyedTable:
         if seconds is not None:
             metrics.append(F.max(seconds).alias("newest"))
         out = rows.withColumn(LOAD_TS, F.lit(load_ts).cast("bigint")).observe(obs, *metrics)
-        out.write.mode("errorifexists").parquet(path)
+        out.write.partitionBy(*([folder_column] if folder_column else [])).mode("errorifexists").parquet(path)
         got = obs.get
         n = int(got.get("rows", 0))
         self.mark(load_id, attempt_id, path, input_uri, n, load_ts, newest_write=got.get("newest"))
@@ -483,7 +487,8 @@ def read_loads(spark: SparkSession, schema: T.StructType, paths: Sequence[str])
         scan = spark.read.schema(part_schema).option("basePath", parent).parquet(parent)
         parts.append(scan.where(F.col(col).isin(values)).select(*schema.fieldNames()))
     if singles:
-        parts.append(spark.read.schema(schema).parquet(*singles))
+        # Folders within a load only separate its files.
+        parts.append(spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*singles))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -381,12 +381,12 @@ def export_ratings_compacted(spark: SparkSession, sf_dir: str, target: str | Non
 
 def export_by_balanced_tokens(spark: SparkSession, sf_dir: str, n_ranges: int = 8,
                               target: str | None = None) -> DataFrame:
-    """Bulk-export ratings with one file per row-balanced token range of user_id.
+    """Bulk-export ratings in row-balanced token ranges of user_id, each in files of its own.
 
-    Equal token ranges give uneven files when one partition key is hot; cutting
-    the ring at balanced bounds keeps every file within ceil(N/n) + M rows (M:
-    the hot key's rows) while files still never overlap in token. Returns, per
-    range, its bounds and the rows written to its file, read back from disk.
+    Equal token ranges are uneven when one partition key is hot; cutting the
+    ring at balanced bounds keeps every range within ceil(N/n) + M rows (M:
+    the hot key's rows), and files of different ranges never overlap in token.
+    Returns, per range, its bounds and the rows in its files, read back from disk.
     """
     path = table_path(sf_dir, "ratings")
     target = target or fresh_dir(spark, "export_by_balanced_tokens")
@@ -397,10 +397,9 @@ def export_by_balanced_tokens(spark: SparkSession, sf_dir: str, n_ranges: int =
         table="by_token", order_by=RATING_ORDER, n_bytes=input_bytes(spark, path),
         token_bounds=[lower for _, lower, _ in bounds],
     )
-    # A written file's part number is the partition, and so the range, it came from.
     stored = KeyedTable(spark, target).stored().select(F.input_file_name().alias("file"))
     per_range = stored.groupBy(
-        F.regexp_extract("file", r"part-(\d+)", 1).cast("int").alias("range_id")
+        F.regexp_extract("file", r"/range_id=(\d+)/", 1).cast("int").alias("range_id")
     ).agg(F.count(F.lit(1)).alias("rows"))
     bounds_df = spark.createDataFrame(bounds, "range_id int, lower bigint, upper bigint")
     return bounds_df.join(per_range, "range_id", "left").select(

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringload.functions.json import encode
+from ringload.operators.layout import partitions_for_bytes
 from ringload.operators.normalize import normalize_rows as _normalize_rows
 from ringload.operators.normalize import violations
 from ringload.operators.tokens import layout_by_token as _layout_by_token
@@ -104,13 +105,13 @@ def null_text_violations(spark: SparkSession, sf_dir: str, target: str | None =
 
 def layout_by_token(spark: SparkSession, sf_dir: str, n_ranges: int = 16,
                     target: str | None = None) -> DataFrame:
-    """Ring token and range of every list's user_id, written one range per file."""
+    """Ring token and range of every list's user_id; each file written holds one range, in token order."""
     target = target or fresh_dir(spark, "layout_by_token")
     laid = _layout_by_token(
         user_recs(spark, sf_dir).select("user_id", "config_id", "batch_row"), "user_id", n_ranges,
-        ["config_id"],
+        ["config_id"], max(n_ranges, partitions_for_bytes(input_bytes(spark, table_path(sf_dir, "user_recs")))),
     )
-    laid.write.parquet(target)
+    laid.write.partitionBy("range_id").parquet(target)
     return spark.read.parquet(target).select("user_id", "config_id", "batch_row", "token", "range_id")
 
 

@@ -269,11 +269,12 @@ def test_bulk_export_by_token_ranges(spark, scratch):
     stored = kt.stored()
     assert stored.count() == 2000 and kt.read().count() == 2000
     spans = (
-        with_token(stored.withColumn("f", F.input_file_name()), "pk")
-        .groupBy("f").agg(F.min("token").alias("lo"), F.max("token").alias("hi")).collect()
+        with_token(stored.withColumn("f", F.input_file_name()), "pk", 4)
+        .groupBy("range_id", "f").agg(F.min("token").alias("lo"), F.max("token").alias("hi")).collect()
     )
+    assert {r.range_id for r in spans} == {0, 1, 2, 3} and len({r.f for r in spans}) == len(spans) <= 7
     spans = sorted((r.lo, r.hi) for r in spans)
-    assert len(spans) == 4 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
 
 
 def test_loads_by_day_refuse_null_keys_before_writing(spark, scratch):

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from ringload.functions.hashing import murmur3_token_bytes, murmur3_token_fixed
 from ringload.operators.layout import MIB, partitions_for_bytes
+from ringload.plans.export import export_frame
+from ringload.plans.keyed_table import KeyedTable
 from ringload.operators.tokens import MAX_TOKEN, MIN_TOKEN, balanced_token_ranges, layout_by_token, with_token
 from ringload.plans import warehouse
 
@@ -47,7 +49,7 @@ def test_token_range_counts_sf001(spark, sf001):
 
 def test_layout_files_do_not_overlap(spark, sf001, scratch):
     orders = spark.read.parquet(f"{sf001}/orders.parquet").select("o_orderkey", "o_custkey")
-    layout_by_token(orders, "o_orderkey", 16, ["o_custkey"]).write.parquet(scratch)
+    layout_by_token(orders, "o_orderkey", 16, ["o_custkey"], 40).write.partitionBy("range_id").parquet(scratch)
     back = spark.read.parquet(scratch).select("token", "range_id", F.input_file_name().alias("f"))
     per_file = back.groupBy("f").agg(F.min("token").alias("lo"), F.max("token").alias("hi"),
                                      F.count_distinct("range_id").alias("ranges")).collect()
@@ -56,6 +58,22 @@ def test_layout_files_do_not_overlap(spark, sf001, scratch):
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
 
 
+def test_hot_key_spreads_over_files(spark, scratch):
+    # Made-up rows, a third of them of one user.
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 7, id) as user_id", "id as item_id")
+    for n, layout in enumerate(({"token_ranges": 4}, {"token_bounds": [MIN_TOKEN, 0]})):
+        export_frame(rows, f"made-up/{n}", f"{scratch}/{n}", keys=("user_id", "item_id"), n_bytes=30 << 20, target_mib=1, **layout)
+        table = KeyedTable(spark, f"{scratch}/{n}")
+        assert sorted(table.stored().collect()) == sorted(rows.collect())
+        table.stored().withColumn("f", F.input_file_name()).write.parquet(f"{scratch}/named/{n}")
+        files = with_token(spark.read.parquet(f"{scratch}/named/{n}"), "user_id").groupBy("f").agg(
+            F.count("*").alias("rows"), F.min("token").alias("lo"), F.max("token").alias("hi")
+        ).collect()
+        assert 30 <= len(files) <= 34 and max(r["rows"] for r in files) < 2_000
+        spans = sorted((r["lo"], r["hi"]) for r in files)
+        assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_balanced_ranges_bound(spark):
     # A made-up key column with one hot key holding a third of the rows.
     rows = [(7,)] * 300 + [(i,) for i in range(600)]

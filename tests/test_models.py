@@ -1,38 +1,36 @@
-"""ALS jobs: held-out error bounds and the shape of top-k lists."""
+"""Recommendations: the shape and the hit share of top-k lists; dense numbering."""
 
 from pyspark.sql import functions as F
 
+from ringload.operators.upsert import latest_by_key
 from ringload.plans import models
-
-
-def test_explicit_fits_stay_near_the_mean_predictor(spark, sf001):
-    cfg = spark.read.parquet(f"{sf001}/als_configs.parquet").where(~F.col("implicit_prefs"))
-    # The most overfit-prone settings: mid ranks with the least regularisation.
-    ids = [r.config_id for r in cfg.orderBy("reg_param", "rank", "config_id").limit(4).collect()]
-    data = models.RatingData(spark, sf001)
-    base = data.test.agg(F.sqrt(F.avg((F.col("rating") - F.lit(data.mean)) ** 2))).first()[0]
-    rows = models.fit_configs(spark, sf001, config_ids=ids).collect()
-    assert sorted(r.config_id for r in rows) == sorted(ids)
-    for r in rows:
-        assert r.test_rows == data.test_rows
-        assert r.rmse <= 1.3 * base
-
-
-def test_top_k_lists(spark, data_root):
-    sf = f"{data_root}/sf0.001"
-    out = models.als_recommend_top_k(spark, sf).toPandas()
-    catalog = set(spark.read.parquet(f"{sf}/catalog.parquet").toPandas().item_id)
-    data = models.RatingData(spark, sf)
-    rated = set(map(tuple, data.train.select("user_id", "item_id").toPandas().values))
-    assert set(out.item_id) <= catalog
-    assert not any((u, i) in rated for u, i in zip(out.user_id, out.item_id))
-    for _, g in out.groupby("user_id"):
-        g = g.sort_values("position")
-        assert list(g.position) == list(range(1, len(g) + 1)) and len(g) <= 10
-        assert g.item_id.is_unique
-        assert (g.score.diff().dropna() <= 1e-6).all()
-    users = set(data.train.select("user_id").distinct().toPandas().user_id)
-    assert set(out.user_id) == users
+from ringload.plans.ratings import RATING_KEYS, RATING_ORDER, ratings
+
+
+def test_top_k_lists(spark, sf001):
+    out = models.als_recommend_top_k(spark, sf001).toPandas()
+    catalog = set(spark.read.parquet(f"{sf001}/catalog.parquet").toPandas().item_id)
+    train = models.training_ratings(spark, sf001).toPandas()
+    rated = train.groupby("user_id").item_id.agg(set)
+    assert set(out.user_id) == set(rated.index) and set(out.item_id) <= catalog
+    lists = {}
+    for user, g in out.sort_values("position").groupby("user_id"):
+        assert list(g.position) == list(range(1, 11)) and g.item_id.is_unique
+        assert (g.score.diff().dropna() <= 0).all()
+        lists[user] = set(g.item_id)
+        assert not lists[user] & rated[user]
+    # Later good ratings: the lists must hold nearly as many as the most-rated unrated items do.
+    later = latest_by_key(ratings(spark, sf001), RATING_KEYS, RATING_ORDER).where(
+        (F.col("write_ts") >= models.TRAIN_BEFORE) & F.col("rating").between(4, 5)
+    ).select("user_id", "item_id").toPandas()
+    popular = [i for i in train.item_id.value_counts().index if i in catalog]
+    hits = most_rated = 0
+    for user, item in later.itertuples(index=False):
+        if user in lists:
+            hits += item in lists[user]
+            most_rated += item in [i for i in popular[:400] if i not in rated[user]][:10]
+    assert hits >= 0.8 * most_rated > 0
+    assert len(set(map(frozenset, lists.values()))) > len(lists) / 2
 
 
 def test_dense_numbering_is_dense_ordered_and_unique(spark):
