@@ -1,24 +1,13 @@
-"""ALS models per registered configuration: fit, score, select, recommend.
+"""Recommend items to users with an ALS model of the ratings.
 
-Training data is the upserted ratings table (latest write per key) with
-explicit ratings in [0.5, 5]; writes before 2026-03-18 train, later writes
-test. Explicit models fit each rating's deviation from the training mean
-(ALS has no bias terms); predictions are the mean plus the model's deviation,
-shrunk by how well the training data supports the user's and item's factors,
-clipped to the rating scale. ALS needs integer ids, so user and item ids get dense indexes, numbered on
-the JVM from a distributed sort (no single-task window, no Python).
-
-Fits are independent Spark jobs over the same cached training set, so they
-are submitted from a small thread pool and share the cluster, as Spark's own
-tuning tools do.
+Training data is the upserted ratings table (latest write per key) before
+2026-03-18, with ratings in [0.5, 5]. ALS needs integer ids, so user and item
+ids get dense indexes, numbered on the JVM from a distributed sort.
 """
 
 from __future__ import annotations
 
-import math
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +17,7 @@ from ringload.plans.export import export_frame
 from ringload.plans.keyed_table import KeyedTable
 from ringload.plans.ratings import RATING_KEYS, RATING_ORDER, ratings
 from ringload.session import fresh_dir, table_path
-from ringload.sources.parquet import scan_parquet
+from ringload.sources.parquet import input_bytes, scan_parquet
 
 TRAIN_BEFORE = 1773792000  # 2026-03-18 00:00:00 UTC
 TOP_K = 10
@@ -65,257 +54,86 @@ def _dense_index(ids: DataFrame, col: str, idx: str) -> DataFrame:
     return numbered.withColumn(idx, F.col(idx).cast("int"))
 
 
-class RatingData:
-    """Train and test pairs with dense ids, built once and shared by every fit."""
-
-    def __init__(self, spark: SparkSession, sf_dir: str):
-        r = latest_by_key(ratings(spark, sf_dir), RATING_KEYS, RATING_ORDER)
-        r = r.where(F.col("rating").between(0.5, 5.0)).select(
-            "user_id", "item_id", "rating", "write_ts"
-        )
-        users = _dense_index(r.where(F.col("write_ts") < TRAIN_BEFORE), "user_id", "u")
-        items = _dense_index(r.where(F.col("write_ts") < TRAIN_BEFORE), "item_id", "i")
-        indexed = r.join(users, "user_id", "left").join(items, "item_id", "left")
-        # A written table cuts the lineage: fits re-read it instead of recomputing upserts.
-        path = fresh_dir(spark, "als_training")
-        indexed.write.parquet(path)
-        data = spark.read.parquet(path)
-        # The numbering is read back from the written table, never recomputed.
-        self.users = data.where(F.col("u").isNotNull()).select("user_id", "u").distinct()
-        self.items = data.where(F.col("i").isNotNull()).select("item_id", "i").distinct()
-        self.train = data.where(F.col("write_ts") < TRAIN_BEFORE).cache()
-        # Test pairs whose user and item both occur in training.
-        self.test = data.where(
-            (F.col("write_ts") >= TRAIN_BEFORE) & F.col("u").isNotNull() & F.col("i").isNotNull()
-        ).cache()
-        # Explicit models fit the deviation from the training mean; predictions add it back.
-        self.mean = float(self.train.agg(F.avg("rating")).first()[0] or 0.0)
-        self.test_rows = int(self.test.count())
-        self.centered = self.train.withColumn("rating", F.col("rating") - F.lit(self.mean))
-        # Training support of every user and item, for shrinking predicted deviations.
-        self.user_n = self.train.groupBy("u").agg(F.count(F.lit(1)).alias("n_u"))
-        self.item_n = self.train.groupBy("i").agg(F.count(F.lit(1)).alias("n_i"))
-        self.test_support = self.with_support(self.test).cache()
-
-    def release(self) -> None:
-        """Drop the cached training and test sets once the job is done."""
-        for df in (self.train, self.test, self.test_support):
-            df.unpersist()
-
-    def with_support(self, pairs: DataFrame) -> DataFrame:
-        """``pairs`` with the training rating counts of their user (n_u) and item (n_i)."""
-        return pairs.join(self.user_n, "u", "left").join(self.item_n, "i", "left")
+def training_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ratings to train on, with dense indexes ``u`` and ``i``, from a written table that every pass of ALS reads."""
+    r = latest_by_key(ratings(spark, sf_dir), RATING_KEYS, RATING_ORDER)
+    r = r.where(F.col("rating").between(0.5, 5.0) & (F.col("write_ts") < TRAIN_BEFORE)).select("user_id", "item_id", "rating")
+    path = fresh_dir(spark, "als_training")
+    r.join(_dense_index(r, "user_id", "u"), "user_id").join(_dense_index(r, "item_id", "i"), "item_id").write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def _als_for(row) -> ALS:
+def fitted(train: DataFrame, config) -> ALSModel:
+    """ALS with one registered configuration."""
     als = ALS(
-        rank=int(row["rank"]),
-        maxIter=int(row["max_iter"]),
-        regParam=float(row["reg_param"]),
-        alpha=float(row["alpha"]),
-        implicitPrefs=bool(row["implicit_prefs"]),
-        numUserBlocks=int(row["user_blocks"]),
-        numItemBlocks=int(row["item_blocks"]),
-        nonnegative=bool(row["nonnegative"]),
+        rank=int(config["rank"]),
+        maxIter=int(config["max_iter"]),
+        regParam=float(config["reg_param"]),
+        alpha=float(config["alpha"]),
+        implicitPrefs=bool(config["implicit_prefs"]),
+        numUserBlocks=int(config["user_blocks"]),
+        numItemBlocks=int(config["item_blocks"]),
+        nonnegative=bool(config["nonnegative"]),
         userCol="u",
         itemCol="i",
         ratingCol="rating",
-        coldStartStrategy="drop",
     )
-    if row["seed"] is not None:
-        als.setSeed(int(row["seed"]))
-    return als
-
-
-_PARAM_COLS = (
-    "config_id", "rank", "max_iter", "reg_param", "alpha", "implicit_prefs", "user_blocks",
-    "item_blocks", "nonnegative", "seed",
-)
+    if config["seed"] is not None:
+        als.setSeed(int(config["seed"]))
+    return als.fit(train)
 
 
-RATING_MIN, RATING_MAX = 0.5, 5.0
+def weighted_by_item(model: ALSModel, weights: DataFrame) -> ALSModel:
+    """The model with every prediction multiplied by its item's ``weight``; items without one are never recommended.
 
-
-def predicted_rating(data: RatingData, rank: int, prediction: str = "prediction"):
-    """Model output back on the rating scale.
-
-    A user's (item's) factor vector has ``rank`` entries estimated from its
-    ``n`` training ratings, so the predicted deviation is trusted in
-    proportion to ``max(0, 1 - rank / n)`` for the user and for the item: a
-    vector fitted to fewer ratings than it has entries carries no signal and
-    the prediction falls back to the training mean. The result is the mean
-    plus the shrunk deviation, clipped to [0.5, 5]. Needs ``n_u`` and ``n_i``
-    columns (``RatingData.with_support``).
-    """
-    def trust(n: str) -> F.Column:
-        return F.greatest(F.lit(0.0), F.lit(1.0) - F.lit(float(rank)) / F.coalesce(F.col(n), F.lit(1)))
-
-    value = F.lit(data.mean) + F.col(prediction) * trust("n_u") * trust("n_i")
-    return F.least(F.greatest(value, F.lit(RATING_MIN)), F.lit(RATING_MAX))
-
-
-def fit(data: RatingData, row):
-    """ALS for one configuration.
-
-    Explicit models fit the deviation from the training mean. Implicit
-    models read ratings as confidences, which must stay as given.
+    A prediction is the product of a user's and an item's factors, so the
+    weight goes into the item's factors. ``weights`` has ``i`` and ``weight``.
     """
-    if bool(row["implicit_prefs"]):
-        return _als_for(row).fit(data.train)
-    return _als_for(row).fit(data.centered)
-
-
-def _fit_and_score(data: RatingData, row) -> tuple[int, int, float | None]:
-    """(config_id, test pairs, RMSE); a fit the solver cannot finish scores null."""
-    try:
-        return _score(data, row)
-    except Exception as err:
-        if "SingularMatrixException" not in str(err):
-            raise
-        return int(row["config_id"]), data.test_rows, None
-
-
-def _score(data: RatingData, row) -> tuple[int, int, float | None]:
-    model = fit(data, row)
-    scored = model.transform(data.test_support).where(~F.isnan("prediction"))
-    if not bool(row["implicit_prefs"]):
-        scored = scored.withColumn("prediction", predicted_rating(data, int(row["rank"])))
-    agg = scored.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("rmse"),
-    ).first()
-    return int(row["config_id"]), int(agg["n"]), (None if agg["rmse"] is None else float(agg["rmse"]))
+    path = fresh_dir(model.itemFactors.sparkSession, "als_weighted")
+    model.save(path)
+    factors = model.itemFactors.join(weights, F.col("id") == F.col("i")).select(
+        "id", F.transform("features", lambda x: (x * F.col("weight")).cast("float")).alias("features")
+    )
+    factors.write.mode("overwrite").parquet(f"{path}/itemFactors")
+    return ALSModel.load(path)
 
 
-def fit_configs(spark: SparkSession, sf_dir: str, only_explicit: bool = False,
-                parallelism: int = 16, config_ids=None) -> DataFrame:
-    """Fit and score one ALS model per configuration; one row per config_id.
+def top_unrated(model: ALSModel, rated: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` best items not in ``rated``: ``(u, i, score, position)``.
 
-    ``config_ids`` restricts the run to chosen configurations.
+    A user with n ratings needs the best k + n items, of which at most n fall
+    away. Users are served in classes of up to 1, 2, 4, ... ratings, so that
+    no class asks for more than k plus twice its users' own ratings.
     """
-    cfg = with_signature(configs(spark, sf_dir))
-    if only_explicit:
-        cfg = cfg.where(~F.col("implicit_prefs"))
-    if config_ids is not None:
-        cfg = cfg.where(F.col("config_id").isin(list(config_ids)))
-    # The configuration registry is a small table (one row per registered model).
-    rows = cfg.select(*_PARAM_COLS).collect()
-    data = RatingData(spark, sf_dir)
-    try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(lambda r: _fit_and_score(data, r), rows))
-    finally:
-        data.release()
-    scores = spark.createDataFrame(results, "config_id bigint, test_rows bigint, rmse double")
-    return cfg.select("config_id", "signature").join(scores, "config_id")
-
-
-def als_fit_by_config(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return fit_configs(spark, sf_dir).select("config_id", "signature", "test_rows", "rmse")
-
-
-def als_grid_select_best(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The explicit-feedback configuration with the least held-out RMSE (ties: smallest id)."""
-    scored = fit_configs(spark, sf_dir, only_explicit=True).where(F.col("rmse").isNotNull())
-    best = scored.agg(F.min_by(F.struct("config_id", "signature", "rmse"),
-                               F.struct("rmse", "config_id")).alias("b"))
-    return best.select("b.config_id", "b.signature", "b.rmse")
+    sizes = rated.groupBy("u").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("size"))
+    found = None
+    for size in range((sizes.agg(F.max("size")).first()[0] or 0) + 1):
+        best = model.recommendForUserSubset(sizes.where(F.col("size") == size), k + 2**size)
+        found = best if found is None else found.unionByName(best)
+    listed = found.select("u", F.inline("recommendations")).withColumnRenamed("rating", "score").join(rated, ["u", "i"], "left_anti")
+    order = Window.partitionBy("u").orderBy(F.desc("score"), "i")
+    return listed.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
 
 
-def _ranked_items(spark: SparkSession, popular: DataFrame, path: str) -> DataFrame:
-    """Items numbered 1..n by (training count desc, item_id), written for reuse."""
-    dense_numbering(popular, [F.col("n").desc(), F.col("item_id")], "p", first=1).select(
-        "i", "item_id", "n", "p"
-    ).write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def als_recommend_top_k(spark: SparkSession, sf_dir: str, k: int = TOP_K,
-                        target: str | None = None) -> DataFrame:
+def als_recommend_top_k(spark: SparkSession, sf_dir: str, k: int = TOP_K, target: str | None = None) -> DataFrame:
     """Fit the smallest explicit configuration; write each user's top-k unrated catalog items.
 
-    Score: the model's predicted rating times the item's share of training
-    ratings (the item's expected rating mass), so a predicted rating counts
-    for as much as the item is actually rated.
-
-    The top-k is exact without scoring every user-item pair. Items are ranked
-    by training count; a user starts from the head of the ``2**t`` most-rated
-    items with ``2**t >= k + rated`` (so ``k`` unrated ones remain). Any item
-    outside that head has count at most ``n[2**t + 1]``, hence score at most
-    ``5 * n[2**t + 1] / max_n`` (predictions are clipped to 5). A user whose
-    k-th score reaches that bound is final; the others move to the next,
-    doubled head. Each round is written out, and at most log2(items) rounds run.
+    Score: the predicted rating times the item's share of training ratings,
+    since a good rating can only follow where the item is rated at all.
     """
-    cfg = with_signature(configs(spark, sf_dir)).where(~F.col("implicit_prefs"))
-    row = cfg.orderBy("config_id").select(*_PARAM_COLS, "signature").first()
-    rank = int(row["rank"])
-    data = RatingData(spark, sf_dir)
-    model = fit(data, row)
-    work = fresh_dir(spark, "als_top_k_rounds")
-
+    config = with_signature(configs(spark, sf_dir)).where(~F.col("implicit_prefs")).orderBy("config_id").first()
+    train = training_ratings(spark, sf_dir)
     catalog = scan_parquet(spark, table_path(sf_dir, "catalog")).select("item_id")
-    rated = data.train.select("u", "i").distinct()
-    popular = data.train.groupBy("i", "item_id").agg(F.count(F.lit(1)).alias("n")).join(
-        catalog, "item_id", "left_semi"
-    )
-    ranked = _ranked_items(spark, popular, f"{work}/items")
-    n_items = ranked.count()
-    if n_items == 0:
-        raise ValueError("no catalog item occurs in the training ratings")
-    max_n = ranked.agg(F.max("n")).first()[0]
-    last_tier = max(math.ceil(math.log2(n_items)), 0)
-    edges = {int(r["p"]): int(r["n"]) for r in
-             ranked.where(F.col("p").isin([2 ** t + 1 for t in range(last_tier + 1)])).collect()}
-    bounds = [RATING_MAX * edges.get(2 ** t + 1, 0) / max_n for t in range(last_tier + 1)]
-    # An item of rank p belongs to the head of every tier t with p <= 2**t.
-    head = ranked.withColumn(
-        "tier", F.explode(F.sequence(F.ceil(F.log2("p")).cast("int"), F.lit(last_tier)))
-    ).select("tier", "i", "item_id", "n")
-    pending = rated.groupBy("u").agg(F.count(F.lit(1)).alias("rated")).select(
-        "u", F.least(F.ceil(F.log2(F.col("rated") + F.lit(k))), F.lit(last_tier)).cast("int").alias("tier")
-    )
-    bound_of = F.element_at(F.array(*[F.lit(float(b)) for b in bounds]), F.col("tier") + 1)
-    by_score = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("item_id"))
-    for round_no in range(last_tier + 1):
-        cand = pending.join(head, "tier").join(rated, ["u", "i"], "left_anti")
-        scored = model.transform(data.with_support(cand)).where(~F.isnan("prediction"))
-        scored = scored.withColumn(
-            "score", (predicted_rating(data, rank) * F.col("n") / F.lit(max_n)).cast("float")
-        )
-        top = scored.withColumn("position", F.row_number().over(by_score)).where(F.col("position") <= k)
-        top_path = f"{work}/round={round_no}"
-        top.select("u", "tier", "position", "item_id", "score").write.parquet(top_path)
-        top = spark.read.parquet(top_path)
-        stats = top.groupBy("u", "tier").agg(
-            F.count(F.lit(1)).alias("got"), F.min("score").alias("kth")
-        )
-        final = (
-            (F.col("tier") >= last_tier)
-            | ((F.col("got") >= k) & (F.col("kth") >= bound_of))
-        )
-        unfinished = stats.where(~final).select("u", (F.col("tier") + 1).alias("tier"))
-        # Users with no candidate at all this round also move up.
-        unfinished = unfinished.unionByName(
-            pending.join(stats, "u", "left_anti").where(F.col("tier") < last_tier)
-            .select("u", (F.col("tier") + 1).alias("tier"))
-        )
-        next_path = f"{work}/pending={round_no}"
-        unfinished.write.parquet(next_path)
-        spark.read.parquet(top_path).join(stats.where(final).select("u"), "u", "left_semi") \
-            .write.parquet(f"{work}/final/round={round_no}")
-        pending = spark.read.parquet(next_path)
-        if pending.isEmpty():
-            break
-    results = spark.read.parquet(f"{work}/final")
-    data.release()
-    out = results.join(data.users, "u").select(
-        "user_id", F.col("position").cast("int").alias("position"), "item_id",
-        F.col("score").cast("float").alias("score"),
-    )
+    weights = train.join(catalog, "item_id", "left_semi").groupBy("i").agg((F.count("*") / train.count()).alias("weight"))
+    top = top_unrated(weighted_by_item(fitted(train, config), weights), train.select("u", "i"), k)
+    users, items = train.select("u", "user_id").distinct(), train.select("i", "item_id").distinct()
+    out = top.join(users, "u").join(items, "i").select("user_id", "position", "item_id", "score")
+    lists = fresh_dir(spark, "als_lists")
+    out.write.parquet(lists)
     target = target or fresh_dir(spark, "als_recommend_top_k")
     export_frame(
-        out, f"model:{row['signature']}", target, keys=("user_id", "position"), keyspace="recs",
-        table="top_k", ttl=RECS_TTL, properties={"model_signature": row["signature"],
-                                                 "config_id": str(row["config_id"])},
+        scan_parquet(spark, lists), f"model:{config['signature']}", target, keys=("user_id", "position"), keyspace="recs",
+        table="top_k", ttl=RECS_TTL, n_bytes=input_bytes(spark, lists),
+        properties={"model_signature": config["signature"], "config_id": str(config["config_id"])},
     )
     return KeyedTable(spark, target).read()
