@@ -4,9 +4,11 @@ Equal vectors are compared once, with the number of their copies. Every
 distinct vector keeps a short list of neighbours. The first lists come from
 vectors that random hyperplanes put side by side; then, round after round,
 the neighbours of each vector are introduced to each other, and better ones
-replace worse. Before the result is given, a sample of vectors is compared
-with all others; while too many of its links lead out of the components found,
-lists full of links get twice the room and further rounds follow. A full list
+replace worse. Before the result is given, samples of vectors are compared
+with all others, drawn once from all vectors and once from the components
+found, so that small groups count as much as large ones. While too many links
+lead out of the components, lists full of links get twice the room, further
+hyperplanes put vectors side by side, and further rounds follow. A full list
 stands for more links than it holds, so links are counted over whole
 components, in blocks.
 """
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +29,13 @@ from ringload.session import table_path
 
 NEIGHBOURS = 10
 _TABLES = 8
+_MOST_GROUPS = 16
 _SIDE_BY_SIDE = 256
 _INTRODUCED = 24
 _BLOCK = 1000
+#: Sizes of the samples that an audit tries until so many of their vectors have links.
+_AUDITS = (1000, 8000)
+_LINKED = 100
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -40,8 +47,19 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(1, keepdims=True))
 
 
-def _coded(bits: int):
-    """Vectors to one row per table of random hyperplanes, keyed by the sides they lie on."""
+def table_groups(bits: int, least: float, wanted: float = 0.99) -> int:
+    """Groups of hyperplane tables after which two vectors at a cosine of ``least`` have shared a code with the wanted chance.
+
+    Longer codes are shared less often, so they need more tables. At most 16
+    groups come first; the audit of the result asks for more where needed.
+    """
+    shared = (1 - math.acos(min(1.0, max(-1.0, least))) / math.pi) ** bits
+    tables = math.log(1 - wanted) / math.log1p(-min(max(shared, 1e-9), 1 - 1e-9))
+    return min(_MOST_GROUPS, max(1, math.ceil(tables / _TABLES)))
+
+
+def _coded(bits: int, group: int):
+    """Vectors to one row per table of the group's random hyperplanes, keyed by the sides they lie on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes = None
@@ -50,7 +68,7 @@ def _coded(bits: int):
                 continue
             unit = matrix(batch.column("vector"))
             if planes is None:
-                planes = np.random.Generator(np.random.PCG64(7)).standard_normal((unit.shape[1], _TABLES * bits))
+                planes = np.random.Generator(np.random.PCG64(7 + group)).standard_normal((unit.shape[1], _TABLES * bits))
             side = (unit @ planes > 0).reshape(len(unit), _TABLES, bits)
             code = side @ (1 << np.arange(bits, dtype=np.int64)) + (np.arange(_TABLES, dtype=np.int64) << bits)
             for table in range(_TABLES):
@@ -142,26 +160,56 @@ def _descended(edges: DataFrame, vectors: DataFrame, least: float, room: int) ->
     return saved(_kept(edges.unionByName(met), least, room), "neighbours")
 
 
-def recall(vectors: DataFrame, found: DataFrame, least: float, sample: int = 256) -> float:
-    """Share of the links of ``sample`` vectors, against all others, that stay within a component found."""
-    placed = vectors.join(found, "id", "left").select("id", "vector", F.coalesce("component", "id").alias("component"))
-    queries = placed.orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()
-    if not queries.num_rows:
-        return 1.0
-    ids, unit, home = queries["id"].to_numpy(), matrix(queries["vector"]), queries["component"].to_numpy()
+def _proposed(vectors: DataFrame, bits: int, group: int, least: float) -> DataFrame:
+    """The best neighbours among vectors that a group of hyperplane tables puts side by side."""
+    coded = vectors.mapInArrow(_coded(bits, group), vectors.select(F.lit(0).cast("long").alias("code"), "id", "vector").schema)
+    ranged = coded.repartitionByRange("code", F.xxhash64("id")).sortWithinPartitions("code", F.xxhash64("id"))
+    return saved(_kept(ranged.mapInArrow(_side_by_side(least), "a long, b long, likeness double"), least), "proposed")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = inside = 0
-        for batch in batches:
-            if batch.num_rows:
-                link = matrix(batch.column("vector")) @ unit.T >= least
-                link &= batch.column("id").to_numpy()[:, None] != ids[None, :]
-                links += int(link.sum())
-                inside += int((link & (batch.column("component").to_numpy()[:, None] == home[None, :])).sum())
-        yield pa.RecordBatch.from_arrays([pa.array([links]), pa.array([inside])], ["links", "inside"])
 
-    links, inside = placed.mapInArrow(run, "links long, inside long").agg(F.sum("links"), F.sum("inside")).first()
-    return inside / links if links else 1.0
+def _audited(placed: DataFrame, drawn: DataFrame, least: float) -> float:
+    """Mean over a sample of ``drawn`` of the share of a vector's links that stay within its component.
+
+    Vectors without links say nothing; while too few have any, the sample grows.
+    """
+    count, share = drawn.count(), 1.0
+    for sample in _AUDITS:
+        chance = F.lit(int(min(1.0, sample / max(count, 1)) * (1 << 30)))
+        queries = drawn.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < chance).toArrow()
+        if not queries.num_rows:
+            continue
+        ids, unit, home = queries["id"].to_numpy(), matrix(queries["vector"]), queries["component"].to_numpy()
+
+        def run(batches: Iterator[pa.RecordBatch], ids=ids, unit=unit, home=home) -> Iterator[pa.RecordBatch]:
+            links, inside = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+            for batch in batches:
+                for at in range(0, batch.num_rows, _BLOCK):
+                    part = batch.slice(at, _BLOCK)
+                    link = matrix(part.column("vector")) @ unit.T >= least
+                    link &= part.column("id").to_numpy()[:, None] != ids[None, :]
+                    links += link.sum(0)
+                    inside += (link & (part.column("component").to_numpy()[:, None] == home[None, :])).sum(0)
+            some = np.flatnonzero(links)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some]), pa.array(inside[some])], ["id", "links", "inside"])
+
+        each = placed.mapInArrow(run, "id long, links long, inside long").groupBy("id").agg((F.sum("inside") / F.sum("links")).alias("share"))
+        linked, mean = each.agg(F.count("*"), F.avg("share")).first()
+        share = mean if linked else 1.0
+        if linked >= _LINKED or sample >= count:
+            break
+    return share
+
+
+def recall(vectors: DataFrame, found: DataFrame, least: float) -> float:
+    """Share of a vector's links, against all others, that stay within a component found.
+
+    The lower of two means: over vectors drawn from all, and over one vector
+    of each component drawn, where a vector without links found is a component
+    of its own. A large group hardly counts in the second, so links missed
+    between small groups show.
+    """
+    placed = vectors.join(found, "id", "left").select("id", "vector", F.coalesce("component", "id").alias("component"))
+    return min(_audited(placed, placed, least), _audited(placed, placed.where("id = component"), least))
 
 
 def linked_vectors(df: DataFrame, least: float = 0.9, rounds: int = 3, wanted_recall: float = 0.99, most_rounds: int = 10) -> DataFrame:
@@ -173,7 +221,8 @@ def linked_vectors(df: DataFrame, least: float = 0.9, rounds: int = 3, wanted_re
     non-finite components, link with nothing; neither do those whose length
     isn't the table's most common one, nor rows without a vec_id. Rows that
     repeat a vec_id count as one vector, the least by value. ``df`` has
-    ``vec_id`` and ``embedding``; other columns are ignored.
+    ``vec_id`` and ``embedding``; other columns are ignored. If the links found
+    still miss ``wanted_recall`` after ``most_rounds``, a RuntimeError says so.
     """
     usable = df.where("vec_id is not null and embedding is not null").where(
         ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("embedding", lambda x: x != 0)
@@ -193,17 +242,22 @@ def linked_vectors(df: DataFrame, least: float = 0.9, rounds: int = 3, wanted_re
     )
     compared = vectors.select("id", "vector")
     bits = min(40, max(1, round(math.log2(max(vectors.count(), 2) / 64))))
-    coded = compared.mapInArrow(_coded(bits), compared.select(F.lit(0).cast("long").alias("code"), "id", "vector").schema)
-    first = coded.repartitionByRange("code", F.xxhash64("id")).sortWithinPartitions("code", F.xxhash64("id"))
-    edges = saved(_kept(first.mapInArrow(_side_by_side(least), "a long, b long, likeness double"), least), "neighbours")
+    groups = table_groups(bits, least)
+    first = reduce(DataFrame.unionByName, (_proposed(compared, bits, group, least) for group in range(groups)))
+    edges = saved(_kept(first, least), "neighbours")
     room = NEIGHBOURS
     for done in range(1, most_rounds + 1):
         edges = _descended(edges, compared, least, room)
-        if done >= rounds:
+        if done >= min(rounds, most_rounds):
             found = saved(components(edges.where(F.col("likeness") >= least).select("a", "b")), "components")
-            if recall(compared, found, least) >= wanted_recall:
+            reached = recall(compared, found, least)
+            if reached >= wanted_recall:
                 break
             room *= 2
+            edges = edges.unionByName(_proposed(compared, bits, groups, least))
+            groups += 1
+    else:
+        raise RuntimeError(f"after {most_rounds} rounds, {reached:.1%} of links are found, less than the {wanted_recall:.1%} wanted; allow more rounds")
     sizes = found.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
     placed = found.join(sizes, "component").select("id", F.inline(meetings("component", "id", "blocks")))
     counts = (

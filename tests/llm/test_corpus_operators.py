@@ -91,6 +91,24 @@ def test_linked_vectors(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in neighbours.linked_vectors(df).collect()} == want
 
 
+def test_missed_pairs_show_beside_a_large_family(spark):
+    draw = np.random.default_rng(6)
+    family, base = draw.standard_normal(32) + 0.05 * draw.standard_normal((200, 32)), draw.standard_normal((20, 32))
+    rows = np.vstack([family, base, base + 0.01 * draw.standard_normal((20, 32))]).tolist()
+    vectors = spark.createDataFrame(list(enumerate(rows)), "id long, vector array<double>")
+    whole = [(i, 0) for i in range(200)]
+    pairs = [(i, 200 + (i - 200) % 20) for i in range(200, 240)]
+    found = lambda rows: spark.createDataFrame(rows, "id long, component long")
+    assert neighbours.recall(vectors, found(whole + pairs), 0.9) == 1
+    assert neighbours.recall(vectors, found(whole), 0.9) < 0.1
+    with pytest.raises(RuntimeError, match="wanted"):
+        neighbours.linked_vectors(vectors.toDF("vec_id", "embedding"), rounds=1, wanted_recall=1.1, most_rounds=1)
+
+
+def test_longer_codes_get_more_tables():
+    assert [neighbours.table_groups(bits, 0.9) for bits in (1, 7, 14, 17)] == [1, 2, 5, 8]
+
+
 def test_archives_round_trip(spark, scratch):
     bodies = ["é" * 900, "é" * 900, "short", "short", None, "WARC/1.1\r\n\r\n" * 200]
     pages = spark.createDataFrame([(i, f"http://x/{i}", b) for i, b in enumerate(bodies)], "id long, uri string, body string")
