@@ -1,7 +1,7 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a bag of weighted terms: its word pairs, hashed to a fixed number of
-buckets and weighted by their counts. Each of the fingerprint's samples draws
+A text is a bag of weighted terms: its word pairs, named by 64-bit hashes and
+weighted by their counts. Each of the fingerprint's samples draws
 one (term, weight level) pair from the bag with gamma-distributed randomness
 that depends on the term and the sample only. Two bags draw the same pair with
 a probability equal to their generalised Jaccard similarity, the sum of the
@@ -16,19 +16,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from ringload.llm.text import hash_spans, held, map_texts, mix, sequences, slices, text_bytes, whole_runs, words
+from ringload.llm.text import hash_spans, map_texts, mix, sequences, slices, text_bytes, whole_runs, words
 
 SAMPLES = 64
-_TERMS = 1 << 15
-
-
-def _randomness() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each term and sample: rate r and log c of gamma variates, offset beta, and the sampling value at weight 1."""
-    draw = np.random.Generator(np.random.PCG64(20240229))
-    rate = draw.standard_gamma(2.0, (_TERMS, SAMPLES)).astype(np.float32)
-    log_c = np.log(draw.standard_gamma(2.0, (_TERMS, SAMPLES))).astype(np.float32)
-    beta = draw.random((_TERMS, SAMPLES), np.float32)
-    return rate, log_c, beta, log_c - rate * (1 - beta)
+_TERMS_AT_ONCE = 1024
+_KEYS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+_STEPS = [(np.uint32(0x7FEB352D), 15), (np.uint32(0x846CA68B), 16), (np.uint32(0x9E3779B1), 15), (np.uint32(0x85EBCA77), 13), (np.uint32(0xC2B2AE3D), 16)]
+
+
+def _randomness(term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each term and sample: rate r and log c of gamma variates, and offset beta, all from a hash of the two."""
+    high, low = (term >> np.uint64(32)).astype(np.uint32), term.astype(np.uint32)
+    state = low[:, None] * _KEYS + high[:, None]
+    state ^= state >> np.uint32(16)
+    uniform = []
+    for factor, shift in _STEPS:
+        state *= factor
+        state ^= state >> np.uint32(shift)
+        # The upper bits as the fraction of a float between 1 and 2; the last bit keeps the result off 0 and 1.
+        uniform.append(np.float32(2) - (state >> np.uint32(9) | np.uint32(0x3F800001)).view(np.float32))
+    # The sum of two exponential variates has a gamma distribution of shape 2.
+    return -np.log(uniform[0] * uniform[1]), np.log(-np.log(uniform[2] * uniform[3])), uniform[4]
 
 
 def bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,11 +52,12 @@ def bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     count = np.diff(found.first)
     one, none = np.flatnonzero(count == 1), np.flatnonzero(count == 0)
     row = np.r_[found.rows()[at], one, none]
-    term = np.r_[sequences(h, 2)[at], mix(h[found.first[one]]), np.zeros(len(none), np.uint64)] >> np.uint64(49)
-    cell = row * _TERMS + term.astype(np.int64)
-    cell.sort()
-    lead = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]) if len(cell) else np.zeros(0, np.int64)
-    return cell[lead] // _TERMS, cell[lead] % _TERMS, np.diff(np.r_[lead, len(cell)])
+    term = np.r_[sequences(h, 2)[at], mix(h[found.first[one]]), np.zeros(len(none), np.uint64)]
+    order = np.argsort(term)
+    order = order[np.argsort(row[order].astype(np.min_scalar_type(len(count))), kind="stable")]
+    row, term = row[order], term[order]
+    lead = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (term[1:] != term[:-1])]) if len(row) else np.zeros(0, np.int64)
+    return row[lead], term[lead], np.diff(np.r_[lead, len(row)])
 
 
 def sampled(row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int) -> np.ndarray:
@@ -57,18 +66,17 @@ def sampled(row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int) ->
     The value is a function of the drawn term and weight level, so equal
     values mean equal draws.
     """
-    rate, log_c, beta, at_one = held("fingerprints", SAMPLES, _randomness)
     out = np.full((rows, SAMPLES), np.inf, np.float32)
-    step = 20_000
-    for at in range(0, len(row), step):
-        part = slice(at, at + step)
-        own, terms, counts = row[part], term[part], weight[part]
-        value = at_one[terms]
+    for at in range(0, len(row), _TERMS_AT_ONCE):
+        part = slice(at, at + _TERMS_AT_ONCE)
+        own, counts = row[part], weight[part]
+        rate, log_c, beta = _randomness(term[part])
+        value = log_c - rate * (1 - beta)
         heavy = np.flatnonzero(counts > 1)
         if len(heavy):
-            r, b = rate[terms[heavy]], beta[terms[heavy]]
+            r, b = rate[heavy], beta[heavy]
             level = np.floor(np.log(counts[heavy]).astype(np.float32)[:, None] / r + b)
-            value[heavy] = log_c[terms[heavy]] - r * (level - b + 1)
+            value[heavy] = log_c[heavy] - r * (level - b + 1)
         lead = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
         out[own[lead]] = np.minimum(out[own[lead]], np.minimum.reduceat(value, lead, axis=0))
     return out
@@ -83,7 +91,7 @@ def with_fingerprints(df: DataFrame, text: str = "text", name: str = "fingerprin
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, owner="fingerprints"):
+        for batch in slices(batches):
             drawn = sampled(*bags(batch.column("text")), batch.num_rows)
             short = (mix(drawn.view(np.uint32).astype(np.uint64)) >> np.uint64(48)).astype(">u2")
             marks = [value.tobytes().hex() for value in short]

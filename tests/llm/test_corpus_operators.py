@@ -130,6 +130,16 @@ def test_fingerprints_follow_likeness(docs):
     assert same(3, 32) > 0.7 and same(1, 2) < 0.3
 
 
+def test_fingerprints_tell_long_texts_apart(spark):
+    """Made-up texts of 60,000 distinct words each: one, another, and the first half of each."""
+    one, other = ([f"{name}{i}" for i in range(60_000)] for name in "ab")
+    texts = [" ".join(w) for w in (one, other, one[:30_000] + other[:30_000], one + one[:30_000])]
+    marks = [r.fingerprint for r in fingerprints.with_fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    same = lambda a, b: np.mean([marks[a][k : k + 4] == marks[b][k : k + 4] for k in range(0, 256, 4)])
+    assert same(0, 1) < 0.05
+    assert abs(same(0, 2) - 1 / 3) < 0.2 and abs(same(0, 3) - 2 / 3) < 0.2
+
+
 def test_classifiers_learn_and_bear_odd_texts(spark, docs):
     draw = random.Random(8)
     word = lambda letters: "".join(draw.choices(letters, k=5))
