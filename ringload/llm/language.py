@@ -129,14 +129,14 @@ def language_samples(labelled: DataFrame, characters: int = 24_000, texts: int =
     """Bounded training text per language: ``{language: text}``.
 
     ``labelled`` has ``text`` and ``lang``. Up to ``texts`` texts per language,
-    chosen by hash, give up to ``characters`` characters; texts beyond
-    ``longest`` characters aren't chosen. Rows with a null text or language
+    chosen by hash, give up to ``characters`` characters; of longer
+    texts only the first ``longest`` characters are read. Rows with a null text or language
     teach nothing. The result fits the driver whatever the table's size.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     chosen = (
-        labelled.where("text is not null and lang is not null").where(F.length("text").between(20, longest))
-        .select("lang", "text").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= texts)
+        labelled.where("text is not null and lang is not null").where(F.length("text") >= 20)
+        .select("lang", F.substring("text", 1, longest).alias("text")).withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= texts)
         .collect()
     )
     parts: dict[str, list[str]] = {}

@@ -160,6 +160,11 @@ def test_classifiers_learn_and_bear_odd_texts(spark, docs):
     assert abs(mixed.first()[0] - 0.75) < 0.01
 
 
+def test_samples_hold_long_texts(spark):
+    rows = [("long word " * 3000 + str(i), "aa") for i in range(2)]
+    assert language.language_samples(spark.createDataFrame(rows, "text string, lang string"))["aa"].startswith("long word")
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert passages.remove_repeated_passages(none).count() == near_duplicates.near_duplicate_groups(none).count() == 0

@@ -53,6 +53,13 @@ def test_stages_keep_columns_and_clean_documents(spark, tables):
     assert {r.doc_id for r in packed.collect()} == clean | {101, None}
 
 
+def test_documents_without_labels_stay(spark, tables):
+    folder = tables([(i, t, None, *rest) for i, t, _, *rest in made_up_documents()])
+    kept = corpus_pipeline.name_languages(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).collect()
+    assert {r.doc_id for r in kept} == set(range(60)) | {100, 101, 102, 103, 108, None}
+    assert {r.lang for r in kept} == {"und"}
+
+
 def test_empty_documents_pass_all_stages(spark, tables):
     assert corpus_pipeline.run(spark, tables([])).count() == 0
 
