@@ -128,22 +128,25 @@ def phrases(column: pa.Array, samples: tuple[str, ...]) -> tuple[np.ndarray, np.
 def language_samples(labelled: DataFrame, characters: int = 24_000, texts: int = 48, longest: int = 20_000) -> dict[str, str]:
     """Bounded training text per language: ``{language: text}``.
 
-    ``labelled`` has ``text`` and ``lang``. Up to ``texts`` texts per language,
-    chosen by hash, give up to ``characters`` characters; of longer
-    texts only the first ``longest`` characters are read. Rows with a null text or language
-    teach nothing. The result fits the driver whatever the table's size.
+    ``labelled`` has ``text`` and ``lang``. Up to ``texts`` different texts per
+    language, chosen by hash, give up to ``characters`` characters; of longer
+    texts only the first ``longest`` characters are read. Rows with a null text
+    or language teach nothing. The result fits the driver whatever the table's size.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    chosen = (
+    usable = (
         labelled.where("text is not null and lang is not null").where(F.length("text") >= 20)
-        .select("lang", F.substring("text", 1, longest).alias("text")).withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= texts)
-        .collect()
+        .select("lang", F.substring("text", 1, longest).alias("text")).withColumn("hash", F.xxhash64("text"))
     )
+    hashes = usable.select("lang", "hash").distinct().withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
+    # An equal share of every chosen text, so that one odd text can't fill a sample.
+    share = F.greatest(F.lit(200), F.floor(characters / F.count("*").over(Window.partitionBy("lang")))).cast("int")
+    chosen = hashes.where(F.col("nth") <= texts).withColumn("share", share)
+    excerpts = usable.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "nth", F.expr("substring(text, 1, share)").alias("text"))
+    found = excerpts.groupBy("lang", "nth").agg(F.min("text").alias("text")).collect()
     parts: dict[str, list[str]] = {}
-    for row in sorted(chosen, key=lambda row: (row.lang, row.nth)):
+    for row in sorted(found, key=lambda row: (row.lang, row.nth)):
         parts.setdefault(row.lang, []).append(row.text)
-    # An equal share of every chosen text, so that one odd text can't fill a sample.
-    return {lang: "\n".join(text[: max(200, characters // len(found))] for text in found)[:characters] for lang, found in parts.items()}
+    return {lang: "\n".join(pieces)[:characters] for lang, pieces in parts.items()}
 
 
 def identify_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:

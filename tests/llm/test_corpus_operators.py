@@ -160,9 +160,12 @@ def test_classifiers_learn_and_bear_odd_texts(spark, docs):
     assert abs(mixed.first()[0] - 0.75) < 0.01
 
 
-def test_samples_hold_long_texts(spark):
-    rows = [("long word " * 3000 + str(i), "aa") for i in range(2)]
-    assert language.language_samples(spark.createDataFrame(rows, "text string, lang string"))["aa"].startswith("long word")
+def test_samples_hold_long_texts_and_each_text_once(spark):
+    """Made-up texts: one language with only long texts, one with 100 copies of each of 60 texts."""
+    rows = [("long word " * 3000 + str(i), "aa") for i in range(2)] + [(f"text number {i} of this language", "bb") for i in range(60)] * 100
+    samples = language.language_samples(spark.createDataFrame(rows, "text string, lang string"))
+    assert samples["aa"].startswith("long word")
+    assert len(set(samples["bb"].split("\n"))) == len(samples["bb"].split("\n")) == 48
 
 
 def test_empty_table(spark):
