@@ -168,6 +168,16 @@ def test_samples_hold_long_texts_and_each_text_once(spark):
     assert len(set(samples["bb"].split("\n"))) == len(samples["bb"].split("\n")) == 48
 
 
+def test_rare_and_absent_domains(spark):
+    """Made-up texts: one domain with less than 0.01% of all tokens, and one that is asked for but has no text."""
+    docs = spark.createDataFrame([("some words " * 50, "big")] * 600 + [("few words", "rare")], "text string, domain string")
+    model = mixing.fit({"big": "some words", "rare": "few words"})
+    mixed = mixing.mixed_rates(docs, model, {"big": 0.99, "rare": 0.01}, noted=docs["domain"])
+    assert abs(mixed.selectExpr("sum(tokens * rate * shares['rare']) / sum(tokens * rate)").first()[0] - 0.01) < 1e-4
+    with pytest.warns(UserWarning, match="absent"):
+        mixing.mixed_rates(docs, model, {"big": 0.5, "absent": 0.5}, noted=docs["domain"])
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert passages.remove_repeated_passages(none).count() == near_duplicates.near_duplicate_groups(none).count() == 0
