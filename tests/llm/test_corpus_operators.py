@@ -178,6 +178,19 @@ def test_rare_and_absent_domains(spark):
         mixing.mixed_rates(docs, model, {"big": 0.5, "absent": 0.5}, noted=docs["domain"])
 
 
+def test_sources_reach_their_weights(spark, scratch):
+    """Made-up documents: one source with most of the text, one with less than 0.01% of it, all in the same words."""
+    rows = [(i, "some words " * 50, "big" if i % 3 else "small") for i in range(600)] + [(600, "few words only in here", "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    weights = mixing.source_weights(docs)
+    assert weights["big"] < 0.65 and weights["rare"] > 5 / 60_005
+    names = list(weights)
+    weight = [f"sum(tokens * rate * shares['{name}']) / sum(tokens * rate)" for name in names]
+    got = mixing.document_rates(spark, scratch).selectExpr(*weight).first()
+    assert all(abs(x / weights[name] - 1) < 0.01 for name, x in zip(names, got, strict=True))
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert passages.remove_repeated_passages(none).count() == near_duplicates.near_duplicate_groups(none).count() == 0
