@@ -18,82 +18,46 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from ringload.llm.graph import saved
-from ringload.llm.text import held, map_texts, slices, text_bytes
+from ringload.llm.parts import PartEncoder, opens_word
+from ringload.llm.text import held, map_texts, slices
 from ringload.session import table_path
 
-_CACHED = 500_000
 _GROUP = 1000
-#: Bytes that end the search for a word's start: control bytes, the space, and first bytes of characters that may be white space.
-_UNSURE = np.zeros(256, bool)
-_UNSURE[:0x21] = True
-_UNSURE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 
-class Encoder:
-    """Token ids of texts by a byte-level BPE tokenizer file, each distinct word encoded once.
-
-    Such a tokenizer always starts a token at a single space before a visible
-    character, so texts can be cut there and the parts encoded apart. Known
-    parts are kept, up to a fixed number.
-    """
+class Encoder(PartEncoder):
+    """Token ids of texts by a byte-level BPE tokenizer file, each distinct word encoded once."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__(self._learn)
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.width = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.width[i] = len(token)  # one character stands for one byte
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.first, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
-
-    def _learn(self, parts: list[bytes]) -> None:
-        """Encode new parts: those that open with a space in long joined texts, the others one by one."""
-        joined = [p for p in parts if p[:1] == b" " and len(p) > 1 and not _UNSURE[p[1]]]
-        alone = [p for p in parts if not (p[:1] == b" " and len(p) > 1 and not _UNSURE[p[1]])]
-        ids, counts = [], []
-        groups = [joined[i : i + _GROUP] for i in range(0, len(joined), _GROUP)]
-        encoded = self.tokenizer.encode_batch_fast([b"".join(g).decode() for g in groups], add_special_tokens=False)
+
+    def _learn(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode parts that open a word in long joined texts, the others one by one."""
+        ids, counts = [], np.zeros(len(parts), np.int64)
+        joined = [i for i, p in enumerate(parts) if opens_word(p)]
+        groups = [joined[i : i + _GROUP] for i in range(0, len(joined), _GROUP)] + [[i] for i, p in enumerate(parts) if not opens_word(p)]
+        encoded = self.tokenizer.encode_batch_fast([b"".join([parts[i] for i in g]).decode() for g in groups], add_special_tokens=False)
+        places = np.zeros(len(parts), np.int64)
+        total = 0
         for group, found in zip(groups, encoded, strict=True):
             own = np.array(found.ids, np.uint32)
-            ends = np.searchsorted(np.cumsum(self.width[own]), np.cumsum([len(p) for p in group])) + 1
+            ends = np.searchsorted(np.cumsum(self.width[own]), np.cumsum([len(parts[i]) for i in group])) + 1
+            counts[group] = np.diff(np.r_[0, ends])
+            places[group] = total + np.r_[0, ends[:-1]]
+            total += len(own)
             ids.append(own)
-            counts.append(np.diff(np.r_[0, ends]))
-        for found in self.tokenizer.encode_batch_fast([p.decode() for p in alone], add_special_tokens=False):
-            ids.append(np.array(found.ids, np.uint32))
-            counts.append([len(found.ids)])
-        self.known.update(zip(joined + alone, range(len(self.known), len(self.known) + len(parts)), strict=True))
-        self.ids = np.concatenate([self.ids, *ids])
-        self.first = np.r_[self.first, self.first[-1] + np.cumsum(np.concatenate(counts))]
-
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all rows end to end, and the bounds of the rows; null texts have none."""
-        data, bounds = text_bytes(column)
-        if not len(data):
-            return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = (data[:-1] == 32) & ~_UNSURE[data[1:]]
-        cut[bounds] = True
-        edges = np.flatnonzero(cut).astype(np.int64)
-        parts = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(data))]
-        ).dictionary_encode()
-        distinct = parts.dictionary.to_pylist()
-        if len(self.known) + len(distinct) > _CACHED:
-            self._forget()
-        if new := [p for p in distinct if p not in self.known]:
-            self._learn(new)
-        part = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[parts.indices.to_numpy()]
-        counts = self.first[part + 1] - self.first[part]
-        total = np.r_[0, np.cumsum(counts)]
-        ids = self.ids[np.arange(total[-1]) + np.repeat(self.first[part] - total[:-1], counts)]
-        return ids, total[np.searchsorted(edges, bounds)]
+        # Back into the order of the parts.
+        at = np.repeat(places - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())
+        return np.concatenate(ids)[at], counts
 
 
 def _pieces(path: str, capacity: int, end_id: int):
@@ -164,6 +128,32 @@ def plan(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int,
     return slots
 
 
+def _places(slots: list[tuple[int, int, int, int, int]]):
+    """Turn ranks, given as ``sequence_id``, into sequences and offsets.
+
+    The plan has a few entries per length, whatever the number of documents,
+    and those of a length follow each other by rank.
+    """
+    length, first, _, sequence, offset = np.array(slots, np.int64).reshape(-1, 5).T
+    order = np.lexsort((first, length))
+    first, sequence, offset = first[order], sequence[order], offset[order]
+    bounds = np.searchsorted(length[order], np.arange(length.max(initial=0) + 2))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, rank = (batch.column(name).to_numpy() for name in ("length", "sequence_id"))
+            slot = np.empty(len(size), np.int64)
+            by_size = np.argsort(size, kind="stable")
+            cuts = np.flatnonzero(np.diff(size[by_size])) + 1
+            for rows in np.split(by_size, cuts) if len(size) else ():
+                low, high = bounds[size[rows[0]]], bounds[size[rows[0]] + 1]
+                slot[rows] = low + np.searchsorted(first[low:high], rank[rows], "right") - 1
+            columns = [*batch.columns[:-2], pa.array(sequence[slot] + rank - first[slot]), pa.array(offset[slot])]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return run
+
+
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Where each piece of each document goes: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
 
@@ -185,15 +175,10 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2)
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("length", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
     histogram = {row["length"]: row["count"] for row in counts.groupBy("length").agg(F.sum("count").alias("count")).collect()}
-    slots = docs.sparkSession.createDataFrame(
-        plan(histogram, capacity), "length long, first long, slots long, first_sequence long, offset long"
-    )
-    ranked = pieces.join(bases, ["length", "task"]).withColumn("rank", F.col("base") + F.col("nth"))
-    # The plan has a few entries per length, whatever the number of documents.
-    placed = ranked.join(F.broadcast(slots), "length").where("rank >= first and rank < first + slots")
-    return placed.select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("first_sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset"
+    ranked = pieces.join(bases, ["length", "task"]).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("base") + F.col("nth")).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
+    return ranked.mapInArrow(_places(plan(histogram, capacity)), ranked.schema)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
