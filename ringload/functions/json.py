@@ -14,7 +14,7 @@ so every function here pins the behaviour explicitly:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,7 @@ ENCODE_OPTIONS = {
 }
 DECODE_OPTIONS = {
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
     "timeZone": "UTC",
     "timestampFormat": TIMESTAMP_FORMAT,
     "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT,
@@ -81,16 +82,43 @@ def is_null_text(text: str | Column) -> Column:
 
 
 def is_one_value(text: str | Column) -> Column:
-    """Whether text is exactly one JSON value: nothing follows it, and numbers are JSON numbers.
+    """Whether text that starts with a valid JSON object holds nothing after it.
 
     Spark's parser stops after the first value. Put first in an array whose
     last element is the text's own hash, which the text can't hold itself, it
-    must leave exactly these two.
+    must leave exactly these two. Text with a single pair of braces around it,
+    which is most text, needs no such second look.
     """
-    strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
     mark = F.xxhash64(_col(text)).cast("string")
-    parts = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',"'), mark, F.lit('"]')), "array<string>", strict)
-    return F.coalesce((F.size(parts) == 2) & (F.try_element_at(parts, F.lit(2)) == mark), F.lit(False))
+    parts = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',"'), mark, F.lit('"]')), "array<string>", DECODE_OPTIONS)
+    alone = (F.size(parts) == 2) & (F.try_element_at(parts, F.lit(2)) == mark)
+    return F.when(_col(text).rlike(r"^[ \t\r\n]*\{[^{}]*\}[ \t\r\n]*$"), F.lit(True)).otherwise(F.coalesce(alone, F.lit(False)))
+
+
+#: Opens a string that stands for a number: a control character, which texts have no use for.
+_NUMBER_MARK = "\\u0001"
+# From the end of the last match: whole strings and anything else up to a number, then the number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[ \t\r\n,}\]])'
+
+
+def _numbers_as_strings(text: Column) -> Column:
+    """Valid JSON with every number that a parser could respell put in a marked string."""
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"\\{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(r"[0-9][.eE]|-0"), marked).otherwise(text)
+
+
+def _numbers_as_written(value: Column) -> Column:
+    """A decoded value with its marked strings turned back into numbers, at any depth."""
+    inner = F.regexp_replace(value, rf'"\{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(value.startswith("\x01"), F.substring(value, 2, 1 << 30)).when(value.contains(_NUMBER_MARK), inner).otherwise(value)
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let a session's variants take objects that repeat a key; the last value counts.
+
+    Needed by jobs that use :func:`decode_object_types` or :func:`decode_typed_map`.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def decode_strict(text: str | Column, schema: T.StructType | str) -> Column:
@@ -164,25 +192,21 @@ def decode_object_entries(text: str | Column) -> Column:
     ``true``/``false``, JSON null as SQL NULL, objects and arrays as compact
     JSON. Anything other than one valid object gives null.
     """
-    parsed = F.when(is_one_value(text), F.from_json(_col(text), T.MapType(T.StringType(), T.StringType()), DECODE_OPTIONS))
+    parsed = F.when(is_one_value(text), F.from_json(_numbers_as_strings(_col(text)), T.MapType(T.StringType(), T.StringType()), DECODE_OPTIONS))
     entries = F.map_entries(parsed)
     last = _last_of_each_key(
         F.transform(entries, lambda e, i: F.struct(e["key"].alias("key"), i.alias("i"), e["value"].alias("value")))
     )
-    return F.transform(last, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
+    return F.transform(last, lambda e: F.struct(e["key"].alias("key"), _numbers_as_written(e["value"]).alias("value")))
 
 
 def decode_object_types(text: str | Column) -> Column:
     """Top-level ``(key, type)`` entries of a JSON object by key, last repeat winning.
 
     type is one of array, boolean, null, number, object, string, read from
-    the parsed value. A document whose nested values cannot be typed this way
-    (a repeated key inside a nested object) falls back to the shape of each
-    value's text: braces or brackets for objects and arrays, number and
-    boolean literals, and text otherwise.
+    the parsed value. Objects that repeat a key need :func:`accept_repeated_keys`.
     """
     typed = F.when(is_one_value(text), F.from_json(_col(text), T.MapType(T.StringType(), T.VariantType()), DECODE_OPTIONS))
-    raw = decode_object_entries(text)
 
     def kind_of_schema(s: Column) -> Column:
         return (
@@ -204,21 +228,7 @@ def decode_object_types(text: str | Column) -> Column:
             .alias("type"),
         ),
     )
-    from_variant = F.transform(_last_of_each_key(t_entries), lambda e: F.struct(e["key"].alias("key"), e["type"].alias("type")))
-
-    def kind_of_text(v: Column) -> Column:
-        t = F.trim(v)
-        return (
-            F.when(v.isNull(), F.lit("null"))
-            .when(t.startswith("{") & t.endswith("}"), F.lit("object"))
-            .when(t.startswith("[") & t.endswith("]"), F.lit("array"))
-            .when(t.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"), F.lit("number"))
-            .when(t.isin("true", "false"), F.lit("boolean"))
-            .otherwise(F.lit("string"))
-        )
-
-    from_text = F.transform(raw, lambda e: F.struct(e["key"].alias("key"), kind_of_text(e["value"]).alias("type")))
-    return F.when(typed.isNotNull(), from_variant).otherwise(from_text)
+    return F.transform(_last_of_each_key(t_entries), lambda e: F.struct(e["key"].alias("key"), e["type"].alias("type")))
 
 
 # Variant types that a JSON value may have to fit a map's value type.
@@ -236,7 +246,8 @@ def decode_typed_map(text: str | Column, value_type: str) -> Column:
     ``value_type`` is bigint (whole numbers within 64 bits, written without
     fraction or exponent), double, boolean or string. A JSON null fits every
     type; of a repeated key only the last value counts. Null for text that
-    isn't one object, or with any value of another type.
+    isn't one object, or with any value of another type. Objects that repeat a
+    key need :func:`accept_repeated_keys`.
     """
     fits = _FITS[value_type]
     parsed = F.when(is_one_value(text), F.from_json(_col(text), T.MapType(T.StringType(), T.VariantType()), DECODE_OPTIONS))

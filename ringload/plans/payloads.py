@@ -9,6 +9,7 @@ from ringload import cli
 from ringload.functions.json import (
     STATUS_ERROR,
     STATUS_NULL,
+    accept_repeated_keys,
     decode_bytes,
     decode_object_entries,
     decode_object_types,
@@ -73,6 +74,7 @@ def json_decode_map(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def json_key_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per top-level key: documents carrying it and the JSON types its values take."""
+    accept_repeated_keys(spark)
     entries = payloads(spark, sf_dir).select(
         "payload_id", F.explode(decode_object_types("body")).alias("e")
     )
@@ -88,6 +90,7 @@ def json_decode_typed_map(spark: SparkSession, sf_dir: str, value_type: str = "b
     Bodies that are malformed or hold any other value go whole to the
     ``quarantine`` folder with their payload_id; null and empty ones are left out.
     """
+    accept_repeated_keys(spark)
     decoded = payloads(spark, sf_dir).select("payload_id", "body", decode_typed_map("body", value_type).alias("entries"))
     refused = decoded.where(F.col("entries").isNull() & ~is_null_text("body"))
     refused.select("payload_id", "body").write.parquet(quarantine or fresh_dir(spark, "json_decode_typed_map"))

@@ -147,6 +147,7 @@ def test_top_level_scalars(spark):
 
 
 def test_object_types_with_repeated_nested_key(spark):
+    J.accept_repeated_keys(spark)
     df = _docs(spark, ['{"o":{"c":1,"c":2},"l":[1],"n":3,"s":"x","z":null}'])
     rows = df.select(F.explode(J.decode_object_types("doc")).alias("e")).select("e.key", "e.type").collect()
     assert dict((r["key"], r["type"]) for r in rows) == {
@@ -180,3 +181,29 @@ def test_text_must_be_exactly_one_json_value(spark):
                 one.collect()
         else:
             assert one.first()[0] == (1 if status == "ok" else None)
+
+
+@pytest.mark.parametrize(
+    "text, entries",
+    [
+        ('{"a":12345678901234567890.10}', {"a": "12345678901234567890.10"}),
+        ('{"a":1.50,"b":-1e3,"c":"1.50","d":"x\\"2.0","e":-0}', {"a": "1.50", "b": "-1e3", "c": "1.50", "d": 'x"2.0', "e": "-0"}),
+        ('{"a": {"b": [1.50, "2.0", null]}, "c": 7}', {"a": '{"b":[1.50,"2.0",null]}', "c": "7"}),
+        ('{"a":1.5} {"b":2}', None),
+        ('{"a":1.5}}', None),
+        ('{"a":NaN}', None),
+        ('{"a":01.5}', None),
+        ('[1.5]', None),
+    ],
+)
+def test_numbers_keep_their_digits(spark, text, entries):
+    got = spark.createDataFrame([(text,)], "t string").select(J.decode_object_entries("t").alias("e")).first().e
+    assert (None if got is None else {e.key: e.value for e in got}) == entries
+
+
+def test_repeated_keys_inside_values(spark):
+    J.accept_repeated_keys(spark)
+    rows = spark.createDataFrame([('{"n":{"b":1,"b":2},"s":"5","t":"[q]"}',), ('{"a":{"b":1,"b":2},"a":5}',)], "t string")
+    types, typed = rows.select(J.decode_object_types("t"), J.decode_typed_map("t", "bigint")).collect()
+    assert {e.key: e.type for e in types[0]} == {"n": "object", "s": "string", "t": "string"} and types[1] is None
+    assert [tuple(e) for e in typed[1]] == [("a", 5)]
