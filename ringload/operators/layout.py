@@ -67,6 +67,22 @@ def sort_within_partitions_by_first_column(df: DataFrame) -> DataFrame:
     return df.sortWithinPartitions(F.col(df.columns[0]).asc_nulls_first())
 
 
+def spread_by_two_keys(df: DataFrame, first: str, second: str, files: int, last: str) -> DataFrame:
+    """``files`` partitions of nearly equal size, each with a narrow range of both keys.
+
+    Rows follow a curve that fills the plane of the two keys: up through the
+    first slice of ``first`` in order of ``second``, down through the next. Cut
+    into equal parts, it gives a value of either key to about ``sqrt(files)``
+    of them. ``last`` decides among rows with equal keys, so that a pair with a
+    large share of all rows can be cut too.
+    """
+    slices = max(round(files**0.5), 1)
+    edges = df.agg(F.percentile_approx(first, [i / slices for i in range(1, slices)] or [0.5], 10_000)).first()[0] or []
+    at = sum(((F.col(first) > edge).cast("int") for edge in edges), F.lit(0))
+    curve = df.withColumn("_slice", at).withColumn("_along", F.when(F.col("_slice") % 2 == 0, F.col(second)).otherwise(-F.col(second)))
+    return curve.repartitionByRange(files, "_slice", "_along", F.xxhash64(last), last).drop("_slice", "_along")
+
+
 def rows_per_partition(df: DataFrame, n: int, name: str = "partition") -> DataFrame:
     """Rows in each partition 0..n-1 of ``df`` (empty partitions show 0)."""
     counts = df.groupBy(F.spark_partition_id().alias(name)).agg(F.count(F.lit(1)).alias("rows"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +88,7 @@ def export_frame(
     token_bounds: Sequence[int] | None = None,
     buffer_bytes: int = BUFFER_BYTES,
     most_tasks: int | None = None,
+    log_sends: bool = False,
 ) -> LoadResult:
     """Export one input (a DataFrame named by ``input_uri``) into ``target``.
 
@@ -100,6 +101,8 @@ def export_frame(
     ``sent_bytes`` (an accumulator) receives the bytes sent, and the cap is
     shared by the tasks that can run at once: ``most_tasks``, or what the
     session's cores allow. Name it for a cluster that grows by itself.
+    ``log_sends`` stores with the rows what each partition sent and when, for
+    :meth:`KeyedTable.send_log`.
     ``input_partitions``, when ``df`` is a file scan with row-wise steps only,
     lets the bulk layout merge scan splits instead of shuffling.
     ``token_ranges`` (a number of equal ranges) or ``token_bounds`` (ascending
@@ -111,6 +114,8 @@ def export_frame(
         raise ValueError("mode must be 'bulk', 'batched' or 'stream'")
     if mbits_per_sec is not None and mbits_per_sec <= 0:
         raise ValueError("mbits_per_sec must be positive")
+    if log_sends and mbits_per_sec is None:
+        raise ValueError("only capped exports log their sends")
     if buffer_bytes <= 0:
         raise ValueError("buffer_bytes must be positive")
     kt = KeyedTable(spark, target)
@@ -144,7 +149,7 @@ def export_frame(
         laid_out = sort_within_partitions_by_first_column(spread_over(rows, concurrent, input_partitions))
     if mbits_per_sec is not None:
         concurrent = min(concurrent, most_tasks or task_slots(spark) or concurrent)
-        laid_out = throttle(laid_out, mbits_per_sec, concurrent, sent=sent_bytes, buffer_bytes=buffer_bytes)
+        laid_out = throttle(laid_out, mbits_per_sec, concurrent, sent=sent_bytes, buffer_bytes=buffer_bytes, log=log_sends)
         if by_token:
             # Spark can't see that paced rows keep their order.
             laid_out = laid_out.sortWithinPartitions("range_id", "token", *spec.keys[1:])
@@ -243,6 +248,8 @@ def export_loads_by(
     keys: Sequence[str],
     n_bytes: int,
     target_mib: int = DEFAULT_TARGET_MIB,
+    after_load: Callable[[dict], None] | None = None,
+    key_filters: bool = False,
     **kwargs,
 ) -> list[LoadResult]:
     """Export ``df`` as one load per value of ``load_col``, all in one Spark job.
@@ -252,6 +259,9 @@ def export_loads_by(
     load completed. Rows are placed so that every write task holds one load's
     rows: each load gets partitions in proportion to its share of the input
     bytes, and a row's partition within its load comes from a hash of the row.
+    With ``after_load``, loads become visible one by one in order of their
+    value, and it is called with each new marker. ``key_filters`` stores with
+    the loads which files may hold a key, for :meth:`KeyedTable.lookup`.
     """
     spark = df.sparkSession
     kt = KeyedTable(spark, target)
@@ -323,11 +333,18 @@ def export_loads_by(
         uri = normalize_input_uri(f"{input_prefix}/{v}")
         results.append(LoadResult(load_id_for(uri), False, todo[v], f"{path}/{load_col}={v}"))
 
-    def mark(res: LoadResult) -> None:
+    if key_filters:
+        kt.store_key_filters([res.path for res in results], spec.keys)
+
+    def mark(res: LoadResult) -> dict:
         value = res.path.rsplit("=", 1)[1]
-        kt.mark(res.load_id, attempt, res.path, f"{input_prefix}/{value}", res.rows, load_ts,
-                newest_write=newest.get(value))
+        return kt.mark(res.load_id, attempt, res.path, f"{input_prefix}/{value}", res.rows, load_ts,
+                       newest_write=newest.get(value))
 
+    if after_load:
+        for res in results:
+            after_load(mark(res))
+        return results
     # Markers are independent small files; create them concurrently.
     with ThreadPoolExecutor(max_workers=16) as pool:
         list(pool.map(mark, results))

@@ -5,6 +5,7 @@ Layout under the table folder::
     _spec.json                         schema, keys, TTL, GC grace, ordering, CQL text
     loads/<load_id>/<attempt>/         the rows of one attempt at one load
     _markers/<load_id>.json            written only after the attempt committed
+    _filters/<load_id>-<attempt>/      which files may hold a key, for tables that are looked up
 
 Readers see only loads that have a marker, and only the attempt the marker
 names, so a failed or half-written attempt is never visible and a rerun
@@ -22,6 +23,7 @@ import dataclasses
 import datetime as dt
 import hashlib
 import json
+import math
 import re
 import time
 import uuid
@@ -32,8 +34,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ringload.functions import cql
+from ringload.operators.throttle import SEND, SEND_TYPE, send_log
 from ringload.operators.ttl import epoch_seconds, live_condition
 from ringload.operators.upsert import latest_by_key
+from ringload.plans.key_filters import files_to_open, write_key_filters
 from ringload.sources import fs
 
 LOAD_TS = "_load_ts"
@@ -42,6 +46,7 @@ MARKERS_DIR = "_markers"
 # Up to this many markers are read one by one; beyond it a Spark job reads them all.
 DIRECT_MARKER_READS = 16
 LOADS_DIR = "loads"
+FILTERS_DIR = "_filters"
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -56,9 +61,45 @@ MARKER_SCHEMA = T.StructType(
         T.StructField("committed_at", T.StringType()),
         T.StructField("replaces", T.ArrayType(T.StringType())),
         T.StructField("newest_write", T.LongType()),
+        T.StructField("loads", T.LongType()),
+        T.StructField("loaded_rows", T.LongType()),
     ]
 )
 
+#: Loads of one tier that are merged: a tier's loads are up to this many times as large as its smallest.
+FAN_IN = 8
+
+
+def most_open_loads(loads: int) -> int:
+    """How many loads readers may have to scan after so many were written."""
+    return 3 + int(3 * math.log2(max(loads, 1)))
+
+
+def loads_to_merge(sizes: Sequence[int], written: int, fan_in: int = FAN_IN) -> list[int]:
+    """Positions of the loads to merge next, given the rows that went into each open load; empty if none.
+
+    As in log-structured storage, loads of like size go together once there
+    are ``fan_in`` of them, along with those of the tier that the result
+    falls into if that fills it too. Each merge makes a row's load at least
+    that many times as large, so a row is rewritten about log(loads) times.
+    If sizes are too uneven for that, the smallest loads are merged before
+    there are more than :func:`most_open_loads`.
+    """
+    tier = lambda size: int(math.log(max(size, 1), fan_in) + 1e-9)
+    tiers: dict[int, list[int]] = {}
+    for i, size in enumerate(sizes):
+        tiers.setdefault(tier(size), []).append(i)
+    chosen: list[int] = []
+    for level in sorted(tiers):
+        if chosen and tier(sum(sizes[i] for i in chosen)) < level:
+            break
+        if len(tiers[level]) + bool(chosen) >= fan_in:
+            chosen += tiers[level]
+    if not chosen and len(sizes) > most_open_loads(written):
+        by_size = sorted(range(len(sizes)), key=lambda i: sizes[i])
+        chosen = by_size[: len(sizes) // 2 + 1]
+    return chosen
+
 
 def write_seconds(df: DataFrame, write_time: str | None):
     """The write-time column as epoch seconds, or None where loads cannot be pruned.
@@ -318,7 +359,8 @@ class KeyedTable:
         return LoadResult(load_id, False, n, path)
 
     def mark(self, load_id, attempt_id, path, input_uri, rows, load_ts, replaces=(),
-             newest_write=None) -> None:
+             newest_write=None, loads: int = 1, loaded_rows: int | None = None) -> dict:
+        """Write a load's completion marker; a merged one tells how many loads and rows went into it."""
         marker = {
             "load_id": load_id,
             "attempt": attempt_id,
@@ -329,8 +371,11 @@ class KeyedTable:
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
             "replaces": list(replaces),
             "newest_write": None if newest_write is None else int(newest_write),
+            "loads": loads,
+            "loaded_rows": rows if loaded_rows is None else loaded_rows,
         }
         fs.write_text(self.spark, self._marker_path(load_id), json.dumps(marker))
+        return marker
 
     def markers(self) -> DataFrame:
         """One row per completed load (read by Spark; bounded by the load count)."""
@@ -341,7 +386,7 @@ class KeyedTable:
         names = [n for n in fs.child_names(self.spark, f"{self.path}/{MARKERS_DIR}") if n.endswith(".json")]
         if len(names) <= DIRECT_MARKER_READS:
             return [json.loads(fs.read_text(self.spark, f"{self.path}/{MARKERS_DIR}/{n}")) for n in names]
-        return [r.asDict() for r in self.markers().select("load_id", "path", "replaces", "newest_write").collect()]
+        return [r.asDict() for r in self.markers().collect()]
 
     def _visible(self) -> list:
         """Markers of loads readers use: completed and not replaced by a compaction."""
@@ -380,6 +425,23 @@ class KeyedTable:
             rows, "load_id string, attempt string, bytes bigint, files bigint, load_completed boolean"
         )
 
+    def merge_similar(self, open_loads: list[dict] | None = None, fan_in: int = FAN_IN) -> tuple[list[dict], int]:
+        """Merge some loads if enough of them are of like size, and leave large ones alone.
+
+        Called after every load or few, this keeps the number of loads that
+        readers scan logarithmic, and so is how often each row is rewritten.
+        Returns the markers of the loads that are open now, and the rows
+        written. A caller that adds loads one by one can pass the markers on
+        instead of having them read again.
+        """
+        open_loads = self._visible() if open_loads is None else open_loads
+        sizes = [m.get("loaded_rows") or m.get("rows") or 0 for m in open_loads]
+        chosen = loads_to_merge(sizes, sum(m.get("loads") or 1 for m in open_loads), fan_in)
+        if len(chosen) < 2:
+            return open_loads, 0
+        merged = self._merge([open_loads[i] for i in chosen])
+        return [m for i, m in enumerate(open_loads) if i not in chosen] + [merged], merged["rows"]
+
     def compact(self, keep_expired: bool = True, as_of=None) -> LoadResult | None:
         """Merge the visible loads into one load holding each key's winner.
 
@@ -393,10 +455,13 @@ class KeyedTable:
         visible = self._visible()
         if len(visible) <= 1:
             return None
+        merged = self._merge(visible, keep_expired, as_of)
+        return LoadResult(merged["load_id"], False, merged["rows"], merged["path"])
+
+    def _merge(self, visible: list[dict], keep_expired: bool = True, as_of=None) -> dict:
         spec = self.spec()
-        stored = self.spark.read.schema(
-            T.StructType(spec.schema.fields + [T.StructField(LOAD_TS, T.LongType())])
-        ).parquet(*[m["path"] for m in visible])
+        schema = T.StructType(spec.schema.fields + [T.StructField(LOAD_TS, T.LongType())])
+        stored = read_loads(self.spark, schema, [m["path"] for m in visible])
         winners = latest_by_key(stored, spec.keys, [*spec.order_by, LOAD_TS])
         if not keep_expired and spec.ttl and spec.write_time:
             winners = winners.where(
@@ -415,9 +480,68 @@ class KeyedTable:
             .write.mode("errorifexists").parquet(path)
         got = obs.get
         n = int(got.get("rows", 0))
-        self.mark(load_id, attempt, path, f"compaction:{len(visible)} loads", n, None,
-                  replaces=[m["load_id"] for m in visible], newest_write=got.get("newest"))
-        return LoadResult(load_id, False, n, path)
+        return self.mark(load_id, attempt, path, f"compaction:{len(visible)} loads", n, None,
+                         replaces=[m["load_id"] for m in visible], newest_write=got.get("newest"),
+                         loads=sum(m.get("loads") or 1 for m in visible),
+                         loaded_rows=sum(m.get("loaded_rows") or m.get("rows") or 0 for m in visible))
+
+    def send_log(self, load_id: str) -> DataFrame:
+        """What each partition of a capped load sent and when, read from the load's own rows.
+
+        For loads exported with ``log_sends``; a load without completion marker has no log.
+        """
+        marker = json.loads(fs.read_text(self.spark, self._marker_path(load_id)))
+        return send_log(read_loads(self.spark, T.StructType([T.StructField(SEND, SEND_TYPE)]), [marker["path"]]))
+
+    # -- lookups ---------------------------------------------------------------
+    def _filter_folder(self, path: str) -> str:
+        """Where the key filters of a load's folder are: one folder per write."""
+        load_id, attempt = path.split(f"/{LOADS_DIR}/", 1)[1].split("/")[:2]
+        return f"{load_id}-{attempt}"
+
+    def store_key_filters(self, paths: Sequence[str], keys: Sequence[str]) -> None:
+        """Store what tells which files of these load folders may hold a key, unless it is stored."""
+        stored = set(fs.child_names(self.spark, f"{self.path}/{FILTERS_DIR}"))
+        missing: dict[str, list[str]] = {}
+        for path in paths:
+            if self._filter_folder(path) not in stored:
+                missing.setdefault(self._filter_folder(path), []).append(path)
+        for folder, loads in missing.items():
+            write_key_filters(self.spark, loads, keys, f"{self.path}/{FILTERS_DIR}/{folder}")
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The latest row of each wanted key, and what finding it took.
+
+        ``wanted`` holds few keys, in columns named as the table's. Returns each
+        once, with ``row`` (null if the table lacks the key), ``files_opened``
+        (files that may hold the key by their filters; no others are read) and
+        ``table_files``. Loads without completion marker don't count, and
+        neither does a time to live. Keys with a null aren't in any table.
+        """
+        spec, paths = self.spec(), self.completed_paths()
+        keys = list(spec.keys)
+        wanted = wanted.select(keys).distinct()
+        if not paths:
+            return wanted.select(*keys, F.lit(None).cast(spec.schema).alias("row"), F.lit(0).alias("files_opened"), F.lit(0).alias("table_files"))
+        self.store_key_filters(paths, keys)
+        folders = sorted({f"{self.path}/{FILTERS_DIR}/{self._filter_folder(p)}" for p in paths})
+        inside = F.substring_index("file", f"/{LOADS_DIR}/", -1)
+        visible = self.spark.createDataFrame([(p.split(f"/{LOADS_DIR}/", 1)[1],) for p in paths], "folder string")
+        # A load's files lie in its folder, or one below if they are apart by range.
+        filters = self.spark.read.parquet(*folders).withColumn("folder", F.regexp_replace(inside, r"(/range_id=\d+)?/[^/]+$", ""))
+        filters = filters.join(F.broadcast(visible), "folder", "left_semi")
+        table_files = filters.select("file").distinct().count()
+        hits = files_to_open(filters, wanted, keys).persist()
+        files = [r.file for r in hits.select("file").distinct().collect()]
+        schema = T.StructType(spec.schema.fields + [T.StructField(LOAD_TS, T.LongType())])
+        rows = self.spark.read.schema(schema).parquet(*files) if files else self.spark.createDataFrame([], schema)
+        found = latest_by_key(rows.join(wanted, keys, "left_semi"), keys, [*spec.order_by, LOAD_TS])
+        found = found.select(*keys, F.struct(*spec.schema.names).alias("row"))
+        opened = hits.groupBy("key_hash").agg(F.count("*").cast("int").alias("files_opened"))
+        counted = wanted.withColumn("key_hash", F.xxhash64(*keys)).join(opened, "key_hash", "left")
+        return counted.join(found, keys, "left").select(
+            *keys, "row", F.coalesce("files_opened", F.lit(0)).alias("files_opened"), F.lit(table_files).alias("table_files")
+        )
 
     # -- reading ---------------------------------------------------------------
     def stored(self, with_load_ts: bool = False, expired_before: int | None = None) -> DataFrame:

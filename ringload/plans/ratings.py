@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringload.functions.json import decode_with_status
+from ringload.operators.history import validity_intervals
 from ringload.operators.layout import (
     DEFAULT_TARGET_MIB,
     partitions_for_bytes,
     rows_per_partition,
     scan_partitions,
+    spread_by_two_keys,
     spread_over,
 )
+from ringload.operators.overlap import key_sketches, overwritten_keys
 from ringload.operators.tokens import balanced_token_ranges as _balanced_token_ranges
 from ringload.operators.ttl import expire_by_ttl as _expire_by_ttl
 from ringload.operators.upsert import drop_copies, latest_by_key
@@ -345,19 +348,38 @@ def export_throttled(spark: SparkSession, sf_dir: str, mbits_per_sec: float = 20
     return KeyedTable(spark, target).stored()
 
 
+def export_send_log(spark: SparkSession, sf_dir: str, mbits_per_sec: float = 200, buffer_bytes: int = 1 << 18,
+                    target: str | None = None) -> DataFrame:
+    """Bulk-export ratings under a table-wide cap in small sends; return what each partition sent and when."""
+    path = table_path(sf_dir, "ratings")
+    target = target or fresh_dir(spark, "export_send_log")
+    load = export_bulk(spark, path, target, keys=RATING_KEYS, keyspace="ratings", table="by_key", order_by=RATING_ORDER,
+                       target_mib=1, mbits_per_sec=mbits_per_sec, buffer_bytes=buffer_bytes, log_sends=True)
+    return KeyedTable(spark, target).send_log(load.load_id)
+
+
+def with_day(df: DataFrame) -> DataFrame:
+    """Adds ``_day``, the UTC day of write_ts as text."""
+    return df.withColumn("_day", F.date_format(utc_day(F.col("write_ts")), "yyyy-MM-dd"))
+
+
+def export_daily_ratings(spark: SparkSession, sf_dir: str, target: str, **kwargs) -> None:
+    """Export ratings as one load per UTC day of write_ts, in one job."""
+    path = table_path(sf_dir, "ratings")
+    export_loads_by(
+        with_day(scan_parquet(spark, path)), "_day", f"{path}#day", target, keys=RATING_KEYS, n_bytes=input_bytes(spark, path),
+        keyspace="ratings", table="daily", order_by=RATING_ORDER, **kwargs,
+    )
+
+
 def export_ratings_upsert(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Export ratings as one load per UTC day of write_ts; read the table back.
 
     All days go out in one Spark job, each with its own marker, so a rerun
     skips finished days and the result does not depend on load order.
     """
-    path = table_path(sf_dir, "ratings")
     target = target or fresh_dir(spark, "export_ratings_upsert")
-    r = scan_parquet(spark, path).withColumn("_day", F.date_format(utc_day(F.col("write_ts")), "yyyy-MM-dd"))
-    export_loads_by(
-        r, "_day", f"{path}#day", target, keys=RATING_KEYS, n_bytes=input_bytes(spark, path),
-        keyspace="ratings", table="daily", order_by=RATING_ORDER,
-    )
+    export_daily_ratings(spark, sf_dir, target)
     return KeyedTable(spark, target).read()
 
 
@@ -367,18 +389,35 @@ def export_ratings_compacted(spark: SparkSession, sf_dir: str, target: str | Non
     After compaction a read scans one load instead of one per day, and the
     table reads exactly as before: one row per key, its latest write.
     """
-    path = table_path(sf_dir, "ratings")
     target = target or fresh_dir(spark, "export_ratings_compacted")
-    r = scan_parquet(spark, path).withColumn("_day", F.date_format(utc_day(F.col("write_ts")), "yyyy-MM-dd"))
-    export_loads_by(
-        r, "_day", f"{path}#day", target, keys=RATING_KEYS, n_bytes=input_bytes(spark, path),
-        keyspace="ratings", table="daily", order_by=RATING_ORDER,
-    )
+    export_daily_ratings(spark, sf_dir, target)
     kt = KeyedTable(spark, target)
     kt.compact()
     return kt.read()
 
 
+def tiered_compaction(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Daily loads of ratings, with loads of like size merged as they arrive; what each day cost.
+
+    Per UTC day: its rows, the keys that a reader then finds, the loads that a
+    reader then scans, and the rows that merging wrote again.
+    """
+    table = KeyedTable(spark, target or fresh_dir(spark, "tiered_compaction"))
+    open_loads: list[dict] = []
+    days = []
+
+    def merge(marker: dict) -> None:
+        open_loads[:], rewritten = table.merge_similar([*open_loads, marker])
+        days.append((marker["input"].rsplit("/", 1)[1], marker["rows"], len(open_loads), rewritten))
+
+    export_daily_ratings(spark, sf_dir, table.path, after_load=merge)
+    new_keys = with_day(ratings(spark, sf_dir)).groupBy(*RATING_KEYS).agg(F.min("_day").alias("day")).groupBy("day").agg(F.count("*").alias("new_keys"))
+    # One row per day from here on.
+    log = spark.createDataFrame(days, "day string, load_rows bigint, open_loads int, rewritten_rows bigint").join(new_keys, "day", "left")
+    keys = F.sum(F.coalesce("new_keys", F.lit(0))).over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    return log.withColumn("keys", keys).select(F.to_date("day").alias("day"), "load_rows", "keys", "open_loads", "rewritten_rows")
+
+
 def export_by_balanced_tokens(spark: SparkSession, sf_dir: str, n_ranges: int = 8,
                               target: str | None = None) -> DataFrame:
     """Bulk-export ratings in row-balanced token ranges of user_id, each in files of its own.
@@ -417,6 +456,39 @@ def export_ratings(spark: SparkSession, sf_dir: str, target: str, **kwargs):
     )
 
 
+def ratings_history(spark: SparkSession, sf_dir: str, ttl: int = RATINGS_TTL, target: str | None = None) -> DataFrame:
+    """From when to when readers saw each write, in a table keyed by (user_id, item_id, valid_from)."""
+    target = target or fresh_dir(spark, "ratings_history")
+    history = validity_intervals(ratings(spark, sf_dir), RATING_KEYS, "write_ts", ("seq", "rating_id"), ttl).select(
+        *RATING_KEYS, "valid_from", "valid_to", "rating_id", "rating", "event_ts", "seq", "source", "props"
+    )
+    export_frame(history, f"{table_path(sf_dir, 'ratings')}#history", target, keys=(*RATING_KEYS, "valid_from"),
+                 keyspace="ratings", table="history", order_by=("seq", "rating_id"))
+    return KeyedTable(spark, target).read()
+
+
+def two_key_layout(spark: SparkSession, sf_dir: str, files: int = 64, target: str | None = None) -> DataFrame:
+    """Write ratings so that one user's or one item's rows lie in few files; each file's rows and ranges of both keys."""
+    target = target or fresh_dir(spark, "two_key_layout")
+    spread_by_two_keys(ratings(spark, sf_dir), *RATING_KEYS, files, "rating_id").write.parquet(target)
+    extremes = [f(key).alias(f"{name}_{key}") for key in RATING_KEYS for name, f in (("min", F.min), ("max", F.max))]
+    written = spark.read.parquet(target).groupBy(F.input_file_name().alias("name")).agg(F.count("*").alias("rows"), *extremes)
+    number = F.row_number().over(Window.orderBy("name")) - 1
+    return written.select(number.alias("file"), "rows", *(f"{name}_{key}" for key in RATING_KEYS for name in ("min", "max")))
+
+
+def load_overlap_estimate(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Per daily load of ratings, an estimate of how many of its keys earlier loads hold already.
+
+    Each load leaves a sketch of its keys, and a new load is compared with the
+    sketches alone.
+    """
+    target = target or fresh_dir(spark, "load_overlap_estimate")
+    key_sketches(with_day(ratings(spark, sf_dir)), "_day", RATING_KEYS).write.parquet(target)
+    overlaps = overwritten_keys(spark.read.parquet(target), "_day")
+    return overlaps.select(F.to_date("_day").alias("day"), "rows", "overwritten_keys")
+
+
 # ---- reference SQL (DuckDB) for the exactly stated jobs ---------------------------------
 
 _LATEST = "qualify row_number() over (partition by user_id, item_id order by write_ts desc, seq desc, rating_id desc) = 1"
@@ -541,3 +613,13 @@ p as (select item_id, next_item_id, count(*) as times from n where item_id <> ne
 select item_id, row_number() over (partition by item_id order by times desc, next_item_id) as position, next_item_id, times
 from p qualify position <= 10
 """
+
+RATINGS_HISTORY_SQL = """
+with writes as (
+  select distinct on (user_id, item_id, write_ts) * from ratings order by user_id, item_id, write_ts, seq desc, rating_id desc
+)
+select user_id, item_id, write_ts as valid_from,
+       least(lead(write_ts) over (partition by user_id, item_id order by write_ts), write_ts + 604800) as valid_to,
+       rating_id, rating, event_ts, seq, source, props
+from writes
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringload.functions.json import encode
+from ringload.operators.history import known_at
 from ringload.operators.layout import partitions_for_bytes
 from ringload.operators.normalize import normalize_rows as _normalize_rows
 from ringload.operators.normalize import violations
@@ -21,7 +22,7 @@ from ringload.plans.configs import configs, with_signature
 from ringload.plans.export import export_bulk as _export_bulk
 from ringload.plans.export import export_frame
 from ringload.plans.keyed_table import KeyedTable
-from ringload.plans.ratings import likes
+from ringload.plans.ratings import RATING_KEYS, export_daily_ratings, likes, ratings
 from ringload.session import fresh_dir, table_path
 from ringload.sources.parquet import input_bytes, scan_parquet
 
@@ -266,6 +267,39 @@ def recs_documents(spark: SparkSession, sf_dir: str, target: str | None = None)
     return KeyedTable(spark, target).read()
 
 
+def keyed_lookup(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Look up the ratings that users gave to the items of each configuration's newest list, in a table of daily loads."""
+    target = target or fresh_dir(spark, "keyed_lookup")
+    export_daily_ratings(spark, sf_dir, target, key_filters=True)
+    newest = latest_by_key(user_recs(spark, sf_dir), ["config_id"], ["generated_at", "batch_row"])
+    named = newest.select("user_id", F.explode("items").alias("item")).select("user_id", item_id_of(F.col("item")).alias("item_id"))
+    found = KeyedTable(spark, target).lookup(named.where("item_id is not null"))
+    return found.select(
+        *RATING_KEYS, F.col("row").isNotNull().alias("found"), "row.rating_id", "row.rating", "row.event_ts", "row.write_ts", "files_opened", "table_files"
+    )
+
+
+def recs_already_rated(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Recommended items that the user had rated when the list was made, with the rating known then."""
+    lists = user_recs(spark, sf_dir).dropDuplicates(["batch_row"])
+    items = lists.select("batch_row", "user_id", "config_id", "generated_at", F.posexplode("items").alias("at", "item"))
+    asked = items.select("batch_row", (F.col("at") + 1).alias("position"), "user_id", "config_id", item_id_of(F.col("item")).alias("item_id"), "generated_at")
+    writes = ratings(spark, sf_dir).select(*RATING_KEYS, "write_ts", "seq", "rating_id", "rating")
+    whole_seconds = F.floor(F.unix_micros("generated_at") / 1_000_000)
+    known = known_at(asked, writes, RATING_KEYS, whole_seconds, "write_ts", ("seq", "rating_id"))
+    return known.select("batch_row", "position", "user_id", "config_id", "item_id", "known.rating_id", "known.rating")
+
+
+RECS_ALREADY_RATED_SQL = """
+with lists as (select distinct on (batch_row) * from user_recs),
+items as (select batch_row, user_id, config_id, generated_at, unnest(items) as item, generate_subscripts(items, 1) as position from lists),
+asked as (select *, try_cast(substr(item, 4) as bigint) as item_id, floor(epoch_us(generated_at) / 1e6)::bigint as t
+          from items where regexp_full_match(item, 'it-[0-9]+')),
+writes as (select distinct on (user_id, item_id, write_ts) * from ratings order by user_id, item_id, write_ts, seq desc, rating_id desc)
+select a.batch_row, a.position, a.user_id, a.config_id, a.item_id, w.rating_id, w.rating
+from asked a asof join writes w on a.user_id = w.user_id and a.item_id = w.item_id and a.t >= w.write_ts
+"""
+
 RECS_HIT_RATE_SQL = """
 with lists as (select * from user_recs qualify row_number() over (partition by batch_row) = 1),
 i as (select batch_row, user_id, write_ts, unnest(items) as element, generate_subscripts(items, 1) as position from lists),

@@ -41,8 +41,8 @@ def table_stream(spark: SparkSession, path: str, files_per_batch: int | None = N
     return reader.parquet(path)
 
 
-# Keyed sinks merge their per-batch loads after this many batches.
-COMPACT_EVERY = 64
+# Keyed sinks look for loads to merge after this many batches.
+MERGE_EVERY = 16
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -74,7 +74,7 @@ def upsert_ratings_stream(spark: SparkSession, source: str, target: str, checkpo
         upsert_stream(
             table_stream(spark, source, files_per_batch), target, checkpoint,
             name="ratings_upsert", keys=RATING_KEYS, order_by=RATING_ORDER,
-            keyspace="ratings", table="latest", compact_every=COMPACT_EVERY,
+            keyspace="ratings", table="latest", merge_every=MERGE_EVERY,
         )
     )
     return KeyedTable(spark, target)
@@ -133,7 +133,7 @@ def hourly_writes_stream(spark: SparkSession, source: str, target: str, checkpoi
     run_available(
         upsert_stream(
             counts, target, checkpoint, name="hourly_writes", keys=HOURLY_KEYS, order_by=("writes",),
-            keyspace="ratings", table="hourly_writes", compact_every=COMPACT_EVERY,
+            keyspace="ratings", table="hourly_writes", merge_every=MERGE_EVERY,
         ).outputMode("update")
     )
     return KeyedTable(spark, target)
@@ -159,7 +159,7 @@ def recs_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
         upsert_stream(
             table_stream(spark, source, files_per_batch), target, checkpoint,
             name="recs_sink", keys=REC_KEYS, order_by=REC_ORDER, keyspace="recs", table="latest",
-            ttl=RECS_TTL, write_time="write_ts", compact_every=COMPACT_EVERY,
+            ttl=RECS_TTL, write_time="write_ts", merge_every=MERGE_EVERY,
         )
     )
     return KeyedTable(spark, target)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ringload.operators.upsert import latest_by_key
 from ringload.plans.export import export_frame
-from ringload.plans.keyed_table import KeyedTable, load_id_for
+from ringload.plans.keyed_table import FAN_IN, KeyedTable, load_id_for
 
 
 def upsert_stream(
@@ -35,14 +35,15 @@ def upsert_stream(
     table: str = "t",
     ttl: int | None = None,
     write_time: str | None = None,
-    compact_every: int | None = None,
+    merge_every: int | None = None,
+    fan_in: int = FAN_IN,
 ) -> DataStreamWriter:
     """A stream writer that upserts every micro-batch into a keyed table.
 
     ``name``, the query's id and the batch id name each load, which is what
     makes a replayed batch a no-op. With
-    ``compact_every=n`` the table's loads are merged after every n-th batch,
-    so reads keep scanning a bounded number of loads.
+    ``merge_every=n`` ``fan_in`` loads of like size are merged after every n-th batch, so
+    reads scan few loads and rows are rewritten a few times only.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -60,8 +61,8 @@ def upsert_stream(
             )
         finally:
             reduced.unpersist()
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            KeyedTable(batch.sparkSession, target).compact()
+        if merge_every and (batch_id + 1) % merge_every == 0:
+            KeyedTable(batch.sparkSession, target).merge_similar(fan_in=fan_in)
 
     return (
         stream.writeStream.foreachBatch(write_batch)

@@ -45,8 +45,11 @@ CASES = [
     (streaming.stream_upsert_ratings, ratings.UPSERT_RATINGS_SQL),
     (streaming.stream_dedupe_ratings, ratings.DEDUPE_EXACT_ROWS_SQL),
     (streaming.stream_hourly_writes, streaming.STREAM_HOURLY_WRITES_SQL),
+    (export_log.incomplete_loads, export_log.INCOMPLETE_LOADS_SQL),
     (export_log.throttle_rate_report, export_log.THROTTLE_RATE_REPORT_SQL),
     (ratings.ratings_delta_export, ratings.RATINGS_DELTA_EXPORT_SQL),
+    (ratings.ratings_history, ratings.RATINGS_HISTORY_SQL),
+    (recs.recs_already_rated, recs.RECS_ALREADY_RATED_SQL),
     (ratings.next_liked_items, ratings.NEXT_LIKED_ITEMS_SQL),
     (payloads.append_by_connector, payloads.APPEND_BY_CONNECTOR_SQL),
 ]

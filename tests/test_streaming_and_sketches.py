@@ -114,7 +114,7 @@ def test_keyed_sink_compacts_while_streaming(spark, sf001, scratch, duck):
     src = _split_input(spark, sf001, scratch)
     writer = upsert_stream(
         jobs.table_stream(spark, src, 1), f"{scratch}/table", f"{scratch}/ckpt", name="compacting",
-        keys=ratings.RATING_KEYS, order_by=ratings.RATING_ORDER, compact_every=2,
+        keys=ratings.RATING_KEYS, order_by=ratings.RATING_ORDER, merge_every=2, fan_in=2,
     )
     kt = jobs.run_available(writer) or jobs.KeyedTable(spark, f"{scratch}/table")
     assert len(kt.completed_paths()) <= 3
