@@ -21,8 +21,9 @@ from ringload.llm.training import held_out
 from ringload.session import table_path
 
 UNKNOWN = "und"
-_CLASSES = 64
 _BLOCK = 256
+#: Bytes of folded text that an automaton is made of. Its table takes up to 8 MB for an alphabet, 30 MB for a script with many bytes.
+_LEARNT = 24_000
 
 #: Bytes that separate words once texts are in lower case: all ASCII but a-z.
 _SEPARATOR = np.ones(256, bool)
@@ -41,8 +42,8 @@ def folded(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(gap, 0, data)[keep].astype(np.uint8), np.r_[0, np.cumsum(keep)][bounds]
 
 
-def _automaton(codes: list[int]) -> np.ndarray:
-    """Transition table of the suffix automaton of a sequence of small codes.
+def _automaton(codes: list[int], classes: int) -> np.ndarray:
+    """Transition table of the suffix automaton of a sequence of codes below ``classes``.
 
     An entry is ``2 * next state + 1`` where the match ends before the code and
     a new phrase begins with it, else ``2 * next state``.
@@ -71,7 +72,7 @@ def _automaton(codes: list[int]) -> np.ndarray:
                     at = link[at]
                 link[target] = link[state] = copy
         last = state
-    start = np.ones(_CLASSES, np.int32)
+    start = np.ones(classes, np.int32)
     for code, target in moves[0].items():
         start[code] = 2 * target + 1
     table = np.tile(start, (len(moves), 1))
@@ -80,14 +81,19 @@ def _automaton(codes: list[int]) -> np.ndarray:
     return table.ravel()
 
 
-def _automata(samples: tuple[str, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Byte classes and one transition table per sample."""
-    parts = [folded(pa.array([text]))[0] for text in samples]
-    counts = np.bincount(np.concatenate(parts), minlength=256)
-    common = np.argsort(-counts, kind="stable")[: _CLASSES - 1]
-    classes = np.full(256, _CLASSES - 1)
-    classes[common[counts[common] > 0]] = np.flatnonzero(counts[common] > 0)
-    return classes.astype(np.int32), [_automaton(classes[part].tolist()) for part in parts]
+def _automata(samples: tuple[str, ...]) -> list[tuple[np.ndarray, int, np.ndarray]]:
+    """For each sample: a class for each byte, the number of classes, and the transition table.
+
+    Bytes that the sample lacks share class 0, which no match goes on with.
+    """
+    out = []
+    for text in samples:
+        part = folded(pa.array([text]))[0][:_LEARNT]
+        seen = np.unique(part)
+        classes = np.zeros(256, np.int32)
+        classes[seen] = np.arange(1, len(seen) + 1)
+        out.append((classes, len(seen) + 1, _automaton(classes[part].tolist(), len(seen) + 1)))
+    return out
 
 
 def phrases(column: pa.Array, samples: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +102,7 @@ def phrases(column: pa.Array, samples: tuple[str, ...]) -> tuple[np.ndarray, np.
     Texts are parsed in blocks of 256 folded characters side by side; a phrase
     ends with its block.
     """
-    classes, tables = held("language", samples, lambda: _automata(samples))
+    automata = held("language", samples, lambda: _automata(samples))
     data, bounds = folded(column)
     size = np.diff(bounds)
     blocks = -(-size // _BLOCK)
@@ -106,18 +112,17 @@ def phrases(column: pa.Array, samples: tuple[str, ...]) -> tuple[np.ndarray, np.
     length = np.minimum(size[row] - nth * _BLOCK, _BLOCK)
     order = np.argsort(-length, kind="stable")
     begin, length, row = begin[order], length[order], row[order]
-    codes = classes[data]
-    counts = np.zeros((len(size), len(tables)))
+    counts = np.zeros((len(size), len(automata)))
     live = np.searchsorted(-length, -np.arange(1, _BLOCK + 1), "right")
-    state = [np.zeros(len(row), np.int32) for _ in tables]
-    found = [np.ones(len(row), np.int32) for _ in tables]
+    state = [np.zeros(len(row), np.int32) for _ in automata]
+    found = [np.ones(len(row), np.int32) for _ in automata]
     for step in range(_BLOCK):
         n = live[step]
         if not n:
             break
-        code = codes[begin[:n] + step]
-        for own, ended, table in zip(state, found, tables, strict=True):
-            move = table[own[:n] * _CLASSES + code]
+        byte = data[begin[:n] + step]
+        for own, ended, (classes, width, table) in zip(state, found, automata, strict=True):
+            move = table[own[:n] * width + classes[byte]]
             ended[:n] += move & 1
             own[:n] = move >> 1
     for i, ended in enumerate(found):
@@ -131,17 +136,20 @@ def language_samples(labelled: DataFrame, characters: int = 24_000, texts: int =
     ``labelled`` has ``text`` and ``lang``. Up to ``texts`` different texts per
     language, chosen by hash, give up to ``characters`` characters; of longer
     texts only the first ``longest`` characters are read. Rows with a null text
-    or language teach nothing. The result fits the driver whatever the table's size.
+    or language teach nothing; texts under 20 characters teach where there are
+    too few longer ones. Repeated texts teach once. An empty table gives no
+    samples. The result fits the driver whatever the table's size.
     """
     usable = (
-        labelled.where("text is not null and lang is not null").where(F.length("text") >= 20)
-        .select("lang", F.substring("text", 1, longest).alias("text")).withColumn("hash", F.xxhash64("text"))
+        labelled.where("text is not null and lang is not null")
+        .select("lang", F.substring("text", 1, longest).alias("text"))
+        .select("*", F.xxhash64("text").alias("hash"), (F.length("text") < 20).alias("short"))
     )
-    hashes = usable.select("lang", "hash").distinct().withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
+    hashes = usable.select("lang", "short", "hash").distinct().withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("short", "hash")))
     # An equal share of every chosen text, so that one odd text can't fill a sample.
     share = F.greatest(F.lit(200), F.floor(characters / F.count("*").over(Window.partitionBy("lang")))).cast("int")
     chosen = hashes.where(F.col("nth") <= texts).withColumn("share", share)
-    excerpts = usable.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "nth", F.expr("substring(text, 1, share)").alias("text"))
+    excerpts = usable.join(F.broadcast(chosen), ["lang", "short", "hash"]).select("lang", "nth", F.expr("substring(text, 1, share)").alias("text"))
     found = excerpts.groupBy("lang", "nth").agg(F.min("text").alias("text")).collect()
     parts: dict[str, list[str]] = {}
     for row in sorted(found, key=lambda row: (row.lang, row.nth)):
