@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from ringload.llm.graph import saved
 from ringload.llm.language import folded
 from ringload.llm.text import map_texts, mix, slices
 from ringload.llm.training import held_out, labelled_sample
@@ -55,37 +56,71 @@ def _present(column: pa.Array, slot: np.ndarray, features: int) -> tuple[np.ndar
     return cell // features, cell % features
 
 
-def fit(texts: list[str], labels: list[int], features: int = 3000, rounds: int = 300) -> Model:
-    """Fit the classifier on labelled texts held in memory."""
-    label = np.asarray(labels, bool)
-    counts = np.ones((2, 1 << _BITS), np.float32)
-    step = 500
-    for at in range(0, len(texts), step):
-        own = label[at : at + step]
-        for row, gram in _grams(pa.array(texts[at : at + step], pa.string())):
-            cell = np.unique(row.astype(np.int64) << _BITS | gram)
-            for kind in (0, 1):
-                counts[kind] += np.bincount(cell[own[cell >> _BITS] == kind] & ((1 << _BITS) - 1), minlength=1 << _BITS)
-    share = counts / (np.array([[np.sum(~label)], [np.sum(label)]]) + 2)
+def _labelled_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Texts per label, and texts per label and n-gram; the driver gets at most one number for each bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(2 << _BITS, np.int64)
+        texts = np.zeros(2, np.int64)
+        for batch in slices(batches):
+            label = batch.column("label").to_numpy().astype(np.int64)
+            texts += np.bincount(label, minlength=2)
+            for row, gram in _grams(batch.column("text")):
+                cell = np.unique(row.astype(np.int64) << _BITS | gram)
+                counts += np.bincount(label[cell >> _BITS] << _BITS | cell & (1 << _BITS) - 1, minlength=2 << _BITS)
+        cell = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(np.r_[cell, -2, -1]), pa.array(np.r_[counts[cell], texts])], ["cell", "texts"])
+
+    got = map_texts(sample, run, "cell long, texts long").groupBy("cell").agg(F.sum("texts").alias("texts")).toArrow()
+    out = np.zeros((2 << _BITS) + 2, np.int64)
+    out[got.column("cell").to_numpy()] = got.column("texts").to_numpy()
+    return out[-2:], out[:-2].reshape(2, -1)
+
+
+def _features(sample: DataFrame, slot: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each sampled text's label and which features it has, in an order that doesn't depend on tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            row, feature = _present(batch.column("text"), slot, width)
+            bounds = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
+            found = pa.ListArray.from_arrays(pa.array(bounds), pa.array(feature.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("label").cast(pa.int32()), found], ["label", "features"])
+
+    rows = sorted((row.label, row.features) for row in map_texts(sample, run, "label int, features array<int>").collect())
+    has = np.zeros((len(rows), width), np.float32)
+    for i, (_, features) in enumerate(rows):
+        has[i, features] = 1
+    return np.array([label for label, _ in rows], bool), has
+
+
+def train(docs: DataFrame, labels: DataFrame, rows: int = 4000, features: int = 3000, rounds: int = 300) -> Model:
+    """Fit on at most ``rows`` labelled documents, half of them toxic if there are enough.
+
+    ``labels`` has ``doc_id`` and ``label``. Texts are read whole, by tasks: the
+    driver gets counts of n-grams, and of each text which of the ``features``
+    it has. Null texts teach nothing, repeated rows teach each time. Without
+    any labelled text, every text scores one half.
+    """
+    sample = saved(labelled_sample(docs, labels, rows, balanced=True).where("text is not null").select("text", "label"), "labelled-texts")
+    texts, counts = _labelled_counts(sample)
+    share = (counts + 1) / (texts[:, None] + 2)
     ratio = np.log(share[1] / share[0])
     # An n-gram's say: how far its presence tells the labels apart, over all texts.
     say = np.abs(share[1] - share[0]) * np.abs(ratio)
-    say[counts.sum(0) < 6] = 0
+    say[counts.sum(0) < 4] = 0
     chosen = np.argsort(-say, kind="stable")[:features]
     chosen = chosen[say[chosen] > 0]
     slot = np.zeros(1 << _BITS, np.int32)
     slot[chosen] = np.arange(1, len(chosen) + 1)
-    scale = np.r_[0, ratio[chosen]]
-    width = len(scale)
-    x = np.zeros((len(texts), width), np.float32)
-    for at in range(0, len(texts), step):
-        row, feature = _present(pa.array(texts[at : at + step], pa.string()), slot, width)
-        x[at + row, feature] = scale[feature]
+    scale = np.r_[0, ratio[chosen]].astype(np.float32)
+    label, x = _features(sample, slot, len(scale))
+    x *= scale
     # Logistic regression by gradient steps with momentum. Toxic texts are rarer than in the sample,
     # so they weigh a third of the whole.
     y = label.astype(np.float32)
     weight = np.where(label, 1 / 3 / max(label.sum(), 1), 2 / 3 / max((~label).sum(), 1)).astype(np.float32)
-    w, speed, bias, push = np.zeros(width, np.float32), np.zeros(width, np.float32), 0.0, 0.0
+    w, speed, bias, push = np.zeros(len(scale), np.float32), np.zeros(len(scale), np.float32), 0.0, 0.0
     rate = 4 / max(float((weight[:, None] * x * x).sum()), 1e-6)
     for _ in range(rounds):
         error = weight * (1 / (1 + np.exp(-np.clip(x @ w + bias, -30, 30))) - y)
@@ -95,17 +130,6 @@ def fit(texts: list[str], labels: list[int], features: int = 3000, rounds: int =
     return Model(slot, (w * scale).astype(np.float32), bias)
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = 4000) -> Model:
-    """Fit on at most ``rows`` labelled documents, half of them toxic if there are enough.
-
-    ``labels`` has ``doc_id`` and ``label``. Null texts teach nothing. Without
-    any labelled text, every text scores one half.
-    """
-    sample = labelled_sample(docs, labels, rows, balanced=True).where("text is not null").toLocalIterator()
-    pairs = sorted((row.text, row.label) for row in sample)
-    return fit([text for text, _ in pairs], [label for _, label in pairs])
-
-
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """``(doc_id, score)`` for every row: the probability (0 to 1) that a text is toxic.
 
