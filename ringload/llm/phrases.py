@@ -15,7 +15,7 @@ never a wrong count.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ringload.llm.graph import saved
-from ringload.llm.text import LOWER, map_texts, mix, slices, text_bytes
+from ringload.llm.text import LOWER, SLICE_BYTES, map_texts, mix, slices, text_bytes
 from ringload.session import table_path
 
 #: Bits of the bitmap of frequent phrases, 16 MB whatever the size of the corpus.
@@ -39,8 +39,18 @@ _BASE = 0x9E3779B97F4A7C15
 _PRIME, _PRIME_BASE = (1 << 31) - 1, 1_103_515_245
 
 
+_USUAL = SLICE_BYTES + 1
+
+
+@cache
+def _usual_powers(base: int, prime: int) -> np.ndarray:
+    return _powers(base, _USUAL, prime)
+
+
 def _powers(base: int, n: int, prime: int = 0) -> np.ndarray:
-    """``base`` to the powers 0 to n-1, modulo 2^64 or a prime below 2^32."""
+    """``base`` to the powers 0 to n-1, modulo 2^64 or a prime below 2^32; kept for slices of the usual size."""
+    if n < _USUAL:
+        return _usual_powers(base, prime)[:n]
     out = np.ones(max(n, 1), np.uint64)
     size = 1
     while size < n:
@@ -96,9 +106,14 @@ class Spelled:
         begin, end = self.starts[first], self.ends[first + n - 1]
         return (self._checks[end] - self._checks[begin]) % np.uint64(_PRIME) * self._check_back[begin] % np.uint64(_PRIME)
 
-    def phrases(self, begin: np.ndarray, end: np.ndarray) -> list[str]:
+    def phrases_at(self, row: np.ndarray, begin: np.ndarray, size: np.ndarray) -> list[str]:
+        """The phrases of so many words that begin at places within rows; at -1 is the empty one."""
+        there = begin >= 0
+        word = np.searchsorted(self.starts, (begin + self.first[row])[there])
+        start, end = np.zeros((2, len(begin)), np.int64)
+        start[there], end[there] = self.starts[word], self.ends[word + size[there] - 1]
         whole = self.data.tobytes()
-        return [whole[b:e].decode("utf-8", "replace") for b, e in zip(begin.tolist(), end.tolist(), strict=True)]
+        return [whole[a:b].decode("utf-8", "replace") for a, b in zip(start.tolist(), end.tolist(), strict=True)]
 
 
 def _name_hash(name: str) -> int:
@@ -108,14 +123,15 @@ def _name_hash(name: str) -> int:
     return value
 
 
-_COUNTED = "lang string, fingerprint long, check long, count long, text_id long, begin long, length long, bit long"
+_COUNTED = "fingerprint long, check long, count long, text_id long, begin long"
 
 
 def _count(n: int, frequent: Broadcast | None, fingerprint_bits: int, spelled: bool):
     """Count the phrases of ``n`` words of each slice, leaving out those with a rare part.
 
-    Single words come with one more row per language: the empty phrase, which
-    occurs once for every word.
+    The language is part of the fingerprints. Single words come with one more
+    row per language: the empty phrase, which occurs once for every word and
+    stands nowhere, at -1.
     """
     shift = np.uint64(64 - fingerprint_bits)
 
@@ -130,43 +146,39 @@ def _count(n: int, frequent: Broadcast | None, fingerprint_bits: int, spelled: b
             if known is not None:
                 ok = np.ones(len(at), bool)
                 for part in (at, at + 1):
-                    bit = (text.fingerprints(part, n - 1) >> shift) + salt[part] & np.uint64(BITMAP_BITS - 1)
+                    bit = text.fingerprints(part, n - 1) + salt[part] >> shift & np.uint64(BITMAP_BITS - 1)
                     ok &= known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
                 at = at[ok]
-            prints = text.fingerprints(at, n) >> shift
-            keys = prints + salt[at]
-            order = np.argsort(keys)
-            at, prints, keys = at[order], prints[order], keys[order]
-            checks, group = text.checks(at, n), own[at]
+            prints = text.fingerprints(at, n) + salt[at] >> shift
+            order = np.argsort(prints)
+            at, prints = at[order], prints[order]
+            checks = text.checks(at, n) ^ salt[at] >> np.uint64(33)
             # Phrases that share a fingerprint stay apart here, so that the sums show it.
             new = np.ones(len(at), bool)
-            new[1:] = (keys[1:] != keys[:-1]) | (group[1:] != group[:-1]) | (checks[1:] != checks[:-1])
+            new[1:] = (prints[1:] != prints[:-1]) | (checks[1:] != checks[:-1])
             head = np.flatnonzero(new)
             at, count = at[head], np.diff(np.r_[head, len(at)])
-            begin, end = text.starts[at], text.ends[at + n - 1]
-            columns = [group[head], prints[head], checks[head], count, text.row[at], begin - text.first[text.row[at]], end - begin, keys[head]]
+            row = text.row[at]
+            columns = [prints[head], checks[head], count, row, text.starts[at] - text.first[row]]
             if n == 1:
-                present, one, words = np.unique(own, return_index=True, return_counts=True)
-                nothing = np.zeros(len(present), np.int64)
-                empty = [present, nothing, nothing, words, text.row[one], nothing, nothing, nothing]
-                columns = [np.r_[a, b.astype(a.dtype)] for a, b in zip(columns, empty, strict=True)]
-            names, prints, checks, count, row, begin, length, keys = columns
-            out = [
-                languages.dictionary.take(pa.array(names)), pa.array(prints.view(np.int64)), pa.array(checks.view(np.int64)), pa.array(count),
-                batch.column("text_id").take(pa.array(row)), pa.array(begin), pa.array(length),
-                pa.array((keys & np.uint64(BITMAP_BITS - 1)).view(np.int64)),
-            ]
+                _, one, words = np.unique(own, return_index=True, return_counts=True)
+                empty = [salt[one] >> shift, salt[one] >> np.uint64(33), words, text.row[one], np.full(len(one), -1)]
+                columns = [np.r_[a, b] for a, b in zip(columns, empty, strict=True)]
+            prints, checks, count, row, begin = columns
+            out = [pa.array(prints.view(np.int64)), pa.array(checks.view(np.int64)), pa.array(count), batch.column("text_id").take(pa.array(row)), pa.array(begin)]
+            names = ["fingerprint", "check", "count", "text_id", "begin"]
             if spelled:
-                start = begin + text.first[row]
-                out.append(pa.array(text.phrases(start, start + length), pa.string()))
-            yield pa.RecordBatch.from_arrays(out, [*(part.split()[0] for part in _COUNTED.split(", ")), *(["phrase"] if spelled else [])])
+                out += [batch.column("lang").take(pa.array(row)), pa.array(text.phrases_at(row, begin, np.full(len(row), n)), pa.string())]
+                names += ["lang", "phrase"]
+            yield pa.RecordBatch.from_arrays(out, names)
 
     return run
 
 
 def _bitmap(counted: DataFrame) -> np.ndarray:
     """The bits of all frequent phrases; the driver gets at most 16 MB, eight bytes at a time."""
-    words = counted.groupBy(F.expr("bit div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits"))
+    bits = counted.select((F.col("fingerprint").bitwiseAND(BITMAP_BITS - 1)).alias("bit"))
+    words = bits.groupBy(F.expr("bit div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits"))
     got = words.toArrow()
     bits = np.zeros(BITMAP_BITS // 64, np.int64)
     bits[got.column("at").to_numpy()] = got.column("bits").to_numpy()
@@ -178,9 +190,8 @@ def _read_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, owner="phrases"):
         text, places = Spelled(batch.column("text")), batch.column("places")
         row = pc.list_parent_indices(places).to_numpy()
-        begin, length, size, count = pc.list_flatten(places).flatten()
-        begin = begin.to_numpy() + text.first[row]
-        phrases = text.phrases(begin, begin + length.to_numpy())
+        begin, size, count = pc.list_flatten(places).flatten()
+        phrases = text.phrases_at(row, begin.to_numpy(), size.to_numpy())
         yield pa.RecordBatch.from_arrays(
             [batch.column("lang").take(pa.array(row)), pa.array(phrases, pa.string()), size, count], ["lang", "phrase", "size", "count"]
         )
@@ -202,24 +213,26 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3, fingerp
     texts = docs.where("text is not null").select(
         F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.xxhash64("doc_id", "lang", "text").alias("text_id")
     )
-    enough, words = (F.col("count") >= least) | (F.col("length") == 0), lambda size: F.when(F.col("length") > 0, size).otherwise(0).alias("size")
+    enough, words = (F.col("count") >= least) | (F.col("first") < 0), lambda place: F.when(F.col(place) < 0, 0).otherwise(size).alias("size")
     pointed, respelled, frequent = [], [], None
     for size in range(1, longest + 1):
-        sums = map_texts(texts, _count(size, frequent, fingerprint_bits, False), _COUNTED).groupBy("lang", "fingerprint").agg(
-            F.sum("count").alias("count"), F.min("check").alias("check"), F.max("check").alias("other_check"), F.min("bit").alias("bit"),
-            F.min("text_id").alias("text_id"), F.min_by("begin", "text_id").alias("begin"), F.min("length").alias("length"),
+        grams = map_texts(texts, _count(size, frequent, fingerprint_bits, False), _COUNTED)
+        # Each slice has added up its own phrases. Most are rare, so adding up once more before the shuffle would only cost time.
+        sums = grams.repartition("fingerprint").groupBy("fingerprint").agg(
+            F.sum("count").alias("count"), F.min("check").alias("check"), F.max("check").alias("other_check"),
+            F.min("text_id").alias("text_id"), F.min_by("begin", "text_id").alias("begin"), F.min("begin").alias("first"),
         )
         counted = saved(sums.where(enough), "phrase-counts")
-        pointed.append(counted.where("check = other_check").select("text_id", "begin", "length", words(size), "count"))
-        shared = counted.where("check <> other_check").select("lang", "fingerprint")
+        pointed.append(counted.where("check = other_check").select("text_id", "begin", words("begin"), "count"))
+        shared = counted.where("check <> other_check").select("fingerprint")
         if not shared.isEmpty():
-            spelled = map_texts(texts, _count(size, frequent, fingerprint_bits, True), f"{_COUNTED}, phrase string")
-            apart = spelled.join(shared, ["lang", "fingerprint"], "left_semi").groupBy("lang", "phrase", "length").agg(F.sum("count").alias("count"))
-            respelled.append(apart.where(enough).select("lang", "phrase", words(size), "count"))
+            spelled = map_texts(texts, _count(size, frequent, fingerprint_bits, True), f"{_COUNTED}, lang string, phrase string")
+            apart = spelled.join(shared, "fingerprint", "left_semi").groupBy("lang", "phrase").agg(F.sum("count").alias("count"), F.min("begin").alias("first"))
+            respelled.append(apart.where(enough).select("lang", "phrase", words("first"), "count"))
         if size < longest:
             frequent = docs.sparkSession.sparkContext.broadcast(_bitmap(counted))
     # A text's list is no longer than the text: at each of its places stands one phrase of each size.
-    places = reduce(DataFrame.unionByName, pointed).groupBy("text_id").agg(F.collect_list(F.struct("begin", "length", "size", "count")).alias("places"))
+    places = reduce(DataFrame.unionByName, pointed).groupBy("text_id").agg(F.collect_list(F.struct("begin", "size", "count")).alias("places"))
     read = map_texts(texts.join(places, "text_id").select("lang", "text", "places"), _read_places, "lang string, phrase string, size int, count long")
     # Rows that repeat as a whole are read once each.
     return reduce(DataFrame.unionByName, [read.distinct(), *respelled])
@@ -253,9 +266,9 @@ def collocations(phrases: DataFrame, per_language: int = 2000, share: int = 50)
     around = inner.groupBy("lang", F.expr("array_join(slice(words, first, n), ' ')").alias("phrase")).agg(F.max("a").alias("longer"))
     best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     own = scored.join(around, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < share * F.col("a"), F.lit(True)))
-    ranked = own.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= per_language)
+    ranked = own.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= per_language)
     total = phrases.where("size = 0").select("lang", F.col("count").alias("n"))
-    return ranked.join(total, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return ranked.join(total, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def document_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
