@@ -37,8 +37,8 @@ _GAP[[0x20, 0x09]] = True
 _SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64))
 _BASE = 0x9E3779B97F4A7C15
 _PRIME, _PRIME_BASE = (1 << 31) - 1, 1_103_515_245
-
-
+#: Parts in which a language's phrases are ranked before they are ranked together.
+_PARTS = 64
 _USUAL = SLICE_BYTES + 1
 
 
@@ -264,9 +264,12 @@ def collocations(phrases: DataFrame, per_language: int = 2000, share: int = 50)
     inner = candidates.where("size > 2").select("lang", "a", "words", "size", F.expr("explode(sequence(2, size - 1))").alias("n"))
     inner = inner.select("lang", "a", "words", "n", F.expr("explode(sequence(1, size - n + 1))").alias("first"))
     around = inner.groupBy("lang", F.expr("array_join(slice(words, first, n), ' ')").alias("phrase")).agg(F.max("a").alias("longer"))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    best, parts = (F.desc("cut.score"), F.desc("a"), F.col("phrase")), F.pmod(F.xxhash64("phrase"), F.lit(_PARTS))
     own = scored.join(around, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < share * F.col("a"), F.lit(True)))
-    ranked = own.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= per_language)
+    # The best of each part first, so that no task gets all phrases of a language.
+    ranked = own.withColumn("part", parts)
+    for group in (["lang", "part"], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*best))).where(F.col("rank") <= per_language)
     total = phrases.where("size = 0").select("lang", F.col("count").alias("n"))
     return ranked.join(total, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
