@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ringload.functions.json import decode_with_status
 from ringload.operators.history import validity_intervals
+from ringload.operators.json_changes import changes_per_key
 from ringload.operators.layout import (
     DEFAULT_TARGET_MIB,
     partitions_for_bytes,
@@ -236,6 +237,11 @@ def props_device_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def json_changes_per_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What changed inside ``props``, at any depth, from one write of a key to its next."""
+    return changes_per_key(ratings(spark, sf_dir), RATING_KEYS, RATING_ORDER, "rating_id", "props")
+
+
 # ---- approximate summaries ---------------------------------------------------------
 
 

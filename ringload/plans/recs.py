@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringload.functions.json import encode
+from ringload.operators.effects import parameter_shares
 from ringload.operators.history import known_at
 from ringload.operators.layout import partitions_for_bytes
 from ringload.operators.normalize import normalize_rows as _normalize_rows
@@ -18,7 +19,7 @@ from ringload.operators.normalize import violations
 from ringload.operators.tokens import layout_by_token as _layout_by_token
 from ringload.operators.ttl import expire_by_ttl as _expire_by_ttl
 from ringload.operators.upsert import latest_by_key
-from ringload.plans.configs import configs, with_signature
+from ringload.plans.configs import DESCRIPTION_FIELDS, configs, description, with_signature
 from ringload.plans.export import export_bulk as _export_bulk
 from ringload.plans.export import export_frame
 from ringload.plans.keyed_table import KeyedTable
@@ -219,13 +220,11 @@ group by c.config_id
 """
 
 
-def recs_hit_rate(spark: SparkSession, sf_dir: str, live_for: int = RECS_TTL) -> DataFrame:
-    """Per model signature: how often a user came to like a recommended item while the list was live.
+def list_hits(spark: SparkSession, sf_dir: str, live_for: int = RECS_TTL) -> DataFrame:
+    """``(batch_row, config_id, hit)`` per list: 1 / the first position whose item its user came to like in time, else null.
 
-    A list is hit at the positions whose item its user likes within
-    ``live_for`` seconds after its write; ``mrr`` is the mean of 1 / its first
-    hit position, 0 without one. A semi-join finds the positions, so repeated
-    likes don't multiply rows.
+    In time is within ``live_for`` seconds after the list's write. A semi-join
+    finds the positions, so repeated likes don't multiply rows.
     """
     lists = user_recs(spark, sf_dir).select("batch_row", "user_id", "config_id", "write_ts", "items").dropDuplicates(["batch_row"])
     ranked = lists.select("batch_row", "user_id", "write_ts", F.posexplode("items").alias("at", "element")).select(
@@ -236,13 +235,34 @@ def recs_hit_rate(spark: SparkSession, sf_dir: str, live_for: int = RECS_TTL) ->
     in_time = F.expr(f"l.liked_at > r.write_ts * 1000000 and l.liked_at < (r.write_ts + {int(live_for)}) * 1000000")
     same = (F.col("r.user_id") == F.col("l.user_id")) & (F.col("r.item_id") == F.col("l.item_id"))
     hits = r.join(like, same & in_time, "left_semi").groupBy("batch_row").agg((1 / (F.min("at") + 1)).alias("hit"))
+    return lists.select("batch_row", "config_id").join(hits, "batch_row", "left")
+
+
+def recs_hit_rate(spark: SparkSession, sf_dir: str, live_for: int = RECS_TTL) -> DataFrame:
+    """Per model signature: how often a user came to like a recommended item while the list was live.
+
+    ``mrr`` is the mean of 1 / a list's first hit position, 0 without one.
+    """
     signatures = with_signature(configs(spark, sf_dir)).select("config_id", "signature")
-    return lists.select("batch_row", "config_id").join(hits, "batch_row", "left").join(signatures, "config_id").groupBy("signature").agg(
+    return list_hits(spark, sf_dir, live_for).join(signatures, "config_id").groupBy("signature").agg(
         F.count("*").alias("lists"), F.count("hit").alias("lists_hit"),
         (F.count("hit") / F.count("*")).alias("hit_rate"), F.avg(F.coalesce("hit", F.lit(0.0))).alias("mrr"),
     )
 
 
+def parameter_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of the difference between models' hit rates goes with each ALS parameter, and whether chance explains it.
+
+    A model is a distinct description; each counts once, however many lists it has.
+    """
+    named = configs(spark, sf_dir).select("config_id", description().alias("description"), *(F.col(c).alias(p) for p, c in DESCRIPTION_FIELDS))
+    parameters = [p for p, _ in DESCRIPTION_FIELDS]
+    models = list_hits(spark, sf_dir).join(named, "config_id").groupBy("description").agg(
+        (F.count("hit") / F.count("*")).alias("hit_rate"), *(F.first(p).alias(p) for p in parameters)
+    )
+    return parameter_shares(models, parameters, "hit_rate")
+
+
 def recs_documents(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """One JSON document per user of all live recommendation lists with catalog titles, exported by user_id.
 

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringload.plans.keyed_table import KeyedTable
-from ringload.plans.ratings import RATING_KEYS, RATING_ORDER
+from ringload.plans.ratings import RATING_KEYS, RATING_ORDER, RATINGS_AS_OF, RATINGS_TTL
 from ringload.plans.recs import REC_KEYS, REC_ORDER, RECS_AS_OF, RECS_TTL
 from ringload.session import fresh_dir, table_path
 from ringload.sources import fs
+from ringload.streaming.expiry import expiry_reports
 from ringload.streaming.keyed_sink import upsert_stream
 
 
@@ -171,6 +172,51 @@ def stream_recs_keyed_sink(spark: SparkSession, sf_dir: str, target: str | None
     return kt.read(as_of=RECS_AS_OF)
 
 
+def expiry_stream(spark: SparkSession, source: str, target: str, checkpoint: str, known_until: int = 0,
+                  ttl: int = RATINGS_TTL, files_per_batch: int | None = None) -> KeyedTable:
+    """Keep a table of when each (user_id, item_id) ran out of time, with reports that late writes withdrew."""
+    use_disk_backed_state(spark)
+    reports = expiry_reports(
+        table_stream(spark, source, files_per_batch), RATING_KEYS, "write_ts", "seq", "rating_id", ttl, known_until
+    )
+    # Timers would start batch after batch without new rows, and a run over what is there would never end.
+    empty_batches = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(empty_batches)
+    spark.conf.set(empty_batches, "false")
+    try:
+        run_available(
+            upsert_stream(
+                reports, target, checkpoint, name="rating_expiry", keys=(*RATING_KEYS, "expired_at"), order_by=("change",),
+                keyspace="ratings", table="expiry", merge_every=MERGE_EVERY,
+            ).outputMode("update")
+        )
+    finally:
+        spark.conf.set(empty_batches, before)
+    return KeyedTable(spark, target)
+
+
+def expired_keys(table: KeyedTable, until: int) -> DataFrame:
+    """The run-outs up to ``until`` (epoch seconds) that stand."""
+    return table.read().where(~F.col("withdrawn") & (F.col("expired_at") <= until)).select(*RATING_KEYS, "expired_at", "rating_id")
+
+
+def stream_expiry_events(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Every time a rating ran out of its seven days up to 2026-04-01, from the stream of writes."""
+    target = target or fresh_dir(spark, "stream_expiry_events")
+    table = expiry_stream(spark, table_path(sf_dir, "ratings"), f"{target}/table", f"{target}/_checkpoint", RATINGS_AS_OF)
+    return expired_keys(table, RATINGS_AS_OF)
+
+
+STREAM_EXPIRY_EVENTS_SQL = """
+with writes as (
+  select distinct on (user_id, item_id, write_ts) user_id, item_id, write_ts, rating_id
+  from ratings order by user_id, item_id, write_ts, seq desc, rating_id desc
+), followed as (
+  select *, lead(write_ts) over (partition by user_id, item_id order by write_ts) as next from writes
+)
+select user_id, item_id, write_ts + 604800 as expired_at, rating_id from followed
+where write_ts + 604800 <= 1775001600 and (next is null or next > write_ts + 604800)
+"""
 STREAM_HOURLY_WRITES_SQL = """
 select date_trunc('hour', event_ts) as hour, lower(trim(source)) as source,
        count(distinct rating_id) as writes
