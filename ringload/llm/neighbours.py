@@ -11,6 +11,9 @@ lead out of the components, lists full of links get twice the room, further
 hyperplanes put vectors side by side, and further rounds follow. A full list
 stands for more links than it holds, so links are counted over whole
 components, in blocks.
+
+Vectors link only with vectors of their own length. Lengths that few vectors
+have are compared whole, in the same blocks.
 """
 
 from __future__ import annotations
@@ -33,6 +36,10 @@ _MOST_GROUPS = 16
 _SIDE_BY_SIDE = 256
 _INTRODUCED = 24
 _BLOCK = 1000
+#: Entries of the vectors that one block of a component or a rare length holds.
+_BLOCK_ENTRIES = 4_000_000
+#: Besides the most common length, those that more vectors have are searched by NN-descent as well.
+_RARE = 20_000
 #: Sizes of the samples that an audit tries until so many of their vectors have links.
 _AUDITS = (1000, 8000)
 _LINKED = 100
@@ -115,28 +122,60 @@ def _introduced(least: float):
     return run
 
 
-def _counted(least: float):
+def _reached(link: np.ndarray) -> np.ndarray:
+    """For each vector, the first one that links reach."""
+    root = np.arange(len(link))
+    while True:
+        least = np.where(link, root[None, :], root[:, None]).min(1)
+        least = least[least]
+        if (least == root).all():
+            return root
+        root = least
+
+
+def _counted(least: float, joined: bool = False):
     """Blocks of vectors to the number of links each has within the block or across the pair of blocks.
 
-    All copies of a linked vector count, and so do the vector itself and its own copies.
+    All copies of a linked vector count, and so do the vector itself and its own
+    copies. ``joined`` adds edges ``(id, other)`` that connect what links connect.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "unit"):
-            unit, side, vectors = table["unit"].to_numpy(), table["side"].to_numpy(), matrix(table["vector"])
-            copies = table["copies"].to_numpy()
-            counts = np.zeros(len(unit), np.int64)
+            unit, side = table["unit"].to_numpy(), table["side"].to_numpy()
+            copies, ids = table["copies"].to_numpy(), table["id"].to_numpy()
+            counts, other = np.zeros(len(unit), np.int64), ids.copy()
             cuts = np.flatnonzero(np.r_[True, unit[1:] != unit[:-1], True])
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                link = vectors[a:b] @ vectors[a:b].T >= least
-                own = side[a:b]
-                link &= (own[:, None] == 0) | (own[:, None] != own[None, :])
-                counts[a:b] = link @ copies[a:b]
-            yield pa.RecordBatch.from_arrays([table["id"].combine_chunks(), pa.array(counts)], ["id", "n"])
+                vectors, own, edges = matrix(table["vector"].slice(a, b - a)), side[a:b], []
+                step = max(1, _BLOCK_ENTRIES // (b - a))
+                for at in range(0, b - a, step):
+                    part = slice(at, at + step)
+                    link = vectors[part] @ vectors.T >= least
+                    link &= (own[part, None] == 0) | (own[part, None] != own[None, :])
+                    counts[a:b][part] = link @ copies[a:b]
+                    if joined:
+                        edges.append(link)
+                if joined:
+                    whole = np.concatenate(edges)
+                    other[a:b] = ids[a:b][_reached(whole | whole.T)]
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts), pa.array(other)], ["id", "n", "other"])
 
     return run
 
 
+def _block_links(grouped: DataFrame, vectors: DataFrame, least: float, size: int, joined: bool = False) -> DataFrame:
+    """``(id, n, other)``, from comparing all vectors ``(id, component)`` of a group, in pairs of blocks."""
+    # Edges need the links of whole blocks at once.
+    block = _BLOCK if joined else min(_RARE, max(_BLOCK, _BLOCK_ENTRIES // size))
+    sizes = grouped.groupBy("component").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    placed = grouped.join(sizes, "component").select("id", F.inline(meetings("component", "id", "blocks")))
+    return (
+        placed.join(vectors, "id").select("unit", "side", "id", "vector", "copies").repartition("unit").sortWithinPartitions("unit")
+        .mapInArrow(_counted(least, joined), "id long, n long, other long")
+    )
+
+
 def _kept(edges: DataFrame, least: float, room: int = NEIGHBOURS) -> DataFrame:
     """The best neighbours of each vector; among links, any. Lists full of links may hold ``room`` of them."""
     order = F.when(F.col("likeness") >= least, F.lit(2.0) + F.pmod(F.xxhash64("a", "b"), F.lit(1000)) / 1000).otherwise(F.col("likeness"))
@@ -212,34 +251,8 @@ def recall(vectors: DataFrame, found: DataFrame, least: float) -> float:
     return min(_audited(placed, placed, least), _audited(placed, placed.where("id = component"), least))
 
 
-def linked_vectors(df: DataFrame, least: float = 0.9, rounds: int = 3, wanted_recall: float = 0.99, most_rounds: int = 10) -> DataFrame:
-    """``(vec_id, n_links, component_id, kept)`` for every vector.
-
-    Vectors link at a cosine of ``least`` or more, in double precision.
-    ``component_id`` is the smallest vec_id that links reach; ``kept`` marks
-    its vector. Vectors that are null, empty or zero, or hold null or
-    non-finite components, link with nothing; neither do those whose length
-    isn't the table's most common one, nor rows without a vec_id. Rows that
-    repeat a vec_id count as one vector, the least by value. ``df`` has
-    ``vec_id`` and ``embedding``; other columns are ignored. If the links found
-    still miss ``wanted_recall`` after ``most_rounds``, a RuntimeError says so.
-    """
-    usable = df.where("vec_id is not null and embedding is not null").where(
-        ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    )
-    sizes = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    rows = df.select(F.col("vec_id").cast("long").alias("vec_id"))
-    if sizes is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    # Two hashes of 64 bits name a vector's value.
-    named = saved(
-        usable.where(F.size("embedding") == sizes["size"]).groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.min("embedding").alias("vector"))
-        .withColumns({"value": F.xxhash64("vector"), "value2": F.xxhash64(F.lit(1), "vector")}),
-        "vectors",
-    )
-    vectors = saved(
-        named.groupBy("value", "value2").agg(F.min("id").alias("id"), F.min("vector").alias("vector"), F.count("*").alias("copies")), "distinct-vectors"
-    )
+def _descent(vectors: DataFrame, least: float, size: int, rounds: int, wanted_recall: float, most_rounds: int) -> DataFrame:
+    """``(id, n, component)`` of all linked vectors among those of one length, by NN-descent."""
     compared = vectors.select("id", "vector")
     bits = min(40, max(1, round(math.log2(max(vectors.count(), 2) / 64))))
     groups = table_groups(bits, least)
@@ -258,13 +271,53 @@ def linked_vectors(df: DataFrame, least: float = 0.9, rounds: int = 3, wanted_re
             groups += 1
     else:
         raise RuntimeError(f"after {most_rounds} rounds, {reached:.1%} of links are found, less than the {wanted_recall:.1%} wanted; allow more rounds")
-    sizes = found.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
-    placed = found.join(sizes, "component").select("id", F.inline(meetings("component", "id", "blocks")))
-    counts = (
-        placed.join(vectors, "id").select("unit", "side", "id", "vector", "copies").repartition("unit").sortWithinPartitions("unit")
-        .mapInArrow(_counted(least), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = _block_links(found, vectors, least, size).groupBy("id").agg(F.sum("n").alias("n"))
+    return found.join(counts, "id").select("id", "n", "component")
+
+
+def _compared_whole(vectors: DataFrame, least: float) -> DataFrame:
+    """``(id, n, component)`` of vectors whose lengths are rare: each length is compared whole."""
+    links = saved(_block_links(vectors.select("id", F.size("vector").cast("long").alias("component")), vectors, least, 1, joined=True), "rare-lengths")
+    found = components(links.select(F.col("id").alias("a"), F.col("other").alias("b")))
+    return links.groupBy("id").agg(F.sum("n").alias("n")).join(found, "id", "left").select("id", "n", F.coalesce("component", "id").alias("component"))
+
+
+def linked_vectors(df: DataFrame, least: float = 0.9, rounds: int = 3, wanted_recall: float = 0.99, most_rounds: int = 10) -> DataFrame:
+    """``(vec_id, n_links, component_id, kept)`` for every vector.
+
+    Vectors of one length link at a cosine of ``least`` or more, in double
+    precision. ``component_id`` is the smallest vec_id that links reach;
+    ``kept`` marks its vector. Vectors that are null, empty or zero, or hold
+    null or non-finite components, link with nothing, nor do rows without a
+    vec_id. Rows that repeat a vec_id count as one vector, the least by value.
+    ``df`` has ``vec_id`` and ``embedding``; other columns are ignored, and an
+    empty table gives none. If the links found still miss ``wanted_recall``
+    after ``most_rounds``, a RuntimeError says so.
+    """
+    usable = df.where("vec_id is not null and embedding is not null").where(
+        ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("embedding", lambda x: x != 0)
     )
-    known = vectors.select("value", "value2", "id", "copies").join(found.join(counts, "id"), "id", "left").select(
+    rows = df.select(F.col("vec_id").cast("long").alias("vec_id"))
+    # Two hashes of 64 bits name a vector's value.
+    named = saved(
+        usable.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.min("embedding").alias("vector"))
+        .withColumns({"value": F.xxhash64("vector"), "value2": F.xxhash64(F.lit(1), "vector")}),
+        "vectors",
+    )
+    vectors = saved(
+        named.groupBy("value", "value2").agg(F.min("id").alias("id"), F.min("vector").alias("vector"), F.count("*").alias("copies")), "distinct-vectors"
+    )
+    length = F.size("vector")
+    lengths = vectors.groupBy(length.alias("length")).count()
+    top = lengths.orderBy(F.desc("count"), "length").first()
+    if top is None:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    common = sorted({top["length"], *(r["length"] for r in lengths.where(F.col("count") > _RARE).collect())})
+    parts = [_descent(vectors.where(length == size), least, size, rounds, wanted_recall, most_rounds) for size in common]
+    if lengths.where(~F.col("length").isin(common)).count():
+        parts.append(_compared_whole(vectors.where(~length.isin(common)), least))
+    linked = reduce(DataFrame.unionByName, parts)
+    known = vectors.select("value", "value2", "id", "copies").join(linked, "id", "left").select(
         "value", "value2", (F.coalesce("n", "copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )
     known = named.join(known, ["value", "value2"]).select(F.col("id").alias("vec_id"), "n_links", "component_id")

@@ -91,6 +91,22 @@ def test_linked_vectors(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in neighbours.linked_vectors(df).collect()} == want
 
 
+def test_vectors_link_within_their_length(spark):
+    draw = np.random.default_rng(8)
+    common = draw.standard_normal((60, 16))
+    rare = draw.standard_normal((1500, 2))
+    rows = [*common.tolist(), *rare.tolist(), [1.0, 2.0, 3.0], [1.0, 2.0, 3.0], [5.0]]
+    assert len(common) < len(rare)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in neighbours.linked_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect()}
+    few = neighbours._compared_whole(spark.createDataFrame([(i, v, 1) for i, v in enumerate(rare.tolist())], "id long, vector array<double>, copies long"), 0.9)
+    assert len(got) == len(rows)
+    for vectors, first in ((common, 0), (rare, 60)):
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        assert [got[first + i][0] for i in range(len(unit))] == (np.sum(unit @ unit.T >= 0.9, 1) - 1).tolist()
+    assert {(r.id, r.n - 1, r.component + 60) for r in few.collect()} == {(i, got[60 + i][0], got[60 + i][1]) for i in range(len(rare))}
+    assert got[1560] == got[1561] == (1, 1560) and got[1562] == (0, 1562)
+
+
 def test_missed_pairs_show_beside_a_large_family(spark):
     draw = np.random.default_rng(6)
     family, base = draw.standard_normal(32) + 0.05 * draw.standard_normal((200, 32)), draw.standard_normal((20, 32))
