@@ -33,12 +33,13 @@ def word_lists():
     return {i: (t or "").encode().split() for i, t, *_ in made_up_rows()}
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("common_paths", [20_000, 0])
+def test_repeated_passages(docs, common_paths):
     lists, first = word_lists(), {}
     for i, w in lists.items():
         for k in range(len(w) - 49):
             first.setdefault(tuple(w[k : k + 50]), i)
-    rows = {r.doc_id: r for r in passages.remove_repeated_passages(docs).collect()}
+    rows = {r.doc_id: r for r in passages.remove_repeated_passages(docs, common_paths=common_paths).collect()}
     for i, w in lists.items():
         gone = [False] * len(w)
         for k in range(len(w) - 49):
@@ -49,6 +50,16 @@ def test_repeated_passages(docs):
         assert (rows[i].start, rows[i].row) == ("a", "b")
 
 
+def test_spans_are_joined_and_their_words_compared(spark):
+    ranges = [(5, 0, 0, 60, 1, 0, 2), (5, 0, 11, 70, 1, 0, 2), (5, 0, 70, 130, 1, 0, 2), (5, 0, 131, 190, 1, 0, 2), (5, 0, 0, 60, 2, 0, 2)]
+    joined = passages.joined_spans(spark.createDataFrame(ranges, "doc_id long, text_key long, start long, end long, source_id long, source_key long, shift long"))
+    assert {(r.start, r.end, r.source_id) for r in joined.collect()} == {(0, 130, 1), (131, 190, 1), (0, 60, 2)}
+    texts = spark.createDataFrame([(1, 0, "x y  é b\tc"), (2, 0, "é b c"), (2, 0, "é b c"), (3, 0, " y é bc ")], "doc_id long, text_key long, text string")
+    claims = [(2, 0, 0, 3, 1, 0, 2), (3, 0, 0, 2, 1, 0, 1), (3, 0, 1, 3, 1, 0, 1)]  # the last one is wrong
+    spans = spark.createDataFrame(claims, "doc_id long, text_key long, start long, end long, source_id long, source_key long, shift long")
+    assert {tuple(r)[:1] + tuple(r)[2:] for r in passages.confirmed(spans, texts).collect()} == {(2, 0, 3), (3, 0, 2)}
+
+
 def test_near_duplicates(docs):
     sets = {i: {tuple(w[k : k + 3]) for k in range(len(w) - 2)} or ({tuple(w)} if w else set()) for i, w in word_lists().items()}
     root = {i: i for i in sets}
