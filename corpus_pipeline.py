@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ringload.llm.graph import saved
 from ringload.llm.language import identify_languages, language_samples
-from ringload.llm.mixing import mixed_rates, repeated, source_classifier, source_weights
+from ringload.llm.mixing import ORIGIN, mixed_rates, repeated, source_classifier, source_weights
 from ringload.llm.near_duplicates import near_duplicate_groups
 from ringload.llm.packing import pack
 from ringload.llm.passages import remove_repeated_passages
@@ -50,7 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of smaller sources until each source has its target weight; every document stays at least once."""
-    mixed = mixed_rates(narrowed(docs), source_classifier(docs), source_weights(docs), least=1.0, noted=F.col("other.source"))
+    mixed = mixed_rates(narrowed(docs), source_classifier(docs), source_weights(docs), least=1.0, noted=F.col("other.source"), certainty=ORIGIN)
     return restored(repeated(mixed), docs.columns)
 
 

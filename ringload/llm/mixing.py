@@ -1,8 +1,7 @@
 """Mixing of documents to target weights when membership in a domain is a matter of degree.
 
-A document whose domain is noted belongs to it alone. For the others, a
-classifier learnt from labelled text reads each in blocks and gives every
-domain a share of it. Projected gradient descent then fits a rate per
+A classifier learnt from labelled text reads every document in blocks and gives
+each domain a share of it; a domain noted with the document adds to its share. Projected gradient descent then fits a rate per
 document, how often it should be used, so that the expected tokens of every
 domain match its target. Only sums over domains reach the driver: a document's
 rate follows from its own shares and the short list of steps taken.
@@ -28,12 +27,16 @@ _BITS = 15
 _BLOCK = 256
 _STEPS = 100
 
+#: How much of a document belongs to the source it comes from; its text tells which sources share the rest.
+ORIGIN = 0.5
+
 
 class Classifier(NamedTuple):
-    """Domain names, and log-probabilities of hashed three-byte sequences, a column per domain."""
+    """Domain names, log-probabilities of hashed three-byte sequences, a column per domain, and of the domains themselves."""
 
     domains: list[str]
     table: np.ndarray
+    prior: np.ndarray
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -41,13 +44,48 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return (mix(data[:-2] << np.uint64(16) | data[1:-1] << np.uint64(8) | data[2:]) >> np.uint64(64 - _BITS)).astype(np.int64)
 
 
-def fit(samples: dict[str, str]) -> Classifier:
-    """Naive Bayes over bounded samples of text per domain; without samples, a classifier that knows no domain."""
+def _table(grams: list[np.ndarray]) -> np.ndarray:
+    counts = [np.bincount(g, minlength=1 << _BITS) + 0.1 for g in grams]
+    return np.column_stack([np.log(c / c.sum()) for c in counts]).astype(np.float32)
+
+
+def _trust(grams: list[np.ndarray]) -> float:
+    """The power of likelihoods, 0 to 1, at which half of every sample tells best whose the other halves are.
+
+    Neighbouring sequences aren't independent, so likelihoods by themselves
+    are far too sure. Domains that are worded alike get a power near 0.
+    """
+    halves, like, own = [np.array_split(g, 2) for g in grams], [], []
+    for learnt in (0, 1):
+        table = _table([half[learnt] for half in halves])
+        for i, half in enumerate(halves):
+            other = half[1 - learnt][: 16 * _BLOCK]
+            if len(other):
+                like.append(np.add.reduceat(table[other], np.arange(0, len(other), _BLOCK), axis=0).astype(np.float64))
+                own += [i] * len(like[-1])
+    if not like:
+        return 1.0
+    like, own = np.vstack(like), np.array(own)
+    like -= like.max(1, keepdims=True)
+    each = 1 / np.bincount(own)[own]
+
+    def told(power: float) -> float:
+        return each @ (power * like[np.arange(len(own)), own] - np.log(np.exp(power * like).sum(1)))
+
+    return max([0.0, *(2.0**-k for k in range(10, -1, -1))], key=told)
+
+
+def fit(samples: dict[str, str], sizes: dict[str, float] | None = None) -> Classifier:
+    """Naive Bayes over bounded samples of text per domain; without samples, a classifier that knows no domain.
+
+    ``sizes`` tells how much text each domain has, if they differ.
+    """
     domains = sorted(samples)
     if not domains:
-        return Classifier([], np.zeros((1 << _BITS, 0), np.float32))
-    counts = [np.bincount(_grams(folded(pa.array([samples[name]]))[0]), minlength=1 << _BITS) + 0.1 for name in domains]
-    return Classifier(domains, np.column_stack([np.log(c / c.sum()) for c in counts]).astype(np.float32))
+        return Classifier([], np.zeros((1 << _BITS, 0), np.float32), np.zeros(0))
+    grams = [_grams(folded(pa.array([samples[name]]))[0]) for name in domains]
+    prior = np.log([max((sizes or {}).get(name, 1.0), 1.0) for name in domains])
+    return Classifier(domains, _table(grams) * np.float32(_trust(grams)), prior)
 
 
 def shares(column: pa.Array, model: Classifier) -> np.ndarray:
@@ -60,7 +98,7 @@ def shares(column: pa.Array, model: Classifier) -> np.ndarray:
     out = np.zeros((len(size), n))
     if len(row):
         gram = np.r_[_grams(np.r_[data, 0, 0])]
-        like = np.add.reduceat(model.table[gram], start, axis=0).astype(np.float64)
+        like = np.add.reduceat(model.table[gram], start, axis=0) + model.prior
         belief = np.exp(like - like.max(1, keepdims=True))
         belief *= (np.diff(np.r_[start, len(data)]) / belief.sum(1))[:, None]
         for i in range(n):
@@ -71,17 +109,18 @@ def shares(column: pa.Array, model: Classifier) -> np.ndarray:
 def _with_domains(model: Classifier, names: dict[str, float]) -> Classifier:
     """The classifier with further domains, to which it gives no text by itself."""
     added = sorted(set(names) - set(model.domains))
-    return Classifier([*model.domains, *added], np.column_stack([model.table, np.full((1 << _BITS, len(added)), -50, np.float32)]))
+    return Classifier([*model.domains, *added], np.column_stack([model.table, np.full((1 << _BITS, len(added)), -50, np.float32)]), np.r_[model.prior, np.zeros(len(added))])
 
 
-def _noted_or_read(text: pa.Array, noted: pa.Array, model: Classifier) -> np.ndarray:
-    """Shares as in :func:`shares`, but all of a text for its noted domain."""
+def _noted_and_read(text: pa.Array, noted: pa.Array, model: Classifier, certainty: float) -> np.ndarray:
+    """Shares as in :func:`shares`, but ``certainty`` of a text goes to its noted domain and only the rest by its words."""
     place = pc.fill_null(pc.index_in(noted, value_set=pa.array(model.domains, pa.string())), -1).to_numpy(zero_copy_only=False)
     out = np.zeros((len(text), len(model.domains)))
-    sure, unsure = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
-    out[sure, place[sure]] = 1
-    if len(unsure):
-        out[unsure] = shares(text.take(pa.array(unsure)), model)
+    sure, read = np.flatnonzero(place >= 0), np.flatnonzero((place < 0) | (certainty < 1))
+    if len(read):
+        out[read] = shares(text.take(pa.array(read)), model)
+    out[sure] *= 1 - certainty
+    out[sure, place[sure]] += certainty
     return out
 
 
@@ -131,7 +170,9 @@ def fit_rates(df: DataFrame, domains: list[str], weights: dict[str, float] | Non
     """Gradient steps that bring the domains' expected tokens to their targets (see :func:`mixed_rates`).
 
     Steps are measured by what domains have in common, so that a domain with
-    few tokens gets to its target as fast as a large one.
+    few tokens gets to its target as fast as a large one. Domains that share
+    nearly all of their tokens grow and shrink together: parting them would use
+    a few documents very often and most never.
     """
     n = len(domains)
     overlaps = _overlaps(df, n)
@@ -145,7 +186,7 @@ def fit_rates(df: DataFrame, domains: list[str], weights: dict[str, float] | Non
     scale = 1 / np.where(target > 0, target, natural.sum())
     size = np.diag(overlaps)
     unit = np.where(size > 0, 1 / np.sqrt(np.where(size > 0, size, 1)), 0)
-    inverse = unit[:, None] * np.linalg.pinv(unit[:, None] * overlaps * unit, rcond=1e-9, hermitian=True) * unit
+    inverse = unit[:, None] * np.linalg.pinv(unit[:, None] * overlaps * unit, rcond=1e-2, hermitian=True) * unit
     steps, before = np.zeros((0, n)), np.full(n, np.inf)
     for _ in range(_STEPS):
         error = _sums(df, steps, least, n) - target
@@ -160,7 +201,8 @@ def fit_rates(df: DataFrame, domains: list[str], weights: dict[str, float] | Non
 
 
 def mixed_rates(
-    docs: DataFrame, model: Classifier, weights: dict[str, float] | None = None, exponent: float = 0.7, least: float = 0.0, noted: Column | None = None
+    docs: DataFrame, model: Classifier, weights: dict[str, float] | None = None, exponent: float = 0.7, least: float = 0.0,
+    noted: Column | None = None, certainty: float = 1.0,
 ) -> DataFrame:
     """All columns of ``docs``, then ``tokens``, ``shares`` (by domain name) and ``rate``; input columns of these names are replaced.
 
@@ -169,8 +211,10 @@ def mixed_rates(
     total stays as it is, or grows so that no rate must fall below ``least``.
     A warning names the domains whose target can't be reached, such as those
     that no text belongs to. ``noted`` is the domain of each row where it is
-    known; the classifier reads the other rows. Tokens are words. Null, empty and blank texts have none and belong to all
-    domains alike. Without any domain, every rate is 1.
+    known: ``certainty`` (0 to 1) of the row belongs to it, and the classifier
+    shares out the rest, and other rows whole. Tokens are words. Null, empty
+    and blank texts have none, and what is read of them belongs to all domains
+    alike. Without any domain, every rate is 1.
     """
     model = _with_domains(model, weights or {})
     domains, count = model.domains, max(len(model.domains), 1)
@@ -179,7 +223,7 @@ def mixed_rates(
     def known(batches: Iterator[pa.RecordBatch], steps: np.ndarray, carry: list[str]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             text = batch.column("text")
-            share = _noted_or_read(text, batch.column("noted"), model) if domains else np.ones((batch.num_rows, 1))
+            share = _noted_and_read(text, batch.column("noted"), model, certainty) if domains else np.ones((batch.num_rows, 1))
             tokens = np.diff(words(*text_bytes(text)).first)
             packed = pa.ListArray.from_arrays(pa.array(np.arange(len(share) + 1, dtype=np.int32) * count), pa.array(share.ravel()))
             values = [pa.array(tokens), packed, pa.array(rates(share, steps, least) if domains else np.ones(len(share)))]
@@ -207,20 +251,29 @@ def repeated(df: DataFrame) -> DataFrame:
     return df.select("*", F.explode(F.array_repeat(F.lit(0), times)).alias("one more copy")).drop("one more copy")
 
 
+def _sizes(docs: DataFrame, column: str) -> dict[str, float]:
+    """Characters of text per value of ``column``."""
+    rows = docs.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum(F.length("text")).alias("size")).collect()
+    return {row[column]: float(row["size"] or 0) for row in sorted(rows)}
+
+
 def source_weights(docs: DataFrame, exponent: float = 0.7) -> dict[str, float]:
     """Target weight of each source: its share of all characters raised to ``exponent``, so that large sources lose weight to small ones."""
-    rows = docs.where("source is not null").groupBy("source").agg(F.sum(F.length("text")).alias("size")).collect()
-    lifted = {row.source: float(row.size or 0) ** exponent for row in rows}
+    lifted = {source: size**exponent for source, size in _sizes(docs, "source").items()}
     total = sum(lifted.values()) or 1.0
-    return {source: value / total for source, value in sorted(lifted.items())}
+    return {source: value / total for source, value in lifted.items()}
 
 
 def source_classifier(docs: DataFrame) -> Classifier:
     """A classifier of sources, learnt from the documents that have one noted."""
-    return fit(language_samples(docs.select("text", F.col("source").alias("lang"))))
+    return fit(language_samples(docs.select("text", F.col("source").alias("lang"))), _sizes(docs, "source"))
 
 
 def document_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How often to use each document so that every source gets its target weight."""
+    """How often to use each document so that every source gets its target weight.
+
+    Half of a document belongs to the source it comes from, the other half to
+    the sources whose texts it reads like.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "text", "source")
-    return mixed_rates(docs, source_classifier(docs), source_weights(docs), noted=F.col("source")).drop("text", "source")
+    return mixed_rates(docs, source_classifier(docs), source_weights(docs), noted=F.col("source"), certainty=ORIGIN).drop("text", "source")

@@ -218,6 +218,16 @@ def test_sources_reach_their_weights(spark, scratch):
     assert all(abs(x / weights[name] - 1) < 0.01 for name, x in zip(names, got, strict=True))
 
 
+def test_texts_count_for_the_sources_they_read_like(spark, scratch):
+    """Made-up documents: one of source "a" is written like those of source "b"."""
+    like = {"a": "green apple orchards bloom ", "b": "stormy wind hits dusk "}
+    rows = [(i, like["ab"[i % 2]] * 60 + str(i), "ab"[i % 2]) for i in range(40)] + [(40, like["b"] * 60, "a")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    shares = {r.doc_id: r.shares for r in mixing.document_rates(spark, scratch).collect()}
+    assert shares[0]["a"] > 0.9 and shares[1]["b"] > 0.9
+    assert 0.4 < shares[40]["b"] <= 0.5
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert passages.remove_repeated_passages(none).count() == near_duplicates.near_duplicate_groups(none).count() == 0
