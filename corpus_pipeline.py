@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ringload.llm.graph import saved
 from ringload.llm.language import identify_languages, language_samples
-from ringload.llm.mixing import ORIGIN, mixed_rates, repeated, source_classifier, source_weights
+from ringload.llm.mixing import ORIGIN, language_lift, mixed_rates, repeated, source_classifier, source_weights
 from ringload.llm.near_duplicates import near_duplicate_groups
 from ringload.llm.packing import pack
 from ringload.llm.passages import remove_repeated_passages
@@ -31,9 +31,9 @@ def restored(df: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
 
 
 def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letters; give a language to those that have none noted, 'und' if no labelled text teaches any."""
+    """Drop documents without any letters; set the language of the others by their text, 'und' if no labelled text teaches any."""
     named = identify_languages(narrowed(docs), language_samples(docs))
-    return restored(named.where(F.col("text").rlike(r"\p{L}")), docs.columns, lang=F.coalesce("other.lang", "lang_pred"))
+    return restored(named.where(F.col("text").rlike(r"\p{L}")), docs.columns, lang=F.col("lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +49,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of smaller sources until each source has its target weight; every document stays at least once."""
-    mixed = mixed_rates(narrowed(docs), source_classifier(docs), source_weights(docs), least=1.0, noted=F.col("other.source"), certainty=ORIGIN)
+    """Repeat documents of smaller languages and sources until each source has its target weight; every document stays at least once."""
+    lift = language_lift(docs, F.col("other.lang"))
+    mixed = mixed_rates(narrowed(docs), source_classifier(docs), source_weights(docs), least=1.0, noted=F.col("other.source"), certainty=ORIGIN, lift=lift)
     return restored(repeated(mixed), docs.columns)
 
 

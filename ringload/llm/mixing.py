@@ -202,7 +202,7 @@ def fit_rates(df: DataFrame, domains: list[str], weights: dict[str, float] | Non
 
 def mixed_rates(
     docs: DataFrame, model: Classifier, weights: dict[str, float] | None = None, exponent: float = 0.7, least: float = 0.0,
-    noted: Column | None = None, certainty: float = 1.0,
+    noted: Column | None = None, certainty: float = 1.0, lift: Column | None = None,
 ) -> DataFrame:
     """All columns of ``docs``, then ``tokens``, ``shares`` (by domain name) and ``rate``; input columns of these names are replaced.
 
@@ -214,11 +214,14 @@ def mixed_rates(
     known: ``certainty`` (0 to 1) of the row belongs to it, and the classifier
     shares out the rest, and other rows whole. Tokens are words. Null, empty
     and blank texts have none, and what is read of them belongs to all domains
-    alike. Without any domain, every rate is 1.
+    alike. ``lift`` tells how often to use each row whatever its domains are:
+    targets are met with it, and ``rate`` contains it. Without any domain, every
+    rate is 1 but for the lift.
     """
     model = _with_domains(model, weights or {})
     domains, count = model.domains, max(len(model.domains), 1)
     noted = (F.lit(None) if noted is None else noted).cast("string").alias("noted")
+    lift = (F.lit(1.0) if lift is None else lift).cast("double").alias("lift")
 
     def known(batches: Iterator[pa.RecordBatch], steps: np.ndarray, carry: list[str]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -231,14 +234,15 @@ def mixed_rates(
 
     added = [T.StructField("tokens", T.LongType()), T.StructField("shares", T.ArrayType(T.DoubleType())), T.StructField("rate", T.DoubleType())]
     none = np.zeros((0, count))
-    measured = saved(map_texts(docs.select("text", noted), lambda b: known(b, none, []), T.StructType(added)).drop("rate"), "shares")
+    read = map_texts(docs.select("text", noted, lift), lambda b: known(b, none, ["lift"]), T.StructType([T.StructField("lift", T.DoubleType()), *added]))
+    measured = saved(read.select((F.col("tokens") * F.col("lift")).alias("tokens"), "shares"), "shares")
     steps = fit_rates(measured, domains, weights, exponent, least) if domains else none
     others = [c for c in docs.columns if c not in ("text", "tokens", "shares", "rate")]
-    rows = docs.select(F.struct(*others, F.lit(0).alias("_")).alias("row"), "text", noted)
-    made = map_texts(rows, lambda b: known(b, steps, ["row", "text"]), T.StructType([*rows.drop("noted").schema.fields, *added]))
+    rows = docs.select(F.struct(*others, F.lit(0).alias("_")).alias("row"), "text", lift, noted)
+    made = map_texts(rows, lambda b: known(b, steps, ["row", "text", "lift"]), T.StructType([*rows.drop("noted").schema.fields, *added]))
     names = F.array(*(F.lit(name) for name in domains)) if domains else F.array(F.lit("all"))
     columns = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c == "text" or c in others]
-    return made.select(*columns, "tokens", F.map_from_arrays(names, "shares").alias("shares"), "rate")
+    return made.select(*columns, "tokens", F.map_from_arrays(names, "shares").alias("shares"), (F.col("rate") * F.col("lift")).alias("rate"))
 
 
 def repeated(df: DataFrame) -> DataFrame:
@@ -264,6 +268,16 @@ def source_weights(docs: DataFrame, exponent: float = 0.7) -> dict[str, float]:
     return {source: value / total for source, value in lifted.items()}
 
 
+def language_lift(docs: DataFrame, lang: Column, exponent: float = 0.7) -> Column:
+    """How often to use a document in the language ``lang``, so that every language has its share of the characters of ``docs`` raised to ``exponent``.
+
+    1 for the largest language and for documents without one, more for smaller ones.
+    """
+    sizes = {lang: max(size, 1.0) for lang, size in _sizes(docs, "lang").items()}
+    lifts = [F.lit(x) for lang, size in sizes.items() for x in (lang, (size / max(sizes.values())) ** (exponent - 1))]
+    return F.coalesce(F.create_map(*lifts)[lang], F.lit(1.0)) if lifts else F.lit(1.0)
+
+
 def source_classifier(docs: DataFrame) -> Classifier:
     """A classifier of sources, learnt from the documents that have one noted."""
     return fit(language_samples(docs.select("text", F.col("source").alias("lang"))), _sizes(docs, "source"))

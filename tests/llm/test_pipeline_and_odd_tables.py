@@ -53,6 +53,15 @@ def test_stages_keep_columns_and_clean_documents(spark, tables):
     assert {r.doc_id for r in packed.collect()} == clean | {101, None}
 
 
+def test_languages_read_from_texts_decide_the_mix(spark, tables):
+    """Made-up documents in two languages, three without a label; the smaller language is used more often."""
+    folder = tables([(i, t, None if i in (0, 3, 6) else lang, *rest) for i, t, lang, *rest in made_up_documents()[:60]])
+    named = corpus_pipeline.name_languages(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert {r.doc_id: r.lang for r in named.collect()} == {i: "bb" if i % 3 else "aa" for i in range(60)}
+    used = {r.lang: r["count"] for r in corpus_pipeline.mix_sources(spark, named, folder).groupBy("lang").count().collect()}
+    assert used["bb"] == 40 and 20 < used["aa"] < 30
+
+
 def test_documents_without_labels_stay(spark, tables):
     folder = tables([(i, t, None, *rest) for i, t, _, *rest in made_up_documents()])
     kept = corpus_pipeline.name_languages(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).collect()
