@@ -3,7 +3,7 @@
 import time
 
 from ringload.plans import ratings
-from ringload.streaming import jobs
+from ringload.streaming import expiry, jobs
 from tests.helpers import assert_same
 
 
@@ -33,3 +33,21 @@ def test_a_key_is_reported_without_a_further_write(spark, scratch):
     time.sleep(max(0, now + 21 - time.time()))
     # Another key's write brings the next batch; a late one withdraws a report.
     assert run((3, 3, now + 900, 2, 13), (2, 2, now - 485, 3, 14)) == {(1, 1, now + 20, 10), (2, 2, now - 465, 14)}
+
+
+def test_keys_share_the_state_of_their_group(spark, scratch):
+    """Two groups hold 300 keys of text and number, each written twice."""
+    rows = [(f"k{i % 100}", i % 3, t, i, i * 10 + t) for i in range(300) for t in (5, 12 + i % 2 * 10)]
+    spark.createDataFrame(rows, "name string, part int, at long, nth long, id long").write.parquet(f"{scratch}/in")
+    jobs.use_disk_backed_state(spark)
+    stream = expiry.expiry_reports(jobs.table_stream(spark, f"{scratch}/in"), ["name", "part"], "at", "nth", "id", 10, 1000, groups=2)
+    writer = stream.writeStream.format("memory").queryName("grouped_keys").outputMode("update").option("checkpointLocation", f"{scratch}/_checkpoint")
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
+    got = {tuple(r) for r in spark.table("grouped_keys").collect()}
+    assert got == {(n, p, t + 10, w, 1, False) for n, p, t, i, w in rows if t > 5 or i % 2}
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators) <= 2
