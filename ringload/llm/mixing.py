@@ -88,6 +88,18 @@ def fit(samples: dict[str, str], sizes: dict[str, float] | None = None) -> Class
     return Classifier(domains, _table(grams) * np.float32(_trust(grams)), prior)
 
 
+def _block_sums(table: np.ndarray, gram: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Sums of the table's rows for each block of up to 256 sequences, some blocks at a time so that they stay in the cache."""
+    padded = np.vstack([table, np.zeros((1, table.shape[1]), np.float32)])
+    place = np.full(len(start) * _BLOCK, len(table), np.int32)
+    place[np.arange(len(gram)) + np.repeat(np.arange(len(start)) * _BLOCK - start, np.diff(np.r_[start, len(gram)]))] = gram
+    out, ones = np.zeros((len(start), table.shape[1])), np.ones((1, _BLOCK), np.float32)
+    for i in range(0, len(start), 64):
+        rows = padded.take(place[i * _BLOCK : (i + 64) * _BLOCK], axis=0)
+        out[i : i + 64] = (ones @ rows.reshape(-1, _BLOCK, table.shape[1]))[:, 0]
+    return out
+
+
 def shares(column: pa.Array, model: Classifier) -> np.ndarray:
     """Each domain's share of each text, a row per text that adds up to 1; equal shares without text."""
     data, bounds = folded(column)
@@ -98,7 +110,7 @@ def shares(column: pa.Array, model: Classifier) -> np.ndarray:
     out = np.zeros((len(size), n))
     if len(row):
         gram = np.r_[_grams(np.r_[data, 0, 0])]
-        like = np.add.reduceat(model.table[gram], start, axis=0) + model.prior
+        like = _block_sums(model.table, gram, start) + model.prior
         belief = np.exp(like - like.max(1, keepdims=True))
         belief *= (np.diff(np.r_[start, len(data)]) / belief.sum(1))[:, None]
         for i in range(n):
