@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringload.functions.hashing import murmur3_token_bytes, murmur3_token_fixed
-from ringload.operators.layout import MIB, partitions_for_bytes
+from ringload.operators.layout import MIB, partitions_for_bytes, sorted_by_size
 from ringload.plans.export import export_frame
 from ringload.plans.keyed_table import KeyedTable
 from ringload.operators.tokens import MAX_TOKEN, MIN_TOKEN, balanced_token_ranges, layout_by_token, with_token
@@ -111,3 +111,25 @@ def test_token_udf_text_and_int_keys(spark):
     ints = spark.createDataFrame([(0,), (1,), (128,)], "k int")
     got = {r.k: r.token for r in with_token(ints, "k").collect()}
     assert got == {0: -3485513579396041028, 1: -4069959284402364209, 128: -9081975895656599623}
+
+
+def test_large_partitions_are_sorted_in_ranges(spark, scratch):
+    # One value holds half of all rows, some rows have none, and others repeat.
+    rows = spark.range(60_000).select(
+        F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 11 > 0, F.col("id") * 7919 % 10_007).alias("key"),
+        (F.col("id") % 50_000).alias("other"), F.array(F.col("id").cast("string"), F.lit(None)).alias("texts"),
+        F.create_map(F.lit("id"), F.col("id")).alias("map"), F.timestamp_seconds("id").alias("at"),
+    )
+    laid = sorted_by_size(rows, 6 * MIB, target_mib=3, sorted_mib=1)
+    laid.write.parquet(scratch)
+    back = spark.read.schema(rows.schema).parquet(scratch)
+    flat = lambda df: df.withColumn("map", F.to_json("map"))
+    assert flat(back).exceptAll(flat(rows)).isEmpty() and back.count() == 60_000
+    files = {}
+    for r in back.select("key", F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("at")).orderBy("f", "at").collect():
+        files.setdefault(r.f, []).append(-1 if r.key is None else r.key)
+    assert len(files) == 2 and all(keys == sorted(keys) for keys in files.values())
+    assert min(map(len, files.values())) > 20_000
+    # No task sorts a whole partition: the rows are in more ranges than there are files.
+    plan = laid._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(key" in plan and ", 6)" in plan
