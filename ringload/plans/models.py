@@ -7,6 +7,8 @@ ids get dense indexes, numbered on the JVM from a distributed sort.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,9 +60,7 @@ def training_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ratings to train on, with dense indexes ``u`` and ``i``, from a written table that every pass of ALS reads."""
     r = latest_by_key(ratings(spark, sf_dir), RATING_KEYS, RATING_ORDER)
     r = r.where(F.col("rating").between(0.5, 5.0) & (F.col("write_ts") < TRAIN_BEFORE)).select("user_id", "item_id", "rating")
-    path = fresh_dir(spark, "als_training")
-    r.join(_dense_index(r, "user_id", "u"), "user_id").join(_dense_index(r, "item_id", "i"), "item_id").write.parquet(path)
-    return spark.read.parquet(path)
+    return _written(r.join(_dense_index(r, "user_id", "u"), "user_id").join(_dense_index(r, "item_id", "i"), "item_id"), "als_training")
 
 
 def fitted(train: DataFrame, config) -> ALSModel:
@@ -83,38 +83,84 @@ def fitted(train: DataFrame, config) -> ALSModel:
     return als.fit(train)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` read back from a new table, so that later steps don't compute it again."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_item_factors(model: ALSModel, factors: DataFrame) -> ALSModel:
+    """The model with the item factors ``factors`` (``id``, ``features``) in place of its own."""
+    path = fresh_dir(model.itemFactors.sparkSession, "als_model")
+    model.save(path)
+    factors.write.mode("overwrite").parquet(f"{path}/itemFactors")
+    return ALSModel.load(path)
+
+
 def weighted_by_item(model: ALSModel, weights: DataFrame) -> ALSModel:
     """The model with every prediction multiplied by its item's ``weight``; items without one are never recommended.
 
     A prediction is the product of a user's and an item's factors, so the
     weight goes into the item's factors. ``weights`` has ``i`` and ``weight``.
     """
-    path = fresh_dir(model.itemFactors.sparkSession, "als_weighted")
-    model.save(path)
-    factors = model.itemFactors.join(weights, F.col("id") == F.col("i")).select(
+    return with_item_factors(model, model.itemFactors.join(weights, F.col("id") == F.col("i")).select(
         "id", F.transform("features", lambda x: (x * F.col("weight")).cast("float")).alias("features")
-    )
-    factors.write.mode("overwrite").parquet(f"{path}/itemFactors")
-    return ALSModel.load(path)
+    ))
 
 
-def top_unrated(model: ALSModel, rated: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` best items not in ``rated``: ``(u, i, score, position)``.
+def _best_unrated(model: ALSModel, rated: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of the model's items for each user in ``rated``, without those listed there.
 
-    A user with n ratings needs the best k + n items, of which at most n fall
-    away. Users are served in classes of up to 1, 2, 4, ... ratings, so that
-    no class asks for more than k plus twice its users' own ratings.
+    ``rated`` has a user's rated items of the model, or one null item. A user
+    with n of them needs the best k + n items, of which at most n fall away.
+    Users are served in classes of up to 1, 4, 16, ... rated items, so that no
+    class asks for more than k plus four times its users' own.
     """
-    sizes = rated.groupBy("u").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("size"))
-    found = None
-    for size in range((sizes.agg(F.max("size")).first()[0] or 0) + 1):
-        best = model.recommendForUserSubset(sizes.where(F.col("size") == size), k + 2**size)
-        found = best if found is None else found.unionByName(best)
-    listed = found.select("u", F.inline("recommendations")).withColumnRenamed("rating", "score").join(rated, ["u", "i"], "left_anti")
+    sizes = rated.groupBy("u").agg(F.ceil(F.log2(F.greatest(F.count("i"), F.lit(1))) / 2).cast("int").alias("size"))
+    found = [
+        model.recommendForUserSubset(sizes.where(F.col("size") == size), k + 4**size)
+        for size in [r["size"] for r in sizes.select("size").distinct().collect()] or [0]
+    ]
+    listed = reduce(DataFrame.unionByName, found).select("u", F.inline("recommendations")).withColumnRenamed("rating", "score")
+    listed = listed.join(rated, ["u", "i"], "left_anti")
     order = Window.partitionBy("u").orderBy(F.desc("score"), "i")
     return listed.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
 
 
+def top_unrated(model: ALSModel, rated: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` best items not in ``rated``: ``(u, i, score, position)``.
+
+    A score is at most the length of the user's factors times that of the
+    item's. So users are ranked against the 64 k items with the longest factors,
+    and a list is final once its last score is above what the longest item left
+    out could reach. The other users go on with eight times as many items, in
+    the end with all.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + F.pow(x, F.lit(2))))
+    users = model.userFactors.select(F.col("id").alias("u"), length.alias("length")).join(rated.select("u").distinct(), "u", "left_semi")
+    items = dense_numbering(model.itemFactors.withColumn("length", length), [F.desc("length"), F.col("id")], "place")
+    head, final = 64 * k, []
+    while True:
+        longest = items.where(F.col("place") < head)
+        left_out = items.where(F.col("place") == head).select("length").first()
+        rated_longest = rated.join(longest.select(F.col("id").alias("i")), "i", "left_semi")
+        rated_longest = _written(users.join(rated_longest, "u", "left").select("u", "i"), "als_rated")
+        ranked = _written(_best_unrated(with_item_factors(model, longest.select("id", "features")), rated_longest, k), "als_ranked")
+        if left_out is None:
+            final.append(ranked)
+            break
+        # Scores are sums of single-precision products: the margin covers their rounding.
+        reach = F.col("length") * left_out["length"] * 1.0001
+        done = ranked.where(F.col("position") == k).join(users, "u").where(F.col("score") > reach).select("u")
+        final.append(ranked.join(done, "u", "left_semi"))
+        users = users.join(done, "u", "left_anti")
+        if users.isEmpty():
+            break
+        head *= 8
+    return reduce(DataFrame.unionByName, final)
+
+
 def als_recommend_top_k(spark: SparkSession, sf_dir: str, k: int = TOP_K, target: str | None = None) -> DataFrame:
     """Fit the smallest explicit configuration; write each user's top-k unrated catalog items.
 

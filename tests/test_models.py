@@ -1,5 +1,7 @@
 """Recommendations: the shape and the hit share of top-k lists; dense numbering."""
 
+import numpy as np
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import functions as F
 
 from ringload.operators.upsert import latest_by_key
@@ -33,6 +35,33 @@ def test_top_k_lists(spark, sf001):
     assert len(set(map(frozenset, lists.values()))) > len(lists) / 2
 
 
+def test_lists_are_exact_without_ranking_every_item(spark, monkeypatch):
+    # Made-up ratings: user 0 has rated the 300 items with the greatest weights, the others 20 items each.
+    pairs = [(0, i) for i in range(300)] + [(u, (u * 37 + j * j) % 1000) for u in range(1, 30) for j in range(20)] + [(30, i) for i in range(1000)]
+    rated = spark.createDataFrame(sorted(set(pairs)), "u int, i int")
+    model = ALS(rank=4, maxIter=2, seed=1, userCol="u", itemCol="i", ratingCol="r").fit(rated.withColumn("r", F.lit(1.0) + (F.col("u") + F.col("i")) % 5))
+    model = models.weighted_by_item(model, spark.range(1000).selectExpr("cast(id as int) i", "1 / (1 + id) weight"))
+    users, items = ({r.id: np.array(r.features) for r in f.collect()} for f in (model.userFactors, model.itemFactors))
+    want = {}
+    for u, factors in users.items():
+        unrated = sorted(set(items) - {i for v, i in pairs if v == u})
+        want[u] = sorted((float(factors @ items[i]) for i in unrated), reverse=True)[:2]
+    ranked, recommend = [], ALSModel.recommendForUserSubset
+
+    def counted(self, dataset, k):
+        ranked.append(dataset.count() * self.itemFactors.count())
+        return recommend(self, dataset, k)
+
+    monkeypatch.setattr(ALSModel, "recommendForUserSubset", counted)
+    lists = {u: [] for u in users}
+    for r in models.top_unrated(model, rated, 2).orderBy("u", "position").collect():
+        assert (r.u, r.i) not in pairs and np.isclose(r.score, users[r.u] @ items[r.i], rtol=1e-4)
+        lists[r.u].append(r.score)
+        assert r.position == len(lists[r.u])
+    assert all(len(lists[u]) == len(want[u]) and np.allclose(lists[u], want[u], rtol=1e-4) for u in users)
+    assert sum(ranked) < len(users) * len(items) / 2
+
+
 def test_dense_numbering_is_dense_ordered_and_unique(spark):
     # Made-up ids spread over several partitions, with repeats.
     df = spark.createDataFrame([(i * 7919 % 1000,) for i in range(3000)], "k bigint").repartition(5)
